@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _DIR = Path(__file__).parent
-_FRAGMENTS = ("kept_cases", "kept_doses")
+_FRAGMENTS = ("kept_cases", "kept_doses", "facility_days")
 
 
 def _fragment(name: str) -> str:
