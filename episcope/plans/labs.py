@@ -202,7 +202,8 @@ def persons_tested_weekly(spark: SparkSession, base: str) -> DataFrame:
     rows = _weekly_persons(spark, base)
     keys = ["county", "week"]
     persons = (rows.groupBy(*keys, "_fn", "_ln", "_dob")
-               .agg(F.max((F.col("_result") == "positive").cast("int")).alias("_pos"))
+               .agg(F.max(F.coalesce(F.col("_result") == "positive", F.lit(False)).cast("int"))
+                    .alias("_pos"))
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("persons"),
                                    F.sum("_pos").alias("positive_persons")))
     tests = (rows.where(F.col("specimen_id").isNotNull()).select(*keys, "specimen_id").distinct()
