@@ -213,16 +213,28 @@ def persons_tested_weekly(spark: SparkSession, base: str) -> DataFrame:
                       F.col("positive_persons").cast("long"))
 
 
-def persons_tested_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct persons tested per county and week.
-
-    Sketches merge map-side and their size is fixed by ``rsd``, so this stays
-    one cheap aggregate however large the feed grows.
+def persons_tested_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.01,
+                                 exact_below: int = 2000) -> DataFrame:
+    """Estimated distinct persons tested per county and week.
+
+    Large groups take the HyperLogLog++ estimate: sketches merge map-side
+    and their size is fixed by ``rsd``, so the bulk of a very large feed is
+    never shuffled as distinct keys.  A sketch is unreliable for small groups
+    (one register collision among five persons is a 20% error), so groups
+    whose estimate is below ``exact_below`` are recounted exactly from their
+    own rows.  With rsd 1% the estimates kept are within 5% at five sigma.
     """
     rows = _weekly_persons(spark, base)
     person = F.concat_ws("\u0001", "_fn", "_ln", "_dob")
-    return rows.groupBy("county", "week").agg(
-        F.approx_count_distinct(person, rsd).cast("long").alias("persons_approx"))
+    keys = ["county", "week"]
+    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct(person, rsd).alias("_est"))
+    large = sketch.where(F.col("_est") >= exact_below).select(
+        *keys, F.col("_est").cast("long").alias("persons_approx"))
+    small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
+    small = (rows.join(bounded_broadcast(small_keys), keys)
+             .select(*keys, "_fn", "_ln", "_dob").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("persons_approx")))
+    return large.unionByName(small)
 
 
 def positivity_by_source_weekly(spark: SparkSession, base: str) -> DataFrame:
