@@ -16,7 +16,7 @@ import compare
 from episcope.plans.sql import available, reference_sql
 
 MODULES = [importlib.import_module(f"episcope.plans.{m}")
-           for m in ("cases", "labs", "vaccines", "hospital", "outbreaks", "ingest", "upsert")]
+           for m in ("cases", "labs", "vaccines", "hospital", "outbreaks", "ingest", "upsert")] + [importlib.import_module("episcope.streaming.feeds")]
 
 
 def query(name):
