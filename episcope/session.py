@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +34,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, stream checkpoints and job state.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory); jobs that persist state refuse to run without one, because a
+    directory).  A local-mode session without one gets a fresh temporary
+    folder, since driver and executors share that machine; on a cluster, jobs
+    that persist state refuse to run without a shared folder, because a
     machine-local default would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,6 +45,10 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="episcope-work-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
