@@ -1,9 +1,12 @@
 """Streaming daily counts from the case, lab and dose feeds.
 
 Each stream reads a folder of feed files with the declared schema (new
-exports land as new files), keeps its state in the checkpoint folder and
-commits its output table per micro-batch, so a stopped stream resumes where
-it left off without losing or double counting rows.  ``pattern`` selects the
+exports land as new files).  Source offsets live in the stream's checkpoint
+folder; the best-copy state of the case and lab streams is a table merged
+once per micro-batch (``revisions.best_copy_counts``), and the dose stream
+keeps its row hashes in Spark's state store.  Outputs are committed per
+micro-batch, tagged by batch id, so a stopped stream resumes where it left
+off without losing or double counting rows.  ``pattern`` selects the
 feed's files when the folder holds several feeds.
 """
 
@@ -18,7 +21,7 @@ from ..plans.ingest import output_root
 from ..sources import tables
 from ..sources.feeds import Feeds
 from ..sources.schemas import CASE_REPORTS, IMMUNIZATIONS, LAB_TESTS
-from .revisions import best_row_revisions, counts_sink, run_to_end
+from .revisions import best_copy_counts, read_counts, run_to_end
 
 
 def _stream(spark: SparkSession, folder: str, schema, pattern: str | None,
@@ -47,15 +50,13 @@ def run_case_stream(spark: SparkSession, folder: str, census: DataFrame, root: s
     """
     rows = match_county(_stream(spark, folder, CASE_REPORTS, pattern, max_files), "county",
                         _counties(census), label=None)
-    revisions = best_row_revisions(
-        rows, "profileid", ["reporteddate", "exported_at"], ["county", "reporteddate"],
-        {"confirmed": lambda r: (r["casestatus"] or "").strip().lower() == CONFIRMED,
-         "probable": lambda r: (r["casestatus"] or "").strip().lower() == PROBABLE},
-        counts_when=lambda r: r["reporteddate"] is not None)
-    run_to_end(revisions.writeStream.foreachBatch(
-        counts_sink(f"{root}/counts", ["county", "reporteddate"], ["confirmed", "probable"])),
-        f"{root}/checkpoint")
-    out = tables.read_latest(spark, f"{root}/counts")
+    status = F.lower(F.trim("casestatus"))
+    sink = best_copy_counts(
+        f"{root}/table", "profileid", ["reporteddate", "exported_at"], ["county", "reporteddate"],
+        {"confirmed": status == CONFIRMED, "probable": status == PROBABLE},
+        counts_when=F.col("reporteddate").isNotNull())
+    run_to_end(rows.writeStream.foreachBatch(sink), f"{root}/table_checkpoint")
+    out = read_counts(spark, f"{root}/table")
     return out.select("county", F.col("reporteddate").alias("date"),
                       F.col("confirmed").cast("long"), F.col("probable").cast("long"))
 
@@ -79,14 +80,12 @@ def run_lab_stream(spark: SparkSession, folder: str, census: DataFrame, root: st
     """
     rows = match_county(_stream(spark, folder, LAB_TESTS, pattern, max_files), "county",
                         _counties(census), label=None)
-    revisions = best_row_revisions(
-        rows, "specimen_id", [], ["county", "dateadded", "test_type"],
-        {"positives": lambda r: (r["result"] or "").strip().lower() == "positive"},
-        counts_when=lambda r: True)
-    run_to_end(revisions.writeStream.foreachBatch(
-        counts_sink(f"{root}/counts", ["county", "dateadded", "test_type"], ["positives"])),
-        f"{root}/checkpoint")
-    out = tables.read_latest(spark, f"{root}/counts")
+    sink = best_copy_counts(
+        f"{root}/table", "specimen_id", [], ["county", "dateadded", "test_type"],
+        {"positives": F.lower(F.trim("result")) == "positive"},
+        counts_when=F.lit(True))
+    run_to_end(rows.writeStream.foreachBatch(sink), f"{root}/table_checkpoint")
+    out = read_counts(spark, f"{root}/table")
     return out.select("county", F.col("dateadded").alias("date"), "test_type",
                       F.col("kept").cast("long").alias("tests"), F.col("positives").cast("long"))
 

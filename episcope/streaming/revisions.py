@@ -1,102 +1,97 @@
-"""Keyed best-row state with count revisions, and an idempotent counts sink.
+"""Keyed best-copy state with count revisions, merged once per micro-batch.
 
 Several feeds resend records: a person is reported again, a specimen result
 is resent.  The record that counts is the best copy by a fixed ordering, and
-a later copy may beat the one already counted.  ``best_row_revisions`` keeps
-the best copy per key in Structured Streaming state and, whenever it changes,
-emits a revision: minus one at the old copy's cells, plus one at the new
-one's.  ``counts_sink`` sums a batch's revisions per cell and upserts them
-into a versioned counts table, tagged by batch id so that a replayed batch
-rebuilds from the version before it and gives the same table.
+a later copy may beat the one already counted.  ``best_copy_counts`` returns
+a ``foreachBatch`` function that keeps the best copy per key in a table and,
+for each micro-batch:
+
+1. picks the best copy per key among the batch rows and the stored copies of
+   the keys the batch touches (a grouped ``min``, combined map-side);
+2. finds the keys whose best copy changed and emits revisions: minus one at
+   the old copy's cells, plus one at the new copy's;
+3. sums the revisions per cell into the counts table and replaces the changed
+   keys in the state table.
+
+All of it is DataFrame work on the executors; no per-key Python runs.  State
+and counts are committed together as one version tagged by the batch id, and
+each batch starts from the newest version with a smaller tag, so a batch that
+is replayed after a failure rebuilds the same version instead of counting
+twice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
+from ..operators.dedup import keep_first
 from ..sources import tables
 
 
-def _clean(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
+def _row_hash(cols: Sequence[str]) -> Column:
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def best_row_revisions(rows: DataFrame, key: str, order: Sequence[str],
-                       cells: Sequence[str], measures: dict[str, Callable[[dict], int]],
-                       counts_when: Callable[[dict], bool]) -> DataFrame:
-    """Revisions of per-cell counts as the best row of each ``key`` changes.
+def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
+                     measures: dict[str, Column], counts_when: Column):
+    """``foreachBatch`` function keeping per-cell counts of the best copy per ``key``.
 
-    ``order`` lists the columns that rank copies (ascending, nulls last; all
-    other columns follow as tie-breakers).  A counted copy adds, to the cell
-    named by its ``cells`` columns, 1 to ``kept`` and ``measures[m](row)`` to
-    each measure; ``counts_when(row)`` decides whether a copy counts at all.
+    ``order`` ranks copies (ascending, nulls last; every other column follows
+    as tie-breaker).  A counted copy adds, to the cell named by its ``cells``
+    columns, 1 to ``kept`` and 1 to each measure whose condition holds;
+    ``counts_when`` decides whether a copy counts at all.  The table at
+    ``root`` holds the parts ``best`` (state) and ``counts``.
     """
-    cols = rows.columns
-    rank = list(order) + [c for c in cols if c not in order and c != key]
-    state_schema = StructType([f for f in rows.schema.fields])
-    out_fields = [rows.schema[c] for c in cells] + [StructField("kept", LongType())] + [
-        StructField(m, LongType()) for m in measures]
-    out_schema = StructType(out_fields)
-
-    def contribution(row: dict, sign: int) -> dict | None:
-        if row is None or not counts_when(row):
-            return None
-        out = {c: row[c] for c in cells}
-        out["kept"] = sign
-        for m, fn in measures.items():
-            out[m] = sign * int(fn(row))
-        return out
-
-    def step(k, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        old = dict(zip(cols, state.get)) if state.exists else None
-        pool = new if old is None else pd.concat([pd.DataFrame([old])[cols], new], ignore_index=True)
-        best_row = pool.sort_values(rank, na_position="last", kind="mergesort").iloc[0]
-        best = {c: _clean(best_row[c]) for c in cols}
-        if old is not None and all(_clean(old[c]) == best[c] for c in cols):
-            return
-        state.update(tuple(best[c] for c in cols))
-        out = [r for r in (contribution(old, -1), contribution(best, 1)) if r is not None]
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in out_fields])
-
-    return rows.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def counts_sink(root: str, cells: Sequence[str], measures: Sequence[str]):
-    """foreachBatch function upserting summed revisions into the counts table at ``root``."""
     value_cols = ["kept", *measures]
 
+    def contributions(rows: DataFrame) -> DataFrame:
+        return (rows.where(counts_when)
+                .select(*cells, F.col("_s").alias("kept"),
+                        *[F.when(cond, F.col("_s")).otherwise(F.lit(0)).alias(m)
+                          for m, cond in measures.items()]))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = tables.batch_tag(batch_id)
-        delta = batch.groupBy(*cells).agg(*[F.sum(c).alias(c) for c in value_cols])
+        cols = batch.columns
         prev = tables.latest_path(spark, root, before_tag=tag)
-        if prev is None:
-            merged = delta
-        else:
-            base = spark.read.parquet(prev)
-            merged = (base.unionByName(delta).groupBy(*cells)
-                      .agg(*[F.sum(c).alias(c) for c in value_cols]))
-        tables.commit(merged.where(F.col("kept") > 0), root, tag=tag)
+        batch = batch.persist()
+        try:
+            if prev is None:
+                state = spark.createDataFrame([], batch.schema)
+                counts = None
+            else:
+                state = spark.read.parquet(f"{prev}/best")
+                counts = spark.read.parquet(f"{prev}/counts")
+            touched = state.join(batch.select(key).distinct(), key, "left_semi")
+            best = keep_first(batch.unionByName(touched), [key], order)
+            new = best.withColumn("_h", _row_hash(cols))
+            old = touched.withColumn("_h", _row_hash(cols))
+            changed = new.join(old.select(key, "_h"), [key, "_h"], "left_anti").drop("_h")
+            replaced = old.drop("_h").join(changed.select(key), key, "left_semi")
+            revisions = (contributions(changed.withColumn("_s", F.lit(1)))
+                         .unionByName(contributions(replaced.withColumn("_s", F.lit(-1)))))
+            delta = revisions.groupBy(*cells).agg(*[F.sum(c).alias(c) for c in value_cols])
+            if counts is not None:
+                delta = (counts.unionByName(delta).groupBy(*cells)
+                         .agg(*[F.sum(c).alias(c) for c in value_cols]))
+            new_state = state.join(changed.select(key), key, "left_anti").unionByName(changed)
+            tables.commit_many({"best": new_state, "counts": delta.where(F.col("kept") > 0)},
+                               root, tag=tag)
+        finally:
+            batch.unpersist()
 
     return write
 
 
+def read_counts(spark, root: str) -> DataFrame:
+    """The counts part of the newest committed version at ``root``."""
+    return spark.read.parquet(f"{tables.latest_path(spark, root)}/counts")
+
+
 def run_to_end(query_builder, checkpoint: str):
     """Start a stream that processes all available input, wait for it, and stop."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
