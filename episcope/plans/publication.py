@@ -7,15 +7,25 @@ label table (unmapped text passes through), so nothing is computed twice.
 All tables of a run land in one new version folder of the publication set,
 published by a manifest line only when every file is written; the previous
 set stays in force until then.
+
+Most tables start from the same person-level bases (cases one per person,
+registry rows once each).  The run persists those bases once; Spark's cache
+manager substitutes them into every table's plan that contains the same
+subtree, so the raw feeds are scanned and deduplicated once per run rather
+than once per table.  The tables are independent, so their jobs are submitted
+from a few threads and share the executors.
 """
 
 from __future__ import annotations
 
 import string
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import distinct_rows
 from ..operators.rolling import latest_n
 from ..sources import tables
 from ..sources.feeds import Feeds
@@ -107,28 +117,44 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col(date_cols[0]).desc()) if date_cols else df
 
 
-def daily_publication_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def shared_bases(spark: SparkSession, base: str) -> list[DataFrame]:
+    """The person-level frames most published tables start from, as the queries build them."""
+    f = Feeds(spark, base)
+    return [cases.kept_cases(f.case_reports, f.census_population),
+            distinct_rows(f.immunizations)]
+
+
+def daily_publication_run(spark: SparkSession, base: str, root: str | None = None,
+                          parallel: int = 8) -> DataFrame:
     """Rebuild every published table from the feeds under ``base`` in both languages.
 
     Returns the run's manifest: one row per table and language with its
-    folder and row count.
+    folder and row count.  ``parallel`` is the number of tables in flight.
     """
     root = root or output_root(spark, base, "publication")
     terms = label_terms(Feeds(spark, base).label_translations)
     stamp, seq = tables._now()
     version = f"{root.rstrip('/')}/v{seq}"
-    jobs = {name: fn(spark, base) for name, fn in PUBLISHED.items()}
+    jobs = {name: fn for name, fn in PUBLISHED.items()}
     for name, (fn, col, n) in SHORT_RANGE.items():
-        jobs[name] = latest_n(fn(spark, base), col, n)
-    listing = []
-    for name, df in jobs.items():
+        jobs[name] = (lambda fn=fn, col=col, n=n: lambda s, b: latest_n(fn(s, b), col, n))()
+
+    def publish(name: str) -> list[tuple[str, str, str, int]]:
         en = f"{version}/en/{name}"
-        _newest_first(df).write.mode("errorifexists").options(**CSV).csv(en)
+        _newest_first(jobs[name](spark, base)).write.mode("errorifexists").options(**CSV).csv(en)
         written = spark.read.options(**CSV).csv(en)
         es = f"{version}/es/{name}"
         translate_table(written, terms).write.mode("errorifexists").options(**CSV).csv(es)
         rows = written.count()
-        listing += [(name, "en", en, rows), (name, "es", es, rows)]
+        return [(name, "en", en, rows), (name, "es", es, rows)]
+
+    bases = [b.persist(StorageLevel.MEMORY_AND_DISK) for b in shared_bases(spark, base)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            listing = [row for rows in pool.map(publish, jobs) for row in rows]
+    finally:
+        for b in bases:
+            b.unpersist()
     run = spark.createDataFrame(listing, "table string, language string, path string, rows long")
     entry = spark.createDataFrame([("publication", seq, version, stamp, len(listing))], tables.MANIFEST)
     entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_manifest")

@@ -31,6 +31,19 @@ def _now() -> tuple[str, int]:
     return t.isoformat(), int(t.timestamp() * 1_000_000)
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows range-partitioned on the partition columns, then on a row hash.
+
+    Each task then holds a contiguous run of partition values, so a
+    partitioned write makes about (tasks + partition values) files instead
+    of one file per value in every task, and all tasks keep writing; the row
+    hash lets a value holding a large share of the rows spread over several
+    tasks.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in partition_by],
+                                 F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def commit(df: DataFrame, root: str, tag: str = "", partition_by: list[str] | None = None,
            fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and publish it.
@@ -45,6 +58,9 @@ def commit(df: DataFrame, root: str, tag: str = "", partition_by: list[str] | No
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
+        writer = clustered(df, partition_by).write.mode("errorifexists").format(fmt)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     rows = spark.read.format(fmt).options(**(options or {})).load(path).count() if fmt == "parquet" else None
