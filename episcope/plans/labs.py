@@ -231,7 +231,9 @@ def persons_tested_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.
     large = sketch.where(F.col("_est") >= exact_below).select(
         *keys, F.col("_est").cast("long").alias("persons_approx"))
     small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
-    small = (rows.join(bounded_broadcast(small_keys), keys)
+    # The small-group keys come out of a shuffle stage; adaptive execution
+    # measures them there and broadcasts them only when they are small.
+    small = (rows.join(small_keys, keys)
              .select(*keys, "_fn", "_ln", "_dob").distinct()
              .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("persons_approx")))
     return large.unionByName(small)
