@@ -12,7 +12,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local-mode session configured the way the library expects.
 
     Adaptive execution stays on so small daily series collapse into few
-    partitions and skewed joins are split at run time; the UI is off.
+    partitions and skewed joins are split at run time; streaming state lives
+    in RocksDB (local disk, snapshotted to the checkpoint) rather than in
+    executor memory, since the dose stream remembers every distinct row; the
+    UI is off.
     """
     parts = shuffle_partitions or cores
     return (
@@ -23,6 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
