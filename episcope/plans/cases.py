@@ -18,7 +18,7 @@ from ..functions.keys import text_key
 from ..functions.numeric import safe_ratio
 from ..functions.rules import (AGE_DECADES, CONFIRMED, DIED, DIM_AGE_DECADE, DIM_RACE,
                                DIM_SEX, DIM_TOTAL, PROBABLE, age_decade, race_group4, trend)
-from ..operators.aggregate import crosstab, share_of_total
+from ..operators.aggregate import crosstab, discrete_quantiles, share_of_total
 from ..operators.dedup import distinct_rows, keep_first
 from ..operators.lookup import (bounded_broadcast, census_table, county_lookup, match_county,
                                 population)
@@ -461,3 +461,37 @@ def two_period_regression(spark: SparkSession, base: str) -> DataFrame:
         (F.col("_np") == 2) & (F.col("n") >= 3))
     return coefficient_rows(fit, COUNTY).select(
         "county", "term", "estimate", "std_error", "t", "p_value", "ci_low", "ci_high")
+
+
+# ----------------------------------------------------------- reporting delay
+
+# Reports exported more than this many days after their report date count as late.
+LATE_AFTER_DAYS = 14
+
+
+def case_reporting_delay(spark: SparkSession, base: str,
+                         late_after: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Days from report date to export per county and report week: median, 90th percentile, late share.
+
+    Every distinct report row counts (exact repeats once), so re-exports show
+    up as the delays they are; rows without a report date or export time are
+    left out.  The export day is taken in the session time zone.  Quantiles
+    are exact (``operators.aggregate.discrete_quantiles``): the value at
+    position floor((n - 1) q) of the week's sorted delays.
+    """
+    f = Feeds(spark, base)
+    rows = match_county(distinct_rows(f.case_reports), "county",
+                        county_lookup(census_table(f.census_population)))
+    d = (rows.where(F.col("reporteddate").isNotNull() & F.col("exported_at").isNotNull())
+         .select("county", week_start("reporteddate").alias("week"),
+                 F.datediff(F.to_date("exported_at"), F.col("reporteddate")).alias("delay")))
+    q = discrete_quantiles(d, ["county", "week"], "delay",
+                           {"median_delay": (1, 2), "p90_delay": (9, 10)})
+    tail = d.groupBy("county", "week").agg(
+        F.max("delay").alias("max_delay"),
+        F.count_if(F.col("delay") > late_after).alias("late_reports"))
+    out = q.join(tail, ["county", "week"])
+    return out.select("county", "week", F.col("n").cast("long").alias("reports"),
+                      F.col("median_delay").cast("int"), F.col("p90_delay").cast("int"),
+                      F.col("max_delay").cast("int"), F.col("late_reports").cast("long"),
+                      (F.col("late_reports") * F.lit(100.0) / F.col("n")).alias("late_pct"))

@@ -170,3 +170,20 @@ def test_describe_and_two_period_ols(spark):
     assert abs(terms["period"].p_value - _t_two_sided(t, 9)) < 1e-7
     d = {r.x: r for r in describe(df, "y", ["x"]).collect()}
     assert d[0.0].median == 1.5 and d[1.0].median == 1.0 and d[0.0].n == 4
+
+
+def test_discrete_quantiles_match_sorted_positions(spark):
+    from episcope.operators.aggregate import discrete_quantiles
+    rows = [("hot", v % 9 - 2) for v in range(500)]               # one large group, negatives
+    rows += [("one", 7), ("tie", 3), ("tie", 3), ("tie", 3), ("two", 1), ("two", 40)]
+    rows += [("mix", v) for v in (5, 0, 12, 5, 5, 2, 30, 1, 0, 9, 5)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: (r.n, r.med, r.p90, r.p25)
+           for r in discrete_quantiles(df, ["g"], "v",
+                                       {"med": (1, 2), "p90": (9, 10), "p25": (1, 4)}).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for h, v in rows if h == g)
+        n = len(vals)
+        want[g] = (n, vals[(n - 1) // 2], vals[(n - 1) * 9 // 10], vals[(n - 1) // 4])
+    assert got == want
