@@ -486,12 +486,9 @@ def case_reporting_delay(spark: SparkSession, base: str,
          .select("county", week_start("reporteddate").alias("week"),
                  F.datediff(F.to_date("exported_at"), F.col("reporteddate")).alias("delay")))
     q = discrete_quantiles(d, ["county", "week"], "delay",
-                           {"median_delay": (1, 2), "p90_delay": (9, 10)})
-    tail = d.groupBy("county", "week").agg(
-        F.max("delay").alias("max_delay"),
-        F.count_if(F.col("delay") > late_after).alias("late_reports"))
-    out = q.join(tail, ["county", "week"])
-    return out.select("county", "week", F.col("n").cast("long").alias("reports"),
-                      F.col("median_delay").cast("int"), F.col("p90_delay").cast("int"),
-                      F.col("max_delay").cast("int"), F.col("late_reports").cast("long"),
-                      (F.col("late_reports") * F.lit(100.0) / F.col("n")).alias("late_pct"))
+                           {"median_delay": (1, 2), "p90_delay": (9, 10)},
+                           above={"late_reports": late_after})
+    return q.select("county", "week", F.col("n").cast("long").alias("reports"),
+                    F.col("median_delay").cast("int"), F.col("p90_delay").cast("int"),
+                    F.col("max").cast("int").alias("max_delay"), F.col("late_reports").cast("long"),
+                    (F.col("late_reports") * F.lit(100.0) / F.col("n")).alias("late_pct"))

@@ -17,6 +17,7 @@ from ..functions.dates import week_start
 from ..functions.keys import text_key
 from ..functions.numeric import safe_ratio
 from ..functions.rules import DIM_TOTAL
+from ..operators.aggregate import discrete_quantiles
 from ..operators.dedup import keep_first
 from ..operators.lookup import (bounded_broadcast, census_table, county_lookup, match_county,
                                 population)
@@ -239,14 +240,22 @@ def persons_tested_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.
     return large.unionByName(small)
 
 
+def specimens_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Lab messages in census counties, one per specimen, with the submitter's source class.
+
+    The copy kept per specimen is the smallest row (column by column, nulls
+    last); submitters missing from the classification get ``unlisted``.
+    """
+    one = keep_first(lab_messages(spark, base), ["specimen_id"], [])
+    return (one.withColumn("_skey", text_key("submitter"))
+            .join(submitter_classes(spark, base), "_skey", "left")
+            .withColumn("source_class", F.coalesce("source_class", F.lit("unlisted"))))
+
+
 def positivity_by_source_weekly(spark: SparkSession, base: str) -> DataFrame:
     """Weekly share of positive results per county, test type and submitter source class."""
-    msgs = lab_messages(spark, base)
-    one = keep_first(msgs, ["specimen_id"], [])
-    one = one.where(F.col("result").isNotNull() & F.col("collectiondate").isNotNull())
-    classed = (one.withColumn("_skey", text_key("submitter"))
-               .join(submitter_classes(spark, base), "_skey", "left")
-               .withColumn("source_class", F.coalesce("source_class", F.lit("unlisted"))))
+    classed = specimens_by_source(spark, base).where(
+        F.col("result").isNotNull() & F.col("collectiondate").isNotNull())
     out = classed.groupBy("county", "test_type", "source_class",
                           week_start("collectiondate").alias("week")).agg(
         F.count(F.lit(1)).alias("tests"),
@@ -254,3 +263,28 @@ def positivity_by_source_weekly(spark: SparkSession, base: str) -> DataFrame:
     return out.select("county", "test_type", "source_class", "week",
                       F.col("tests").cast("long"), F.col("positives").cast("long"),
                       (F.col("positives") * F.lit(100.0) / F.col("tests")).alias("pct_positive"))
+
+
+# Tests arriving more than this many days after collection count as slow.
+SLOW_AFTER_DAYS = 7
+
+
+def lab_turnaround_weekly(spark: SparkSession, base: str,
+                          slow_after: int = SLOW_AFTER_DAYS) -> DataFrame:
+    """Days from specimen collection to arrival per county, source class and arrival week.
+
+    One test per specimen (resends dropped), specimens without a collection
+    date left out.  Exact median and 90th percentile
+    (``operators.aggregate.discrete_quantiles``), the maximum, and the number
+    and share of tests that took more than ``slow_after`` days.
+    """
+    t = specimens_by_source(spark, base).where(F.col("collectiondate").isNotNull())
+    d = t.select("county", "source_class", week_start("dateadded").alias("week"),
+                 F.datediff("dateadded", "collectiondate").alias("days"))
+    q = discrete_quantiles(d, ["county", "source_class", "week"], "days",
+                           {"median_days": (1, 2), "p90_days": (9, 10)},
+                           above={"slow_tests": slow_after})
+    return q.select("county", "source_class", "week", F.col("n").cast("long").alias("tests"),
+                    F.col("median_days").cast("int"), F.col("p90_days").cast("int"),
+                    F.col("max").cast("int").alias("max_days"), F.col("slow_tests").cast("long"),
+                    (F.col("slow_tests") * F.lit(100.0) / F.col("n")).alias("slow_pct"))
