@@ -270,11 +270,13 @@ def top_counties_by_incidence(spark: SparkSession, base: str, n: int = 5) -> Dat
     f, kept = _loaded(spark, base)
     inc = incidence_series(kept, f.census_population)
     last = latest_n(inc, "date", 1, COUNTY)
+    # Top-k: each partition keeps its best n before they are merged; only
+    # those n rows are then numbered.
+    order = [F.col("rate").desc(), F.col("county").asc()]
+    top = last.orderBy(*order).limit(n)
     from pyspark.sql import Window
-    ranked = last.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("rate").desc(), F.col("county").asc())))
-    return ranked.where(F.col("rank") <= n).select(
-        F.col("rank").cast("int"), "county", "date", "rate")
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int"), "county", "date", "rate")
 
 
 def county_incidence_trend_fit(spark: SparkSession, base: str, days: int = 28) -> DataFrame:
