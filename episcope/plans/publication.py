@@ -37,7 +37,8 @@ CSV = {"header": "true", "nullValue": "NA"}
 MAX_TERMS = 10_000
 
 # Published tables: name -> query.  Newest-first daily series also get a
-# short-range copy (name -> (query, date column, newest dates kept)).
+# short-range copy (name -> (query, date column, newest dates kept per group,
+# group columns)).
 PUBLISHED = {
     "case_daily_counts": cases.case_daily_counts,
     "case_daily_counts_last_30_days": cases.case_daily_counts_last_30_days,
@@ -79,8 +80,8 @@ PUBLISHED = {
     "milestone_alert_table": outbreaks.milestone_alert_table,
 }
 SHORT_RANGE = {
-    "pcr_positivity_daily_30d": (labs.pcr_positivity_daily, "date", 30),
-    "hospital_occupancy_daily_56d": (hospital.hospital_occupancy_daily, "date", 56),
+    "pcr_positivity_daily_30d": (labs.pcr_positivity_daily, "date", 30, ("county",)),
+    "hospital_occupancy_daily_56d": (hospital.hospital_occupancy_daily, "date", 56, ()),
 }
 
 
@@ -136,8 +137,9 @@ def daily_publication_run(spark: SparkSession, base: str, root: str | None = Non
     stamp, seq = tables._now()
     version = f"{root.rstrip('/')}/v{seq}"
     jobs = {name: fn for name, fn in PUBLISHED.items()}
-    for name, (fn, col, n) in SHORT_RANGE.items():
-        jobs[name] = (lambda fn=fn, col=col, n=n: lambda s, b: latest_n(fn(s, b), col, n))()
+    for name, (fn, col, n, keys) in SHORT_RANGE.items():
+        jobs[name] = (lambda fn=fn, col=col, n=n, keys=keys:
+                      lambda s, b: latest_n(fn(s, b), col, n, list(keys)))()
 
     def publish(name: str) -> list[tuple[str, str, str, int]]:
         en = f"{version}/en/{name}"

@@ -22,3 +22,21 @@ def test_publication_set_both_languages(spark, scratch):
     daily = spark.read.options(header=True).csv(run[("case_daily_counts", "es")].path)
     assert "Fecha" in daily.columns and "Muertes" in daily.columns
     assert tables.latest_path(spark, root) == os.path.dirname(os.path.dirname(run[("case_kpi_summary", "en")].path))
+
+
+def test_short_range_copy_keeps_newest_dates_per_county(spark, scratch):
+    from episcope.plans import labs
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    run = {(r.table, r.language): r
+           for r in publication.daily_publication_run(spark, base, os.path.join(scratch, "pub")).collect()}
+    short = spark.read.options(header=True).csv(run[("pcr_positivity_daily_30d", "en")].path)
+    got = {(r["county"], r["date"]) for r in short.collect()}
+    full = labs.pcr_positivity_daily(spark, base).select("county", "date").collect()
+    by_county: dict[str, list] = {}
+    for r in full:
+        by_county.setdefault(r.county, []).append(r.date)
+    want = {(c, d.isoformat()) for c, ds in by_county.items() for d in sorted(ds)[-30:]}
+    assert got == want
+    for name, (fn, _, _, keys) in publication.SHORT_RANGE.items():
+        if "county" in fn(spark, base).columns:
+            assert "county" in keys, name
