@@ -18,23 +18,24 @@ from ..functions.keys import county_key
 # Row bound under which a lookup is shipped to every executor.
 BROADCAST_MAX_ROWS = 100_000
 
-_checked: dict[tuple[int, str], bool] = {}
+_checked: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       label: str | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows.  With ``label`` the verdict
-    is remembered for the session, for lookups read from a fixed table.
+    The check reads at most ``max_rows + 1`` rows.  Its verdict is remembered
+    for the session per lookup plan (semantic hash) and input files, so a
+    lookup shared by many queries is counted once; ``label`` names the
+    lookup for readers of the code and plans.
     """
-    key = (id(df.sparkSession), label, tuple(sorted(df.inputFiles()))) if label else None
-    if key is not None and key in _checked:
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key in _checked:
         small = _checked[key]
     else:
         small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _checked[key] = small
+        _checked[key] = small
     return F.broadcast(df) if small else df
 
 
