@@ -11,6 +11,7 @@ that dies half way leaves the previous version in force.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,11 @@ def _empty(spark: SparkSession):
 
 
 def merge_case_batch(spark: SparkSession, batch: DataFrame, root: str, tag: str = "") -> str:
-    """Merge one export batch into the person table at ``root``; returns the new version."""
+    """Merge one export batch into the person table at ``root``; returns the version in force.
+
+    A batch whose rows have all been merged before changes nothing, and the
+    current version stays in force without being rewritten.
+    """
     prev = tables.latest_path(spark, root)
     if prev is None:
         persons, seen = _empty(spark)
@@ -45,7 +50,17 @@ def merge_case_batch(spark: SparkSession, batch: DataFrame, root: str, tag: str
         persons = spark.read.parquet(f"{prev}/persons")
         seen = spark.read.parquet(f"{prev}/seen")
     keyed = batch.select(*RAW).withColumn("row_key", row_key()).dropDuplicates(["profileid", "row_key"])
-    new = keyed.join(seen, ["profileid", "row_key"], "left_anti")
+    new = keyed.join(seen, ["profileid", "row_key"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if prev is not None and new.limit(1).count() == 0:
+            return prev
+        return _commit_merge(persons, seen, new, root, tag)
+    finally:
+        new.unpersist()
+
+
+def _commit_merge(persons: DataFrame, seen: DataFrame, new: DataFrame, root: str, tag: str) -> str:
+    """Fold the batch's unseen rows into the person and seen-row tables; commit both."""
     stats = new.groupBy("profileid").agg(F.count(F.lit(1)).alias("_n"),
                                          F.max("exported_at").alias("_last"))
     affected = persons.join(stats.select("profileid"), "profileid", "left_semi")

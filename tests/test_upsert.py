@@ -30,3 +30,12 @@ def test_batches_any_order_with_repeats_equal_rebuild(spark, sf001, scratch):
     want = compare.duck(sf001, reference_sql("case_person_upsert"))
     assert compare.diff(got, want) is None, compare.diff(got, want)
     assert tables.latest_path(spark, root).startswith(root)
+
+
+def test_remerging_a_batch_keeps_the_version(spark, sf001, scratch):
+    cases = Feeds(spark, sf001).case_reports
+    root = os.path.join(scratch, "persons")
+    first = upsert.merge_case_batch(spark, cases, root, tag="a")
+    again = upsert.merge_case_batch(spark, cases, root, tag="a")
+    assert again == first
+    assert tables.manifest(spark, root).count() == 1
