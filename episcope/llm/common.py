@@ -26,6 +26,17 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def rows_of(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Each row whole, as ``row``, next to working columns, whatever its own columns are called."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the ``changed`` ones replaced or added."""
+    same = [changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+    return rows.select(*same, *(value.alias(c) for c, value in changed.items() if c not in docs.columns))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the session's shared work folder."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import SPACE, key_filter, maybe_in, new_folder, table
+from episcope.llm.common import SPACE, key_filter, maybe_in, new_folder, restored, rows_of, table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -99,15 +99,13 @@ def _different_bytes(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that `find_copies` drops; columns as before."""
-    found = find_copies(docs)
-    keyed = docs.withColumn("_digest", F.sha2(_normal(), 256))
-    rows = found.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_d")).agg(
-        F.bool_or("kept").alias("_kept"), F.count("*").alias("_rows"))
-    dropped = rows.where("not _kept or _rows > 1")
-    marked = keyed.join(dropped, keyed.doc_id.cast("long").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_d")),
-                        "left")
-    once = marked.where("_kept").dropDuplicates(["_id", "_d"])
-    return marked.where("_d is null").unionByName(once).select(docs.columns)
+    found = find_copies(docs).groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("found")).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")).where("not kept or n_rows > 1")
+    rows = rows_of(docs, F.col("doc_id").cast("long").alias("doc_id"), F.sha2(_normal(), 256).alias("digest"))
+    marked = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("found")), "left")
+    longest = F.max_by("row", F.char_length("row.text"))
+    once = marked.where("kept").groupBy("doc_id", "digest").agg(longest.alias("row"))
+    return restored(marked.where("found is null").select("row").unionByName(once.select("row")), docs)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import key_filter, maybe_in, saved, table
+from episcope.llm.common import key_filter, maybe_in, restored, rows_of, saved, table
 from episcope.llm.components import components
 
 SHINGLE = 5
@@ -247,8 +247,9 @@ def link_groups(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of `link_groups`: that of the smallest doc_id."""
     dropped = link_groups(docs).where("doc_id != component_id").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(dropped, (docs.doc_id.cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    rows = rows_of(docs, F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    return restored(rows.join(dropped, ["id", "hash"], "left_anti"), docs)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import table, text_key
+from episcope.llm.common import restored, rows_of, table, text_key
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +43,7 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
-    """``docs`` with two more columns, and ``text`` without the widely shared lines.
+    """``docs`` with ``text`` free of widely shared lines, and two more columns.
 
     A line's key is the line without white space at its ends, A-Z in lower
     case.  Every line whose non-empty key occurs in at least ``min_documents``
@@ -54,22 +54,18 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     The lines to drop follow from the text alone, so they are kept per distinct
     text and joined by its digest: doc_id may be null or repeated.
     """
-    whole = docs.withColumns({"text": F.coalesce("text", F.lit("")),
-                              "_text_key": text_key()})
-    lines = whole.select(F.col("_text_key").alias("text_key"), F.col("text").cast("binary").alias("text")).mapInArrow(
+    whole = rows_of(docs, F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
+    lines = whole.select("text_key", F.col("text").cast("binary")).mapInArrow(
         _line_hashes, "text_key binary, position int, hash long, first boolean")
     shared = lines.where("first").groupBy("hash").count().where(F.col("count") >= min_documents).select("hash")
-    dropped = (lines.join(shared, "hash", "left_semi")
-               .groupBy(F.col("text_key").alias("_text_key"))
-               .agg(F.collect_set("position").alias("_dropped")))
+    dropped = (lines.join(shared, "hash", "left_semi").groupBy("text_key")
+               .agg(F.collect_set("position").alias("dropped")))
     split = F.split("text", "\n")
-    kept = F.filter(split, lambda line, i: ~F.array_contains("_dropped", i))
-    return (whole.join(dropped, "_text_key", "left")
-            .withColumns({"n_lines": F.size(split).cast("long"),
-                          "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
-                          "text": F.when(F.col("_dropped").isNull(), F.col("text"))
-                          .otherwise(F.array_join(kept, "\n"))})
-            .drop("_text_key", "_dropped"))
+    kept = F.filter(split, lambda line, i: ~F.array_contains("dropped", i))
+    return restored(whole.join(dropped, "text_key", "left"), docs,
+                    text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+                    n_lines=F.size(split).cast("long"),
+                    n_dropped=F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:

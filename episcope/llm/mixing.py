@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from episcope.llm.common import WORD, saved, table
+from episcope.llm.common import SPACE, WORD, restored, rows_of, saved, table
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -107,17 +107,16 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     without words are left out, since they add nothing to a mix.
     """
     plan = plan_mix(docs, share, most).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-        "size", "taken", "positions").dropDuplicates(["_id", "_source", "_hash"])
-    joined = docs.join(plan, docs.doc_id.cast("long").eqNullSafe(plan._id) & docs.source.eqNullSafe(plan._source)
-                       & (F.xxhash64("text") == plan._hash))
-    entries = joined.select(*[docs[c] for c in docs.columns], "size", "taken",
-                            F.posexplode("positions").alias("_pass", "_position"))
-    words = F.least(F.col("size"), F.col("taken") - F.col("_pass") * F.col("size"))
-    first_words = F.concat(F.lit("^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){"), words, F.lit("}+"))
-    return (entries.withColumn("text", F.when(words == F.col("size"), F.col("text"))
-                               .otherwise(F.regexp_extract("text", first_words, 0)))
-            .orderBy("_position").select(docs.columns))
+        F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("text_hash").alias("hash"),
+        "size", "taken", "positions").dropDuplicates(["id", "from", "hash"])
+    rows = rows_of(docs, F.col("doc_id").cast("long").alias("doc_id"), "source", "text", F.xxhash64("text").alias("hash"))
+    joined = rows.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from"))
+                       & (rows.hash == plan.hash))
+    entries = joined.select("row", "text", "size", "taken", F.posexplode("positions").alias("pass", "position"))
+    words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
+    first_words = F.concat(F.lit(f"^(?:{SPACE}*+{WORD}+){{"), words, F.lit("}+"))
+    text = F.when(words == F.col("size"), F.col("text")).otherwise(F.regexp_substr("text", first_words))
+    return restored(entries.orderBy("position"), docs, text=text)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import key_filter, maybe_in, saved, table, text_key
+from episcope.llm.common import key_filter, maybe_in, restored, rows_of, saved, table, text_key
 
 #: Patterns by kind, in the order in which spans at one place are listed.  Possessive
 #: groups and look-behinds keep them linear on long runs of letters or digits, and
@@ -130,14 +130,13 @@ def find_private(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
         .where(maybe_in(F.col("term"), key_filter(terms, "term"))).join(terms, "term").distinct())
     by_text = saved(words.groupBy("key").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("_terms")), "texts-with-terms")
-    keyed = find_entities(docs).withColumn("_key", text_key())
-    joined = keyed.join(by_text.withColumnRenamed("key", "_key"), "_key", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}._%+@-])(?:"), F.array_join(F.map_keys("_terms"), "|"),
+        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")), "texts-with-terms")
+    known_in = find_entities(rows_of(docs, "text", text_key().alias("key")))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}._%+@-])(?:"), F.array_join(F.map_keys("terms"), "|"),
                        F.lit(r")(?!\.?[\p{L}\p{M}\p{N}_%+@-])"))
-    found = joined.withColumn("_matches", F.when(F.col("_terms").isNotNull(),
-                                                 F.regexp_extract_all("text", pattern, F.lit(0))))
-    revealing = F.filter(_located(F.col("text"), pattern, F.col("_matches")), lambda term: ~F.exists(
+    found = known_in.join(by_text, "key", "left").withColumn(
+        "matches", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))))
+    revealing = F.filter(_located(F.col("text"), pattern, F.col("matches")), lambda term: ~F.exists(
         "entities", lambda entity: (entity.start < term.end) & (term.start < entity.end)))
     known = F.transform("entities", lambda e: F.struct(
         e.start.alias("start"), e.kind.alias("kind"), e.end.alias("end"), e.value.alias("value"),
@@ -145,10 +144,9 @@ def find_private(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
         .alias("replacement")))
     hidden = F.transform(revealing, lambda t: F.struct(
         t.start.alias("start"), F.lit(len(PATTERNS)).alias("kind"), t.end.alias("end"), t.value.alias("value"),
-        F.when(F.element_at("_terms", F.lower(t.value)) >= remove_at, "").otherwise("[TERM]").alias("replacement")))
-    spans = F.when(F.col("_terms").isNull(), known).otherwise(F.array_sort(F.concat(known, hidden)))
-    return (found.withColumn("spans", spans).withColumn("clean", _without("text", "spans"))
-            .drop("_key", "_terms", "_matches", "entities"))
+        F.when(F.element_at("terms", F.lower(t.value)) >= remove_at, "").otherwise("[TERM]").alias("replacement")))
+    spans = F.when(F.col("terms").isNull(), known).otherwise(F.array_sort(F.concat(known, hidden)))
+    return restored(found.withColumn("spans", spans), docs, spans=F.col("spans"), clean=_without("text", "spans"))
 
 
 def _without(text: str, spans: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import WORD, saved, table
+from episcope.llm.common import WORD, restored, rows_of, saved, table
 
 VIEWS = ("content", "page")
 #: Features of the two views.
@@ -51,10 +51,9 @@ class Classifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the probability that a document is fit for training."""
-        margins = _margins(self.views, with_views(docs).drop("text"))
+        margins = _margins(self.views, with_views(rows_of(docs, "text", "source", "lang")).drop("text"))
         scored = self.joined.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("").transform(margins)
-        return scored.withColumn("score", vector_to_array("_probability")[1]).drop(
-            "_probability", "_margins", *VIEWS, *(f"{view}_margin" for view in VIEWS))
+        return restored(scored, docs, score=vector_to_array("_probability")[1])
 
 
 def _margins(views: dict[str, LogisticRegressionModel], rows: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, pool: in
     others = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left_anti")
     picked = _first(known, max_labelled).unionByName(
         _first(others, pool).withColumn("label", F.lit(None).cast("int")))
-    rows = saved(with_views(docs.dropna(subset=["doc_id"]).join(F.broadcast(picked), "doc_id")).select(
+    rows = saved(with_views(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(picked), "doc_id")).select(
         "doc_id", F.col("label").cast("double"), *VIEWS,
         (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("held_out")), "training-rows")
     labelled = rows.where("label is not null and not held_out")
@@ -118,16 +117,21 @@ def fit_for_training(labels: DataFrame) -> DataFrame:
 
 
 def classify(docs: DataFrame, labels: DataFrame, keep_at: float = 0.5) -> DataFrame:
-    """``docs`` without text, with ``score`` and ``keep``.
+    """``docs`` with ``score`` and ``keep``.
 
     Without labels of both classes nothing can be learned: the score is null and
     every row stays.
     """
     model = train(docs, fit_for_training(labels))
-    scored = model.score(docs) if model else docs.drop("text").withColumn("score", F.lit(None).cast("double"))
+    scored = model.score(docs) if model else docs.withColumn("score", F.lit(None).cast("double"))
     return scored.withColumn("keep", F.coalesce(F.col("score") >= keep_at, F.lit(True)))
 
 
+def drop_poor(docs: DataFrame, labels: DataFrame, keep_at: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that `classify` rejects; columns as before."""
+    return restored(classify(rows_of(docs, "doc_id", "text", "source", "lang"), labels, keep_at).where("keep"), docs)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score and decision for every document."""
     return classify(table(spark, folder, "documents"), table(spark, folder, "labels")).select("doc_id", "score", "keep")
