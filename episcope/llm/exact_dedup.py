@@ -45,6 +45,8 @@ def update_groups(spark: SparkSession, folder: str) -> None:
     """
     session = spark.newSession()
     for name, value in {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+                        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
                         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
                         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200"}.items():
         session.conf.set(name, value)
