@@ -4,7 +4,9 @@ Every document is the set of its distinct five-word shingles.  A set is listed
 under its rarest shingles, together with how large a partner it can have from
 that position on, so whole stretches of a list are skipped.  Sets with a highly
 similar neighbour take over its answers: first each set is compared with one
-leader, and afterwards only sets that are not yet in one group are compared.
+leader, then with its closest candidate outside its group, and at the end only
+sets that are still in different groups are compared.  Small parity sketches,
+from which the least possible difference follows, spare most whole comparisons.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SHARED_A, SHARED_B = 7, 3
 BUCKET_BITS = 18
 POSTING = "shingle long, size int, reach int, set_id long"
 PAIR = "a long, b long"
+#: Lists up to this length are compared together, longer ones one by one.
+SHORT = 64
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -51,6 +55,19 @@ def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
+def _sketch(found: np.ndarray) -> bytes:
+    """Parity of the number of hashes in each of at least 2 n slots, as bits."""
+    slots = 1 << max(6, (2 * len(found) - 1).bit_length())
+    counts = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _apart(one: np.ndarray, two: np.ndarray) -> int:
+    """The least number of hashes that only one of two sets can have, by their sketches."""
+    one, two = sorted((one, two), key=len)
+    return int(np.bitwise_count(one ^ np.bitwise_xor.reduce(two.reshape(-1, len(one)), axis=0)).sum())
+
+
 def _bucket(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
@@ -62,20 +79,22 @@ def _texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set; at the end, a row per bucket with its number of shingles."""
     buckets = np.zeros(1 << BUCKET_BITS, np.int64)
-    names = ["doc_id", "text_hash", "set_id", "n_shingles", "bucket"]
+    names = ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "bucket"]
     for batch in batches:
-        ids, sizes = [], []
+        ids, sizes, sketches = [], [], []
         for text in _texts(batch):
             found = shingles(text)
+            sketches.append(_sketch(found))
             ids.append(_set_id(found) if len(found) else None)
             sizes.append(len(found))
             np.add.at(buckets, _bucket(found), 1)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.nulls(len(ids), pa.int32())], names=names)
+             pa.array(sketches, pa.binary()), pa.nulls(len(ids), pa.int32())], names=names)
     used = np.flatnonzero(buckets)
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(len(used), pa.int64())] * 3 + [pa.array(buckets[used]), pa.array(used.astype(np.int32))], names=names)
+        [pa.nulls(len(used), pa.int64())] * 3 + [pa.array(buckets[used]), pa.nulls(len(used), pa.binary()),
+                                             pa.array(used.astype(np.int32))], names=names)
 
 
 def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
@@ -147,33 +166,70 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted postings with their group -> pairs that can link and are not in one group."""
-    def pairs(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        size, reach, own, group = (np.concatenate([r.column(i).to_numpy() for r in rows]) for i in range(1, 5))
+    def short(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, left: np.ndarray) -> list:
+        """All pairs of rows up to ``left`` rows apart, for many lists at once."""
+        out, i = [], np.arange(len(own))
+        for step in range(1, SHORT):
+            i = i[left[i] >= step]
+            j = i + step
+            can = (size[j] <= reach[i]) & (size[i] <= reach[j]) & (group[i] != group[j])
+            out.append((own[i[can]], own[j[can]]))
+        return out
+
+    def long(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray) -> list:
+        """Pairs within one list: its largest group is never compared within itself."""
         names, count = np.unique(group, return_counts=True)
-        a, b = [], []
-        # The largest group needs no comparison within itself: start from the others.
+        out = []
         for i in np.flatnonzero(group != names[count.argmax()]):
-            end = np.searchsorted(size, reach[i], "right")
-            start = np.searchsorted(size, SHARED_B * size[i] // (SHARED_A - SHARED_B))
-            other = slice(start, end)
-            can = np.flatnonzero((reach[other] >= size[i]) & (group[other] != group[i])) + start
-            a.append(np.full(len(can), own[i]))
-            b.append(own[can])
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
+            start, end = np.searchsorted(size, SHARED_B * size[i] // (SHARED_A - SHARED_B)), np.searchsorted(size, reach[i], "right")
+            can = np.flatnonzero((reach[start:end] >= size[i]) & (group[start:end] != group[i])) + start
+            out.append((np.full(len(can), own[i]), own[can]))
+        return out
+
+    def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
+        shingle, *columns = (column.to_numpy() for column in rows.columns)
+        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+        lengths = np.diff(np.r_[starts, len(shingle)])
+        left = np.repeat(starts + lengths - 1, lengths) - np.arange(len(shingle))
+        small = np.repeat(lengths <= SHORT, lengths)
+        out = short(*(column[small] for column in columns), left[small])
+        for start, length in zip(starts[lengths > SHORT], lengths[lengths > SHORT]):
+            out += long(*(column[start:start + length] for column in columns))
+        a, b = (np.concatenate([pair[k] for pair in out]) for k in (0, 1))
         found = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
         shingle = batch.column(0).to_numpy()
-        edges = [0, *(np.flatnonzero(shingle[1:] != shingle[:-1]) + 1), len(shingle)] if len(shingle) else []
-        for start, end in zip(edges[:-1], edges[1:]):
-            if held and held[0].column(0)[0].as_py() != shingle[start]:
-                yield pairs(held)
-                held = []
-            held.append(batch.slice(start, end - start))
+        ends = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
+        if held and len(shingle) and held[-1].column(0)[-1].as_py() != shingle[0]:
+            ends = np.r_[0, ends]
+        if len(ends):
+            yield pairs(pa.concat_batches([*held, batch.slice(0, int(ends[-1]))]))
+            held, batch = [], batch.slice(int(ends[-1]))
+        if batch.num_rows:
+            held.append(batch)
     if held:
-        yield pairs(held)
+        yield pairs(pa.concat_batches(held))
+
+
+def _can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, their sketches, sum of their sizes) -> the pairs that may link, with their least difference."""
+    for batch in batches:
+        one, two = ([np.frombuffer(text, np.uint8) for text in _texts(batch, side)] for side in ("a_sketch", "b_sketch"))
+        apart, sizes = np.array([_apart(*pair) for pair in zip(one, two)], np.int64), batch.column("sizes").to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart / sizes)],
+                                         names=["a", "b", "apart"]).filter(pa.array(SHARED_A * apart <= sizes))
+
+
+def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidate pairs without those whose sketches differ too much: a, b and ``apart``."""
+    one, two = (sets.select(F.col("set_id").alias(side), F.col("set").alias(f"{side}_set")) for side in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").select(
+        "a", "b", F.col("a_set.sketch").alias("a_sketch"), F.col("b_set.sketch").alias("b_sketch"),
+        (F.col("a_set.n_shingles") + F.col("b_set.n_shingles")).alias("sizes")).mapInArrow(
+        _can_link, "a long, b long, apart double")
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +274,10 @@ def link_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                        F.coalesce("text", F.lit("")).alias("text"))
     counted = saved(docs.mapInArrow(
-        _measure, "doc_id long, text_hash long, set_id long, n_shingles long, bucket int"), "shingles")
+        _measure, "doc_id long, text_hash long, set_id long, n_shingles long, sketch binary, bucket int"), "shingles")
     measured = counted.where("bucket is null").drop("bucket")
+    sets = measured.where("set_id is not null").groupBy("set_id").agg(
+        F.min_by(F.struct("sketch", "n_shingles"), "text_hash").alias("set"))
     frequency = np.zeros(1 << BUCKET_BITS, np.int64)
     buckets = counted.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toPandas()
     frequency[buckets.bucket] = buckets.n
@@ -227,15 +285,22 @@ def link_groups(docs: DataFrame) -> DataFrame:
 
     led = (_in_order(lists).mapInArrow(_leaders, PAIR).groupBy("a", "b").count()
            .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
-    links = saved(_linked(saved(led, "pairs"), docs, measured), "links")
+    links = saved(_linked(saved(_sketched(led, sets), "pairs"), docs, measured), "links")
     groups = components(links)
 
     grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("shingle", "size", "reach", "set_id", F.coalesce("component", "set_id").alias("group")))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = saved(_in_order(grouped.join(mixed.select("shingle"), "shingle", "left_semi"))
-                 .mapInArrow(_across, PAIR).distinct(), "pairs")
-    groups = components(links.unionByName(_linked(rest, docs, measured)))
+    across = _in_order(grouped.join(mixed.select("shingle"), "shingle", "left_semi")).mapInArrow(_across, PAIR).distinct()
+    rest = saved(_sketched(across, sets), "pairs")
+    closest = rest.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
+    links = saved(links.unionByName(_linked(closest, docs, measured)), "links")
+
+    groups = components(links)
+    one, two = (groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")) for side in ("a", "b"))
+    apart = rest.join(one, "a", "left").join(two, "b", "left").where(
+        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+    groups = components(links.unionByName(_linked(saved(apart, "pairs"), docs, measured)))
 
     placed = (measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
