@@ -83,33 +83,32 @@ def revealing_terms(docs: DataFrame, threshold: float, min_contexts: int) -> Dat
 
     Disclosure is log(P(entity | term) / P(entity)) / -log P(entity): 1 when
     the word stands only near that entity, 0 when it is independent of it.
-    Probabilities count distinct texts, so copies weigh nothing, and a word must
-    stand near the entity in ``min_contexts`` different surroundings.
+    Probabilities count documents.  A word must stand near the entity in
+    ``min_contexts`` different surroundings, so copies of one text prove nothing.
     """
-    entities = (find_entities(docs.select("text")).where(F.size("entities") > 0)
-                .select(text_key().alias("text_key"), "text", F.explode("entities").alias("entity")))
+    entities = (find_entities(docs.select("text", F.monotonically_increasing_id().alias("doc")))
+                .where(F.size("entities") > 0).select("doc", "text", F.explode("entities").alias("entity")))
     before = F.substring("text", F.greatest(F.lit(1), F.col("entity.start") + 1 - CONTEXT),
                          F.least(F.lit(CONTEXT), F.col("entity.start")))
     after = F.substring("text", F.col("entity.end") + 1, F.lit(CONTEXT))
     near = entities.select(
-        "text_key", F.xxhash64("entity.kind", F.lower("entity.value")).alias("entity"),
+        "doc", F.xxhash64("entity.kind", F.lower("entity.value")).alias("entity"),
         F.lower(F.concat(F.regexp_replace(before, r"^\S+", ""), F.lit("\n"), F.regexp_replace(after, r"\S+$", "")))
         .alias("context"))
-    pairs = near.select("text_key", "entity", F.xxhash64("context").alias("context"),
+    pairs = near.select("doc", "entity", F.xxhash64("context").alias("context"),
                         F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
     together = saved(pairs.groupBy("entity", "term")
-                     .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("n_both"))
+                     .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("n_both"))
                      .where(F.col("contexts") >= min_contexts), "near-entities")
     frequent = together.select("term").distinct()
-    in_texts = (docs.select(text_key().alias("text_key"),
-                            F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
-                            .alias("term"))
-                .where(maybe_in(F.col("term"), key_filter(frequent, "term")))
-                .join(frequent, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
-    n_texts = docs.select(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("n_texts"))
-    own = -F.log(F.col("n_entity") / F.greatest(F.col("n_texts"), F.col("n_entity") + 1))
-    return (together.join(in_texts, "term").join(n_entity, "entity").withColumn("n_texts", n_texts.scalar())
+    in_docs = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
+                           .alias("term"))
+               .where(maybe_in(F.col("term"), key_filter(frequent, "term")))
+               .groupBy("term").agg(F.count("*").alias("n_term")))
+    n_entity = near.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"))
+    n_docs = docs.select(F.count("*").alias("n_docs"))
+    own = -F.log(F.col("n_entity") / F.greatest(F.col("n_docs"), F.col("n_entity") + 1))
+    return (together.join(in_docs, "term").join(n_entity, "entity").withColumn("n_docs", n_docs.scalar())
             .groupBy("term").agg(F.max(1 + F.log(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))) / own)
                                  .alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
