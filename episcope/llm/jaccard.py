@@ -4,13 +4,14 @@ Every document is the set of its distinct five-word shingles.  A set is listed
 under its rarest shingles, together with how large a partner it can have from
 that position on, so whole stretches of a list are skipped.  Sets with a highly
 similar neighbour take over its answers: first each set is compared with one
-leader, then with its closest candidate outside its group, and at the end only
+leader, then with one candidate at a time outside its group, and at the end only
 sets that are still in different groups are compared.  Small parity sketches,
 from which the least possible difference follows, spare most whole comparisons.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ SHARED_A, SHARED_B = 7, 3
 BUCKET_BITS = 18
 POSTING = "shingle long, size int, reach int, set_id long"
 PAIR = "a long, b long"
+#: Rounds in which a set meets one set of another group, before all that are left.
+LINEAR_ROUNDS = 2
 #: Lists up to this length are compared together, longer ones one by one.
 SHORT = 64
 
@@ -164,8 +167,11 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted postings with their group -> pairs that can link and are not in one group."""
+def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[pa.RecordBatch]:
+    """Sorted postings with their group -> pairs that can link and are not in one group.
+
+    All such pairs, or else for each set of a list at most one, not far behind it.
+    """
     def short(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, left: np.ndarray) -> list:
         """All pairs of rows up to ``left`` rows apart, for many lists at once."""
         out, i = [], np.arange(len(own))
@@ -174,6 +180,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             j = i + step
             can = (size[j] <= reach[i]) & (size[i] <= reach[j]) & (group[i] != group[j])
             out.append((own[i[can]], own[j[can]]))
+            i = i if every else i[~can]
         return out
 
     def long(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray) -> list:
@@ -191,12 +198,13 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         lengths = np.diff(np.r_[starts, len(shingle)])
         left = np.repeat(starts + lengths - 1, lengths) - np.arange(len(shingle))
-        small = np.repeat(lengths <= SHORT, lengths)
+        small = np.repeat((lengths <= SHORT) | (not every), lengths)
         out = short(*(column[small] for column in columns), left[small])
-        for start, length in zip(starts[lengths > SHORT], lengths[lengths > SHORT]):
+        for start, length in zip(starts[lengths > SHORT], lengths[lengths > SHORT]) if every else ():
             out += long(*(column[start:start + length] for column in columns))
         a, b = (np.concatenate([pair[k] for pair in out]) for k in (0, 1))
-        found = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
+        found = np.column_stack([np.minimum(a, b), np.maximum(a, b)])
+        found = np.unique(found, axis=0) if every else found
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     held: list[pa.RecordBatch] = []
@@ -215,21 +223,20 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, their sketches, sum of their sizes) -> the pairs that may link, with their least difference."""
+    """(a, b, their sketches, sum of their sizes) -> the pairs that may link."""
     for batch in batches:
         one, two = ([np.frombuffer(text, np.uint8) for text in _texts(batch, side)] for side in ("a_sketch", "b_sketch"))
         apart, sizes = np.array([_apart(*pair) for pair in zip(one, two)], np.int64), batch.column("sizes").to_numpy()
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart / sizes)],
-                                         names=["a", "b", "apart"]).filter(pa.array(SHARED_A * apart <= sizes))
+        yield batch.select(["a", "b"]).filter(pa.array(SHARED_A * apart <= sizes))
 
 
 def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Candidate pairs without those whose sketches differ too much: a, b and ``apart``."""
+    """Candidate pairs without those whose sketches differ too much."""
     one, two = (sets.select(F.col("set_id").alias(side), F.col("set").alias(f"{side}_set")) for side in ("a", "b"))
     return pairs.join(one, "a").join(two, "b").select(
         "a", "b", F.col("a_set.sketch").alias("a_sketch"), F.col("b_set.sketch").alias("b_sketch"),
         (F.col("a_set.n_shingles") + F.col("b_set.n_shingles")).alias("sizes")).mapInArrow(
-        _can_link, "a long, b long, apart double")
+        _can_link, PAIR)
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,24 +290,29 @@ def link_groups(docs: DataFrame) -> DataFrame:
     frequency[buckets.bucket] = buckets.n
     lists = saved(_in_order(_postings(docs, frequency)).mapInArrow(_drop_single, POSTING), "lists")
 
-    led = (_in_order(lists).mapInArrow(_leaders, PAIR).groupBy("a", "b").count()
-           .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
-    links = saved(_linked(saved(_sketched(led, sets), "pairs"), docs, measured), "links")
-    groups = components(links)
+    def most_shared(pairs: DataFrame) -> DataFrame:
+        """Of each set's candidates the one with which it shares the most lists."""
+        return (pairs.groupBy("a", "b").count().groupBy("b")
+                .agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
+
+    def mixed_lists(groups: DataFrame) -> DataFrame:
+        """The lists that hold sets of several groups, with the groups."""
+        grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .select("shingle", "size", "reach", "set_id", F.coalesce("component", "set_id").alias("group")))
+        mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        return _in_order(grouped.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi"))
 
-    grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("shingle", "size", "reach", "set_id", F.coalesce("component", "set_id").alias("group")))
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    across = _in_order(grouped.join(mixed.select("shingle"), "shingle", "left_semi")).mapInArrow(_across, PAIR).distinct()
-    rest = saved(_sketched(across, sets), "pairs")
-    closest = rest.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
-    links = saved(links.unionByName(_linked(closest, docs, measured)), "links")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return _linked(saved(_sketched(pairs, sets), "pairs"), docs, measured)
 
+    links = saved(confirmed(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR))), "links")
     groups = components(links)
-    one, two = (groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")) for side in ("a", "b"))
-    apart = rest.join(one, "a", "left").join(two, "b", "left").where(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
-    groups = components(links.unionByName(_linked(saved(apart, "pairs"), docs, measured)))
+    for _ in range(LINEAR_ROUNDS):
+        near = mixed_lists(groups).mapInArrow(functools.partial(_across, every=False), PAIR)
+        links = saved(links.unionByName(confirmed(most_shared(near))), "links")
+        groups = components(links)
+    rest = mixed_lists(groups).mapInArrow(_across, PAIR).distinct()
+    groups = components(links.unionByName(confirmed(rest)))
 
     placed = (measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
