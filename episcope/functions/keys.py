@@ -27,3 +27,9 @@ def five_digit_zip(col) -> Column:
     """The first run of five consecutive digits, or null when there is none."""
     z = F.regexp_extract(_c(col), r"(\d{5})", 1)
     return F.when(z != "", z)
+
+
+def row_hash(columns) -> Column:
+    """Content hash of a row; equal rows share it, times count to the microsecond."""
+    row = F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.sha2(row, 256)

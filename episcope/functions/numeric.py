@@ -18,19 +18,10 @@ def safe_ratio(num, den, scale: float = 1.0, zero=None) -> Column:
     return out if zero is None else F.coalesce(out, F.lit(zero))
 
 
-def signif(col, digits: int = 3, max_exponent: int = 12) -> Column:
-    """Round to ``digits`` significant digits, halves away from zero; 0 stays 0.
-
-    Decimal rounding needs a constant scale, so the expression picks the scale
-    from the magnitude with one branch per power of ten in
-    ``[10^-max_exponent, 10^max_exponent)``.
-    """
-    x = _c(col)
-    a = F.abs(x)
-    out = F.when(x.isNull(), F.lit(None).cast("double")).when(a == 0, F.lit(0.0))
-    for e in range(max_exponent - 1, -max_exponent - 1, -1):
-        out = out.when(a >= F.lit(10.0 ** e), F.round(x, digits - 1 - e))
-    return out.otherwise(x)
+def signif(col, digits: int = 3) -> Column:
+    """Round to ``digits`` significant digits, halves away from zero, at any size; 0 stays 0."""
+    x = _c(col).cast("double")
+    return F.when(x.isNotNull(), F.format_string(f"%.{digits - 1}e", x).cast("double"))
 
 
 def fixed_decimals(col, decimals: int = 1) -> Column:

@@ -243,7 +243,7 @@ def incidence_series(kept: DataFrame, census: DataFrame) -> DataFrame:
          .where(F.col("date") < F.col("_last")))
     d = d.join(_pop_total(census), "county")
     return d.select("county", "date", F.col("cases_7d").cast("long"),
-                    (F.col("cases_7d") * F.lit(100000.0) / F.col("population")).alias("rate"))
+                    safe_ratio("cases_7d", "population", 100000.0).alias("rate"))
 
 
 def _county_window():
@@ -308,7 +308,7 @@ def _group_forward_rate(kept: DataFrame, census: DataFrame, group_col: F.Column,
         "county", out, "date",
         rolling("cases", "date", keys, 7, "sum", side="forward").cast("long").alias("cases_7d"),
         "population").withColumn(
-        "rate", F.col("cases_7d") * F.lit(100000.0) / F.col("population")).drop("population")
+        "rate", safe_ratio("cases_7d", "population", 100000.0)).drop("population")
 
 
 def age_rate_table(kept: DataFrame, census: DataFrame) -> DataFrame:
@@ -424,7 +424,7 @@ def period_comparison_7v28(spark: SparkSession, base: str) -> DataFrame:
         "incidence_cases", rolling(F.col("confirmed_cases") + F.col("probable_cases"), "date",
                                    keys, 7, "sum"))
     daily = daily.join(_pop_total(f.census_population), "county").withColumn(
-        "incidence", F.col("incidence_cases") * F.lit(100000.0) / F.col("population"))
+        "incidence", safe_ratio("incidence_cases", "population", 100000.0))
     daily = daily.withColumn("_rn", position("date", keys, descending=True))
     measures = ["confirmed_cases", "probable_cases", "deaths", "incidence"]
     long = daily.select("county", "_rn", F.explode(F.array(*[

@@ -88,7 +88,7 @@ def testing_rate_per_1k(spark: SparkSession, base: str) -> DataFrame:
     d = d.withColumn("avg7", rolling("tested", "date", COUNTY, 7, "avg"))
     d = d.join(_population_total(spark, base), "county")
     return d.select("county", "date", F.col("tested").cast("long"), "avg7",
-                    (F.col("avg7") * F.lit(1000.0) / F.col("population")).alias("rate"))
+                    safe_ratio("avg7", "population", 1000.0).alias("rate"))
 
 
 def diagnostic_tests_by_type(spark: SparkSession, base: str) -> DataFrame:
@@ -214,30 +214,16 @@ def persons_tested_weekly(spark: SparkSession, base: str) -> DataFrame:
                       F.col("positive_persons").cast("long"))
 
 
-def persons_tested_weekly_approx(spark: SparkSession, base: str, rsd: float = 0.01,
-                                 exact_below: int = 2000) -> DataFrame:
+def persons_tested_weekly_approx(spark: SparkSession, base: str, log_entries: int = 14) -> DataFrame:
     """Estimated distinct persons tested per county and week.
 
-    Large groups take the HyperLogLog++ estimate: sketches merge map-side
-    and their size is fixed by ``rsd``, so the bulk of a very large feed is
-    never shuffled as distinct keys.  A sketch is unreliable for small groups
-    (one register collision among five persons is a 20% error), so groups
-    whose estimate is below ``exact_below`` are recounted exactly from their
-    own rows.  With rsd 1% the estimates kept are within 5% at five sigma.
+    A theta sketch per group keeps up to 2**``log_entries`` hashes, so it is
+    exact for smaller groups and within about 1% (one standard error) beyond.
+    Sketches merge before the shuffle: persons are never shuffled as keys.
     """
-    rows = _weekly_persons(spark, base)
     person = F.concat_ws("\u0001", "_fn", "_ln", "_dob")
-    keys = ["county", "week"]
-    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct(person, rsd).alias("_est"))
-    large = sketch.where(F.col("_est") >= exact_below).select(
-        *keys, F.col("_est").cast("long").alias("persons_approx"))
-    small_keys = sketch.where(F.col("_est") < exact_below).select(*keys)
-    # The small-group keys come out of a shuffle stage; adaptive execution
-    # measures them there and broadcasts them only when they are small.
-    small = (rows.join(small_keys, keys)
-             .select(*keys, "_fn", "_ln", "_dob").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("persons_approx")))
-    return large.unionByName(small)
+    return (_weekly_persons(spark, base).groupBy("county", "week")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(person, log_entries)).cast("long").alias("persons_approx")))
 
 
 def specimens_by_source(spark: SparkSession, base: str) -> DataFrame:

@@ -33,8 +33,6 @@ from . import cases, hospital, labs, outbreaks, vaccines
 from .ingest import output_root
 
 CSV = {"header": "true", "nullValue": "NA"}
-# The label table is a fixed vocabulary; it is inlined into the plan as a map.
-MAX_TERMS = 10_000
 
 # Published tables: name -> query.  Newest-first daily series also get a
 # short-range copy (name -> (query, date column, newest dates kept per group,
@@ -90,27 +88,20 @@ def header_label(column: str) -> str:
     return string.capwords(column.replace("_", " "))
 
 
-def label_terms(translations: DataFrame) -> dict[str, str]:
-    """The label vocabulary as a dict, refusing a table above ``MAX_TERMS`` rows."""
-    rows = translations.select("term", "translation").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"label table holds more than {MAX_TERMS} terms")
-    return {r.term: r.translation for r in rows}
+def translate_table(df: DataFrame, translations: DataFrame, text_columns: list[str]) -> DataFrame:
+    """Second-language copy of a published table.
 
-
-def translate_table(df: DataFrame, terms: dict[str, str]) -> DataFrame:
-    """Second-language copy of a published (all-text) table.
-
-    Every text value with a translation is replaced, others pass through;
-    headers are translated the same way from their display labels.
+    Each value of ``text_columns`` that has a translation is replaced, others
+    pass through; headers are translated the same way from their display labels.
     """
-    mapping = F.create_map(*[F.lit(x) for kv in terms.items() for x in kv]) if terms else None
+    labels = translations.select("term", "translation").dropDuplicates(["term"])
     out = df
-    if mapping is not None:
-        for c in df.columns:
-            out = out.withColumn(c, F.coalesce(mapping[F.col(c)], F.col(c)))
-    renames = {c: terms.get(header_label(c), header_label(c)) for c in df.columns}
-    return out.withColumnsRenamed(renames)
+    for c in text_columns:
+        names = labels.select(F.col("term").alias(c), F.col("translation").alias("_label"))
+        out = out.join(names, c, "left").withColumn(c, F.coalesce("_label", c)).drop("_label")
+    headers = {c: header_label(c) for c in df.columns}
+    known = {r.term: r.translation for r in labels.where(F.col("term").isin(*headers.values())).collect()}
+    return _newest_first(out.select(df.columns)).withColumnsRenamed({c: known.get(h, h) for c, h in headers.items()})
 
 
 def _newest_first(df: DataFrame) -> DataFrame:
@@ -133,7 +124,7 @@ def daily_publication_run(spark: SparkSession, base: str, root: str | None = Non
     folder and row count.  ``parallel`` is the number of tables in flight.
     """
     root = root or output_root(spark, base, "publication")
-    terms = label_terms(Feeds(spark, base).label_translations)
+    translations = Feeds(spark, base).label_translations
     stamp, seq = tables._now()
     version = f"{root.rstrip('/')}/v{seq}"
     jobs = {name: fn for name, fn in PUBLISHED.items()}
@@ -143,10 +134,12 @@ def daily_publication_run(spark: SparkSession, base: str, root: str | None = Non
 
     def publish(name: str) -> list[tuple[str, str, str, int]]:
         en = f"{version}/en/{name}"
-        _newest_first(jobs[name](spark, base)).write.mode("errorifexists").options(**CSV).csv(en)
+        table = jobs[name](spark, base)
+        _newest_first(table).write.mode("errorifexists").options(**CSV).csv(en)
         written = spark.read.options(**CSV).csv(en)
         es = f"{version}/es/{name}"
-        translate_table(written, terms).write.mode("errorifexists").options(**CSV).csv(es)
+        text_columns = [c for c, kind in table.dtypes if kind == "string"]
+        translate_table(written, translations, text_columns).write.mode("errorifexists").options(**CSV).csv(es)
         rows = written.count()
         return [(name, "en", en, rows), (name, "es", es, rows)]
 

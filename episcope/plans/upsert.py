@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import row_hash
 from ..operators.dedup import keep_first
 from ..operators.lookup import census_table, county_lookup, match_county
 from ..sources import tables
@@ -25,11 +26,6 @@ from .ingest import output_root
 RAW = [f.name for f in CASE_REPORTS.fields]
 
 
-def row_key() -> F.Column:
-    """Content hash of a whole report row; equal rows share a key."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW])), 256)
-
-
 def _empty(spark: SparkSession):
     persons = spark.createDataFrame([], CASE_REPORTS).withColumn(
         "reports", F.lit(0).cast("long")).withColumn("last_exported_at", F.col("exported_at"))
@@ -49,7 +45,7 @@ def merge_case_batch(spark: SparkSession, batch: DataFrame, root: str, tag: str
     else:
         persons = spark.read.parquet(f"{prev}/persons")
         seen = spark.read.parquet(f"{prev}/seen")
-    keyed = batch.select(*RAW).withColumn("row_key", row_key()).dropDuplicates(["profileid", "row_key"])
+    keyed = batch.select(*RAW).withColumn("row_key", row_hash(RAW)).dropDuplicates(["profileid", "row_key"])
     new = keyed.join(seen, ["profileid", "row_key"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if prev is not None and new.limit(1).count() == 0:

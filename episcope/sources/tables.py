@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -88,10 +89,18 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, root: str) -> bool:
+    """Whether anything is committed at ``root``.
+
+    Only a manifest that does not exist means no: any other failure to read it is
+    raised, since a caller that took it for an empty table would start over.
+    """
     try:
-        return manifest(spark, root).limit(1).count() > 0
-    except Exception:
-        return False
+        commits = manifest(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return not commits.isEmpty()
 
 
 def latest_path(spark: SparkSession, root: str, before_tag: str | None = None,

@@ -6,8 +6,7 @@ folder; the best-copy state of the case and lab streams is a table merged
 once per micro-batch (``revisions.best_copy_counts``), and the dose stream
 keeps its row hashes in Spark's state store.  Outputs are committed per
 micro-batch, tagged by batch id, so a stopped stream resumes where it left
-off without losing or double counting rows.  ``pattern`` selects the
-feed's files when the folder holds several feeds.
+off without losing or double counting rows.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import row_hash
+from ..functions.numeric import safe_ratio
 from ..functions.rules import CONFIRMED, DIM_AGE_GROUP, INELIGIBLE_AGE_GROUP, PROBABLE, completes_series
 from ..operators.lookup import census_table, county_lookup, eligible_population, match_county
 from ..plans.ingest import output_root
@@ -24,11 +25,16 @@ from ..sources.schemas import CASE_REPORTS, IMMUNIZATIONS, LAB_TESTS
 from .revisions import best_copy_counts, read_counts, run_to_end
 
 
-def _stream(spark: SparkSession, folder: str, schema, pattern: str | None,
-            max_files: int | None) -> DataFrame:
+def feed_path(base: str, feed: str) -> str:
+    """One feed among several under ``base``, be it a file or a folder of part files.
+
+    A stream source takes a single file only by a pattern; this one matches one name.
+    """
+    return f"{base.rstrip('/')}/{feed}.parque[t]"
+
+
+def _stream(spark: SparkSession, folder: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -41,14 +47,14 @@ def _counties(census: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ cases
 
 def run_case_stream(spark: SparkSession, folder: str, census: DataFrame, root: str,
-                    pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Daily confirmed and probable counts per county from a stream of case exports.
 
     State keeps each person's chosen report (earliest report date, earliest
     export, then the rest of the row); a late report that wins moves its
     person's count to the new day.
     """
-    rows = match_county(_stream(spark, folder, CASE_REPORTS, pattern, max_files), "county",
+    rows = match_county(_stream(spark, folder, CASE_REPORTS, max_files), "county",
                         _counties(census), label=None)
     status = F.lower(F.trim("casestatus"))
     sink = best_copy_counts(
@@ -65,20 +71,20 @@ def case_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """The case feed under ``base`` read as a stream; returns the final daily counts."""
     root = output_root(spark, base, "case_stream_daily_counts")
     census = Feeds(spark, base).census_population
-    return run_case_stream(spark, base, census, root, pattern="case_reports.parquet")
+    return run_case_stream(spark, feed_path(base, "case_reports"), census, root)
 
 
 # -------------------------------------------------------------------- labs
 
 def run_lab_stream(spark: SparkSession, folder: str, census: DataFrame, root: str,
-                   pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Tests and positives per county, arrival date and test type, one per specimen.
 
     A resent specimen adds nothing; when copies differ the smallest copy
     (column by column, nulls last) counts, and a better late copy moves the
     count.
     """
-    rows = match_county(_stream(spark, folder, LAB_TESTS, pattern, max_files), "county",
+    rows = match_county(_stream(spark, folder, LAB_TESTS, max_files), "county",
                         _counties(census), label=None)
     sink = best_copy_counts(
         f"{root}/table", "specimen_id", [], ["county", "dateadded", "test_type"],
@@ -94,20 +100,20 @@ def lab_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """The lab feed under ``base`` read as a stream; returns the final daily counts."""
     root = output_root(spark, base, "lab_stream_daily_counts")
     census = Feeds(spark, base).census_population
-    return run_lab_stream(spark, base, census, root, pattern="lab_tests.parquet")
+    return run_lab_stream(spark, feed_path(base, "lab_tests"), census, root)
 
 
 # ----------------------------------------------------------- immunizations
 
 def run_dose_stream(spark: SparkSession, folder: str, census: DataFrame, root: str,
-                    pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Running doses and completed vaccinations per county from a stream of registry rows.
 
     Exact repeats are dropped across batches by a content hash kept in state
     (32 bytes per distinct row instead of the row), then counted per county.
     """
-    raw = _stream(spark, folder, IMMUNIZATIONS, pattern, max_files)
-    keyed = raw.withColumn("_row", F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256))
+    raw = _stream(spark, folder, IMMUNIZATIONS, max_files)
+    keyed = raw.withColumn("_row", row_hash(raw.columns))
     rows = match_county(keyed.dropDuplicates(["_row"]), "patient_county", _counties(census),
                         strip_county_suffix=True, label=None)
     counts = rows.groupBy("county").agg(F.count(F.lit(1)).alias("doses"),
@@ -122,11 +128,11 @@ def run_dose_stream(spark: SparkSession, folder: str, census: DataFrame, root: s
                                    dimension=DIM_AGE_GROUP)
     return (out.join(eligible, "county", "left")
             .select("county", F.col("doses").cast("long"), F.col("full").cast("long"),
-                    (F.col("full") * F.lit(100.0) / F.col("eligible")).alias("full_pct")))
+                    safe_ratio("full", "eligible", 100.0).alias("full_pct")))
 
 
 def immunization_stream_coverage(spark: SparkSession, base: str) -> DataFrame:
     """The dose registry under ``base`` read as a stream; returns running coverage per county."""
     root = output_root(spark, base, "immunization_stream_coverage")
     census = Feeds(spark, base).census_population
-    return run_dose_stream(spark, base, census, root, pattern="immunizations.parquet")
+    return run_dose_stream(spark, feed_path(base, "immunizations"), census, root)

@@ -27,14 +27,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import row_hash
 from ..operators.dedup import keep_first
 from ..sources import tables
 
 
-def _row_hash(cols: Sequence[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-
-
 def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
                      measures: dict[str, Column], counts_when: Column):
     """``foreachBatch`` function keeping per-cell counts of the best copy per ``key``.
@@ -68,8 +65,8 @@ def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
                 counts = spark.read.parquet(f"{prev}/counts")
             touched = state.join(batch.select(key).distinct(), key, "left_semi")
             best = keep_first(batch.unionByName(touched), [key], order)
-            new = best.withColumn("_h", _row_hash(cols))
-            old = touched.withColumn("_h", _row_hash(cols))
+            new = best.withColumn("_h", row_hash(cols))
+            old = touched.withColumn("_h", row_hash(cols))
             changed = new.join(old.select(key, "_h"), [key, "_h"], "left_anti").drop("_h")
             replaced = old.drop("_h").join(changed.select(key), key, "left_semi")
             revisions = (contributions(changed.withColumn("_s", F.lit(1)))

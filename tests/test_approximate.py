@@ -51,7 +51,7 @@ def test_persons_sketch_path_within_five_percent(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     exact = {(r.county, r.week): r.persons for r in labs.persons_tested_weekly(spark, base).collect()}
     approx = {(r.county, r.week): r.persons_approx
-              for r in labs.persons_tested_weekly_approx(spark, base, exact_below=100).collect()}
+              for r in labs.persons_tested_weekly_approx(spark, base).collect()}
     assert set(exact) == set(approx)
     assert sum(1 for n in exact.values() if n >= 100) > 20
     for k, n in exact.items():
