@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -57,6 +57,12 @@ SUBMITTER_SOURCES = _schema(
 LABEL_TRANSLATIONS = _schema(
     ("term", S), ("translation", S), ("context", S), ("language", S))
 
+VARIANT_SEQUENCES = _schema(
+    ("specimen_id", L), ("profileid", S), ("county", S), ("collectiondate", D), ("lineage", S))
+
+VARIANT_LINEAGES = _schema(
+    ("lineage", S), ("variant", S), ("classification", S))
+
 FEEDS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
     "lab_tests": LAB_TESTS,
@@ -67,9 +73,6 @@ FEEDS: dict[str, StructType] = {
     "census_population": CENSUS_POPULATION,
     "submitter_sources": SUBMITTER_SOURCES,
     "label_translations": LABEL_TRANSLATIONS,
+    "variant_sequences": VARIANT_SEQUENCES,
+    "variant_lineages": VARIANT_LINEAGES,
 }
-
-# Quarantine side tables carry the offending row as JSON plus the reason.
-QUARANTINE = _schema(("reason", S), ("row", S))
-
-BOOLEAN = BooleanType()
