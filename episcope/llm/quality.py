@@ -20,6 +20,8 @@ from episcope.llm.common import WORD, restored, rows_of, saved, table
 VIEWS = ("content", "page")
 #: Features of the two views.
 CONTENT_BITS, PAGE_BITS = 15, 10
+#: Partitions of the training rows: they are few, and every step of a fit visits each partition.
+PARTS = 6
 
 
 def _share(part: str, size: Column) -> Column:
@@ -85,7 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, pool: in
         _first(others, pool).withColumn("label", F.lit(None).cast("int")))
     rows = saved(with_views(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(picked), "doc_id")).select(
         "doc_id", F.col("label").cast("double"), *VIEWS,
-        (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("held_out")), "training-rows")
+        (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("held_out")), "training-rows").coalesce(PARTS)
     labelled = rows.where("label is not null and not held_out")
     held_out = rows.where("label is not null and held_out")
     if any(part.select("label").distinct().count() < 2 for part in (labelled, held_out)):
