@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["case_reports", "lab_tests", "lab_rollup", "immunizations", "hospital_census",
-          "outbreaks", "census_population", "submitter_sources", "label_translations"]
+          "outbreaks", "census_population", "submitter_sources", "label_translations", "variant_sequences", "variant_lineages"]
 
 
 def data_dir(sf: str) -> str:
