@@ -24,20 +24,20 @@ def components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) for every node on an edge (a, b), but the smallest.
 
     Alternately hangs each node's larger and smaller neighbours onto the
-    smallest node near it until nothing changes; the number of rounds grows with
-    the logarithm of the graph's diameter.  No node's neighbours meet in one
-    task, and nothing but a checksum reaches the driver.
+    smallest node near it until only stars are left; the number of rounds grows
+    with the logarithm of the graph's diameter.  No node's neighbours meet in one
+    task, and nothing but one flag a round reaches the driver.
     """
-    def state(rows: DataFrame) -> tuple:
-        return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
     stars = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(),
                   "components")
-    before = state(stars)
-    while before[0]:
+    while not _all_stars(stars):
         stars = saved(_to_smallest(_to_smallest(stars, larger=True), larger=False), "components")
-        after = state(stars)
-        if after == before:
-            break
-        before = after
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node that hangs on none: then the groups are complete."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.count_if(F.col("up") + F.col("down") > 1)).first()[0] == 0

@@ -305,14 +305,16 @@ def link_groups(docs: DataFrame) -> DataFrame:
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _linked(saved(_sketched(pairs, sets), "pairs"), docs, measured)
 
-    links = saved(confirmed(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR))), "links")
-    groups = components(links)
+    def joined(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The groups after linking more pairs: each old group counts as links to its smallest set."""
+        return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                          .unionByName(confirmed(pairs)))
+
+    groups = components(confirmed(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR))))
     for _ in range(LINEAR_ROUNDS):
         near = mixed_lists(groups).mapInArrow(functools.partial(_across, every=False), PAIR)
-        links = saved(links.unionByName(confirmed(most_shared(near))), "links")
-        groups = components(links)
-    rest = mixed_lists(groups).mapInArrow(_across, PAIR).distinct()
-    groups = components(links.unionByName(confirmed(rest)))
+        groups = joined(groups, most_shared(near))
+    groups = joined(groups, mixed_lists(groups).mapInArrow(_across, PAIR).distinct())
 
     placed = (measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))

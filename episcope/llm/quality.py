@@ -21,7 +21,8 @@ VIEWS = ("content", "page")
 #: Features of the two views.
 CONTENT_BITS, PAGE_BITS = 15, 10
 #: Partitions of the training rows: they are few, and every step of a fit visits each partition.
-PARTS = 6
+#: The sums of up to four partitions are added up without a shuffle.
+PARTS = 4
 
 
 def _share(part: str, size: Column) -> Column:
@@ -96,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, pool: in
     learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=2e-3)
 
     def fit(view: str, data: DataFrame) -> LogisticRegressionModel:
-        return learner.copy().setFeaturesCol(view).setStandardization(view == "page").fit(data)
+        return learner.copy().setFeaturesCol(view).setStandardization(view == "page").fit(data.coalesce(PARTS))
 
     views = {view: fit(view, labelled) for view in VIEWS}
     for _ in range(rounds):
