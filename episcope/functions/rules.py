@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .keys import text_key
-
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -59,10 +57,6 @@ TESTING_LOW = "Concern: Below Minimum Threshold"
 TREND_NONE, TREND_UP, TREND_DOWN, TREND_FLAT = "None", "Increasing", "Decreasing", "No Change"
 
 
-def status_is(col, status: str) -> Column:
-    return text_key(col) == status
-
-
 def bin_by(col, edges: list[int], labels: list[str]) -> Column:
     """Label of the half-open bin ``[edges[i], edges[i+1])``; the last is open.
 

@@ -70,13 +70,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence,
     ``order`` items are column names (ascending) or ``desc(name)``; nulls sort
     last in both directions.  Output columns equal the input columns.
     """
-    cols = df.columns
-    payload = F.struct(*[F.col(c) for c in cols if c not in keys])
+    ranked = {spec.col if isinstance(spec, Desc) else spec for spec in order}
+    # the ordering struct holds most columns already; only the others travel beside it
+    held = {spec: f"v{i}" for i, spec in enumerate(order) if not isinstance(spec, Desc)}
+    if tail:
+        held |= {c: f"tv{j}" for j, c in enumerate(c for c in df.columns if c not in ranked and c not in keys)}
+    rest = {c: f"p{i}" for i, c in enumerate(c for c in df.columns if c not in keys and c not in held)}
     rank = ordering_struct(df, order, tail=tail, exclude=keys)
-    picked = (df.groupBy(*keys)
-              .agg(F.min(F.struct(rank.alias("o"), payload.alias("p"))).alias("_k"))
-              .select(*keys, "_k.p.*"))
-    return picked.select(*cols)
+    best = df.groupBy(*keys).agg(F.min(F.struct(rank.alias("o"), *[F.col(c).alias(p) for c, p in rest.items()])).alias("_k"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_k.{rest[c]}" if c in rest else f"_k.o.{held[c]}").alias(c)
+                         for c in df.columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Bounded lookups: census denominators, canonical counties, label maps.
 
-Lookups are joined with a broadcast only after their size has been checked
-(``bounded_broadcast``); above the bound the join is left to the planner,
-which shuffles both sides instead of shipping an unbounded table to every
-executor.
+Joins carry no broadcast hint: Spark ships a lookup to every executor only
+below its own size limit (``spark.sql.autoBroadcastJoinThreshold``) and shuffles
+both sides above it, so a lookup that grows stays safe.
 """
 
 from __future__ import annotations
@@ -15,30 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import county_key
 
-# Row bound under which a lookup is shipped to every executor.
-BROADCAST_MAX_ROWS = 100_000
-
-_checked: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      label: str | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows.  Its verdict is remembered
-    for the session per lookup plan (semantic hash) and input files, so a
-    lookup shared by many queries is counted once; ``label`` names the
-    lookup for readers of the code and plans.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
-    if key in _checked:
-        small = _checked[key]
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
-
-
 def census_table(census: DataFrame) -> DataFrame:
     """Census rows, one per (county, dimension, category); copies collapse."""
     return census.dropDuplicates(["county", "dimension", "category"])
@@ -51,8 +26,8 @@ def county_lookup(census: DataFrame) -> DataFrame:
 
 
 def match_county(df: DataFrame, col: str, counties: DataFrame, out: str = "county",
-                 strip_county_suffix: bool = False, keep_unmatched: bool = False,
-                 label: str | None = "county_lookup") -> DataFrame:
+                 strip_county_suffix: bool = False,
+                 keep_unmatched: bool = False) -> DataFrame:
     """Replace free-text ``col`` by the census spelling it matches.
 
     Matching ignores case and surrounding space (and optionally a trailing
@@ -62,8 +37,7 @@ def match_county(df: DataFrame, col: str, counties: DataFrame, out: str = "count
     keyed = df.withColumn("_ckey", county_key(col, strip_county_suffix))
     raw_name = f"{col}_raw"
     keyed = keyed.withColumnRenamed(col, raw_name)
-    lk = bounded_broadcast(counties, label=label)
-    joined = keyed.join(lk, on="_ckey", how="left" if keep_unmatched else "inner")
+    joined = keyed.join(counties, on="_ckey", how="left" if keep_unmatched else "inner")
     return joined.drop("_ckey").withColumnRenamed("_county", out)
 
 
@@ -84,11 +58,9 @@ def eligible_population(census: DataFrame, excluded: Sequence[str] = ("0-11",),
             .groupBy("county").agg(F.sum("population").alias(out)))
 
 
-def translate(df: DataFrame, col: str, translations: DataFrame, out: str,
-              label: str | None = "label_translations") -> DataFrame:
+def translate(df: DataFrame, col: str, translations: DataFrame, out: str) -> DataFrame:
     """Second-language label of ``col`` from (term, translation); unmapped pass through."""
-    lk = bounded_broadcast(
-        translations.select(F.col("term").alias("_term"), F.col("translation").alias("_tr")),
-        label=label)
+    lk = (
+        translations.select(F.col("term").alias("_term"), F.col("translation").alias("_tr")))
     return (df.join(lk, df[col] == F.col("_term"), "left")
             .withColumn(out, F.coalesce(F.col("_tr"), F.col(col))).drop("_term", "_tr"))

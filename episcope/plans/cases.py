@@ -20,7 +20,7 @@ from ..functions.rules import (AGE_DECADES, CONFIRMED, DIED, DIM_AGE_DECADE, DIM
                                DIM_SEX, DIM_TOTAL, PROBABLE, age_decade, race_group4, trend)
 from ..operators.aggregate import crosstab, discrete_quantiles, share_of_total
 from ..operators.dedup import distinct_rows, keep_first
-from ..operators.lookup import (bounded_broadcast, census_table, county_lookup, match_county,
+from ..operators.lookup import (census_table, county_lookup, match_county,
                                 population)
 from ..operators.rolling import latest_n, position, rolling
 from ..operators.spine import date_range_per_group, densify
@@ -61,7 +61,7 @@ def kept_cases(cases: DataFrame, census: DataFrame) -> DataFrame:
 
 
 def _pop_total(census: DataFrame) -> DataFrame:
-    return bounded_broadcast(population(census_table(census), DIM_TOTAL, "All"))
+    return population(census_table(census), DIM_TOTAL, "All")
 
 
 def _loaded(spark: SparkSession, base: str):
@@ -201,7 +201,7 @@ def case_census_comparison(spark: SparkSession, base: str) -> DataFrame:
     )).alias("g")).select("county", "g.*").where(F.col("category").isNotNull())
     counts = tagged.groupBy("county", "dimension", "category").agg(F.count(F.lit(1)).alias("cases"))
     scope = ["county", "dimension"]
-    out = (bounded_broadcast(cats).join(counts, ["county", "dimension", "category"], "left")
+    out = (cats.join(counts, ["county", "dimension", "category"], "left")
            .na.fill(0, ["cases"])
            .withColumn("case_pct", share_of_total("cases", scope))
            .withColumn("census_pct", share_of_total("population", scope)))
@@ -223,6 +223,18 @@ def monthly_case_age_crosstab(spark: SparkSession, base: str) -> DataFrame:
                        total.cast("long").alias("total"))
 
 
+def monthly_case_sex_race_crosstab(spark: SparkSession, base: str) -> DataFrame:
+    """Month by sex and month by race-group case counts per county, with the month's total."""
+    _, kept = _loaded(spark, base)
+    race = race_group4("single_race_ethnicity_with_ciis")
+    cells = {"male": F.col("gender") == "Male", "female": F.col("gender") == "Female",
+             "white": race == "White", "hispanic_latinx": race == "Hispanic/Latinx",
+             "race_other": race == "Other", "race_unknown": race == "Unknown"}
+    return (kept.where(F.col("reporteddate").isNotNull())
+            .groupBy("county", month_start("reporteddate").alias("month"))
+            .agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()], F.count(F.lit(1)).alias("total")))
+
+
 # ---------------------------------------------------------------- incidence
 
 def daily_cases(kept: DataFrame, status: F.Column | None = None) -> DataFrame:
@@ -295,7 +307,7 @@ def _group_forward_rate(kept: DataFrame, census: DataFrame, group_col: F.Column,
                         dimension: str, out: str) -> DataFrame:
     dated = kept.where(F.col("reporteddate").isNotNull())
     spine = date_range_per_group(dated, "reporteddate", COUNTY)
-    pops = bounded_broadcast(population(census_table(census), dimension)
+    pops = (population(census_table(census), dimension)
                              .withColumnRenamed("category", out))
     counts = (dated.withColumn(out, group_col).where(F.col(out).isNotNull())
               .groupBy("county", out, F.col("reporteddate").alias("date"))
@@ -396,7 +408,7 @@ def case_rate_vs_coverage_by_age(spark: SparkSession, base: str,
     """Cases per 100,000 since vaccines started next to first-dose coverage, per age decade."""
     f, kept = _loaded(spark, base)
     census = census_table(f.census_population)
-    groups = bounded_broadcast(population(census, DIM_AGE_DECADE).withColumnRenamed(
+    groups = (population(census, DIM_AGE_DECADE).withColumnRenamed(
         "category", "age_group"))
     cases = (kept.where(F.col("reporteddate") >= F.lit(vaccine_start).cast("date"))
              .groupBy("county", age_decade("age_at_reported").alias("age_group"))

@@ -8,10 +8,10 @@ aggregate.  Per-facility gap filling runs as windows partitioned by facility.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_us_date
+from ..functions.dates import parse_us_date, week_start
 from ..functions.numeric import fixed_decimals, safe_ratio
 from ..functions.rules import OCCUPANCY_RULES, classify
 from ..operators.dedup import desc, distinct_rows, keep_first
@@ -36,9 +36,10 @@ def facility_days(census: DataFrame) -> DataFrame:
     return keep_first(rows, ["facility_id", "day"], [desc("total_beds_occ"), desc("covid_pac")])
 
 
-def unparsable_dates(census: DataFrame) -> DataFrame:
-    """Census rows whose date text does not parse, for the quarantine side table."""
-    return census.where(parse_us_date("date").isNull())
+def unparsable_census_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Date texts of the hospital census that are not dates, with the rows left out because of them."""
+    rows = distinct_rows(Feeds(spark, base).hospital_census).where(parse_us_date("date").isNull())
+    return rows.groupBy(F.col("date").alias("date_text")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def occupancy_by_day(days: DataFrame) -> DataFrame:
@@ -88,3 +89,21 @@ def facility_census_backfilled(spark: SparkSession, base: str) -> DataFrame:
     return days.select("facility_id", F.col("day").alias("date"),
                        *[fill_gaps(c, "day", FACILITY).cast("int").alias(c)
                          for c in ("covid_pac", "total_beds_occ")])
+
+
+def hospital_admissions_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly new COVID and ICU admissions per facility, and over all (null facility).
+
+    An admission is a rise of a facility's count over its last known one; falls
+    and first values add nothing.
+    """
+    days = facility_days(Feeds(spark, base).hospital_census).where(F.col("facility_id").isNotNull())
+    earlier = Window.partitionBy("facility_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def rise(count: str) -> F.Column:
+        return F.greatest(F.lit(0), F.col(count) - F.last(count, ignorenulls=True).over(earlier))
+
+    rises = days.select(F.col("facility_id").cast("long"), week_start("day").alias("week"),
+                        rise("covid_pac").alias("patients"), rise("icu").alias("icu"))
+    return rises.groupingSets([["facility_id", "week"], ["week"]], "facility_id", "week").agg(
+        F.sum("patients").cast("long").alias("admissions"), F.sum("icu").cast("long").alias("icu_admissions"))

@@ -19,7 +19,7 @@ from ..functions.numeric import safe_ratio
 from ..functions.rules import DIM_TOTAL
 from ..operators.aggregate import discrete_quantiles
 from ..operators.dedup import keep_first
-from ..operators.lookup import (bounded_broadcast, census_table, county_lookup, match_county,
+from ..operators.lookup import (census_table, county_lookup, match_county,
                                 population)
 from ..operators.rolling import over_group, rolling
 from ..operators.spine import date_range_per_group, densify
@@ -55,7 +55,7 @@ def pcr_daily(rows: DataFrame, raise_to_positive: bool = True) -> DataFrame:
 
 def _population_total(spark: SparkSession, base: str) -> DataFrame:
     census = census_table(Feeds(spark, base).census_population)
-    return bounded_broadcast(population(census, DIM_TOTAL, "All"))
+    return population(census, DIM_TOTAL, "All")
 
 
 # ------------------------------------------------------------ rollup series
@@ -82,13 +82,19 @@ def pcr_positivity_7day(spark: SparkSession, base: str) -> DataFrame:
                     F.col("positive_7d").cast("long"), "rate", "axis_max")
 
 
-def testing_rate_per_1k(spark: SparkSession, base: str) -> DataFrame:
-    """Seven-row mean of daily PCR tests per 1,000 residents per county."""
+def testing_rates(spark: SparkSession, base: str) -> DataFrame:
+    """(county, date, tested, avg7, rate, day_rate): PCR tests per 1,000 residents, mean and daily."""
     d = pcr_daily(rollup_rows(spark, base), raise_to_positive=False)
     d = d.withColumn("avg7", rolling("tested", "date", COUNTY, 7, "avg"))
     d = d.join(_population_total(spark, base), "county")
     return d.select("county", "date", F.col("tested").cast("long"), "avg7",
-                    safe_ratio("avg7", "population", 1000.0).alias("rate"))
+                    safe_ratio("avg7", "population", 1000.0).alias("rate"),
+                    safe_ratio("tested", "population", 1000.0).alias("day_rate"))
+
+
+def testing_rate_per_1k(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-row mean of daily PCR tests per 1,000 residents per county."""
+    return testing_rates(spark, base).drop("day_rate")
 
 
 def diagnostic_tests_by_type(spark: SparkSession, base: str) -> DataFrame:
@@ -106,13 +112,12 @@ def diagnostic_tests_by_type(spark: SparkSession, base: str) -> DataFrame:
 def latest_day_lab_report(spark: SparkSession, base: str) -> DataFrame:
     """Tests by type and confirmed cases on each county's newest rollup date."""
     rows = rollup_rows(spark, base, test_type=None)
-    rows = rows.withColumn("_last", over_group(F.max("dateadded"), COUNTY)).where(
-        F.col("dateadded") == F.col("_last"))
-    out = rows.groupBy("county", F.col("dateadded").alias("date")).agg(
+    daily = rows.groupBy("county", F.col("dateadded").alias("date")).agg(
         *[F.coalesce(F.sum(F.when(F.col("test_type") == t, F.col("n_tests"))), F.lit(0))
           .cast("long").alias(f"{t.lower()}_tests") for t in ("PCR", "antigen", "serology")],
         F.max("total_confirmed_cases").cast("long").alias("confirmed_cases"))
-    return out.select("county", "date", "pcr_tests", "antigen_tests", "serology_tests",
+    newest = daily.withColumn("_last", over_group(F.max("date"), COUNTY)).where(F.col("date") == F.col("_last"))
+    return newest.select("county", "date", "pcr_tests", "antigen_tests", "serology_tests",
                       "confirmed_cases")
 
 
@@ -160,10 +165,9 @@ def lab_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def submitter_classes(spark: SparkSession, base: str) -> DataFrame:
-    """(submitter key, source_class) lookup, size-checked for broadcast."""
+    """(submitter key, source_class) lookup."""
     src = Feeds(spark, base).submitter_sources
-    return bounded_broadcast(src.select(text_key("submitter").alias("_skey"), "source_class"),
-                             label="submitter_sources")
+    return src.select(text_key("submitter").alias("_skey"), "source_class")
 
 
 def person_key() -> list:

@@ -59,6 +59,7 @@ PUBLISHED = {
     "tests_by_source_daily": labs.tests_by_source_daily,
     "hospital_occupancy_daily": hospital.hospital_occupancy_daily,
     "hospital_occupancy_alert": hospital.hospital_occupancy_alert,
+    "unparsable_census_dates": hospital.unparsable_census_dates,
     "vaccine_dose_ladder_summary": vaccines.vaccine_dose_ladder_summary,
     "vaccine_coverage_levels": vaccines.vaccine_coverage_levels,
     "vaccine_coverage_alert": vaccines.vaccine_coverage_alert,

@@ -20,8 +20,8 @@ from ..functions.rules import (COVERAGE_RULES, DIM_AGE_GROUP, DIM_RACE, DIM_ZIP,
                                MRNA_PRODUCTS, PRODUCTS, classify, completes_series,
                                race_group3, vaccine_age_group)
 from ..operators.aggregate import LADDER, dose_counts, dose_ladder, with_ladder
-from ..operators.dedup import desc, distinct_rows, keep_first
-from ..operators.lookup import (bounded_broadcast, census_table, county_lookup,
+from ..operators.dedup import distinct_rows
+from ..operators.lookup import (census_table, county_lookup,
                                 eligible_population, match_county, population)
 from ..operators.rolling import cumulative, latest_n, position
 from ..operators.spine import date_range_per_group, densify
@@ -50,7 +50,7 @@ def _load(spark: SparkSession, base: str, dated: bool = False):
 
 
 def _eligible(census: DataFrame) -> DataFrame:
-    return bounded_broadcast(eligible_population(census))
+    return eligible_population(census)
 
 
 def _pct3(num, den) -> F.Column:
@@ -155,11 +155,12 @@ def top_clinics_by_month(spark: SparkSession, base: str, n: int = 10) -> DataFra
              .where(F.col("vdate").isNotNull()))
     monthly = doses.groupBy(month_start("vdate").alias("month"), "clinic_id").agg(
         F.count(F.lit(1)).alias("doses"))
-    w = Window.partitionBy("month")
-    ranked = (monthly.withColumn("rank", F.row_number().over(
-        w.orderBy(F.col("doses").desc(), F.col("clinic_id").asc())))
-        .withColumn("share_pct", F.col("doses") * F.lit(100.0) / F.sum("doses").over(w)))
-    return ranked.where(F.col("rank") <= n).select(
+    # the month's total is its own aggregate, so that each partition can drop all but its best n before the rank
+    totals = monthly.groupBy("month").agg(F.sum("doses").alias("_total"))
+    best = monthly.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(
+        F.col("doses").desc(), F.col("clinic_id").asc()))).where(F.col("rank") <= n)
+    ranked = best.join(totals, "month").withColumn("share_pct", F.col("doses") * F.lit(100.0) / F.col("_total"))
+    return ranked.select(
         "month", F.col("rank").cast("int"), "clinic_id", F.col("doses").cast("long"), "share_pct")
 
 
@@ -277,7 +278,7 @@ def _group_ladder(doses: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 def coverage_by_age(spark: SparkSession, base: str) -> DataFrame:
     """Full and at-least-one-dose coverage per county and vaccine age group."""
     census, doses = _load(spark, base)
-    groups = bounded_broadcast(population(census, DIM_AGE_GROUP).withColumnRenamed("category", "age_group"))
+    groups = population(census, DIM_AGE_GROUP).withColumnRenamed("category", "age_group")
     d = doses.withColumn("age_group", vaccine_age_group("age_at_1stvaccination"))
     out = _group_ladder(d, groups, "age_group")
     return out.select("county", "age_group", F.col("full").cast("long"),
@@ -290,7 +291,7 @@ def coverage_by_age(spark: SparkSession, base: str) -> DataFrame:
 def coverage_by_race(spark: SparkSession, base: str) -> DataFrame:
     """Coverage per county and census race category with shares among the vaccinated."""
     census, doses = _load(spark, base)
-    groups = bounded_broadcast(population(census, DIM_RACE).withColumnRenamed("category", "race"))
+    groups = population(census, DIM_RACE).withColumnRenamed("category", "race")
     d = doses.withColumnRenamed("race_ethnicity", "race")
     out = _group_ladder(d, groups, "race")
     w = Window.partitionBy("county")
@@ -311,7 +312,7 @@ def coverage_by_race(spark: SparkSession, base: str) -> DataFrame:
 def coverage_by_race_3group(spark: SparkSession, base: str) -> DataFrame:
     """Coverage for Hispanic, White non-Hispanic and all other known races per county."""
     census, doses = _load(spark, base)
-    groups = bounded_broadcast(
+    groups = (
         census.where(F.col("dimension") == DIM_RACE)
         .withColumn("race_group", race_group3("category")).where(F.col("race_group").isNotNull())
         .groupBy("county", "race_group").agg(F.sum("population").alias("population")))
@@ -327,16 +328,15 @@ def coverage_by_zip(spark: SparkSession, base: str) -> DataFrame:
     """Full vaccination count and adult coverage per census postal code, with the main town."""
     f = Feeds(spark, base)
     census = census_table(f.census_population)
-    zips = bounded_broadcast(census.where(F.col("dimension") == DIM_ZIP)
+    zips = (census.where(F.col("dimension") == DIM_ZIP)
                              .select(F.col("category").alias("zip"), "population"))
     doses = distinct_rows(f.immunizations).withColumn("zip", five_digit_zip("zip_code")).where(
         F.col("zip").isNotNull())
-    lad = doses.groupBy("zip").agg(*dose_counts())
-    towns = (doses.where(F.col("patient_city").isNotNull())
-             .groupBy("zip", "patient_city").agg(F.count(F.lit(1)).alias("_n")))
-    town = keep_first(towns, ["zip"], [desc("_n"), "patient_city"], tail=False).select(
-        "zip", F.col("patient_city").alias("town"))
-    out = with_ladder(zips.join(lad, "zip", "left").na.fill(0, list(LADDER))).join(town, "zip", "left")
+    by_town = doses.groupBy("zip", "patient_city").agg(*dose_counts(), F.count(F.lit(1)).alias("_n"))
+    # the town with the most doses, then the first by name
+    main = F.min(F.when(F.col("patient_city").isNotNull(), F.struct(-F.col("_n"), "patient_city")))
+    lad = by_town.groupBy("zip").agg(*[F.sum(c).alias(c) for c in LADDER], main["patient_city"].alias("town"))
+    out = with_ladder(zips.join(lad, "zip", "left").na.fill(0, list(LADDER)))
     return out.select("zip", "town", F.col("full").cast("long"),
                       _pct3("full", "population").alias("full_pct"),
                       F.col("population").cast("long"), *[F.col(c).cast("long") for c in LADDER])
@@ -345,14 +345,13 @@ def coverage_by_zip(spark: SparkSession, base: str) -> DataFrame:
 def coverage_time_series_by_age(spark: SparkSession, base: str) -> DataFrame:
     """Daily cumulative full and at-least-one coverage per county and age group, gap-free."""
     census, doses = _load(spark, base, dated=True)
-    groups = bounded_broadcast(population(census, DIM_AGE_GROUP).withColumnRenamed("category", "age_group"))
-    spine = date_range_per_group(doses, "vdate", COUNTY)
-    d = doses.withColumn("age_group", vaccine_age_group("age_at_1stvaccination")).where(
-        F.col("age_group").isNotNull())
+    groups = population(census, DIM_AGE_GROUP).withColumnRenamed("category", "age_group")
+    # doses without an age group still stretch the county's calendar
+    d = doses.withColumn("age_group", F.coalesce(vaccine_age_group("age_at_1stvaccination"), F.lit("unknown")))
     daily = _daily_ladder(d, ["county", "age_group"]).select(
         "county", "age_group", "date", F.col("full").alias("f"),
         (F.col("p1") + F.col("m1") + F.col("j1")).alias("a"))
-    grid = spine.join(groups, "county")
+    grid = date_range_per_group(daily, "date", COUNTY).join(groups, "county")
     keys = ["county", "age_group"]
     dense = densify(daily, grid, keys, fill={"f": 0, "a": 0})
     dense = (dense.withColumn("full_cum", cumulative("f", "date", keys))
@@ -366,7 +365,7 @@ def coverage_time_series_by_age(spark: SparkSession, base: str) -> DataFrame:
 def coverage_time_series_by_race(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative coverage per county and census race category on its dose dates."""
     census, doses = _load(spark, base, dated=True)
-    groups = bounded_broadcast(population(census, DIM_RACE).withColumnRenamed("category", "race"))
+    groups = population(census, DIM_RACE).withColumnRenamed("category", "race")
     d = doses.withColumnRenamed("race_ethnicity", "race").join(groups, ["county", "race"])
     keys = ["county", "race"]
     daily = d.groupBy(*keys, F.col("vdate").alias("date")).agg(
@@ -385,7 +384,7 @@ def coverage_time_series_by_zip(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative full-vaccination coverage per census postal code on a gap-free calendar."""
     f = Feeds(spark, base)
     census = census_table(f.census_population)
-    zips = bounded_broadcast(census.where(F.col("dimension") == DIM_ZIP)
+    zips = (census.where(F.col("dimension") == DIM_ZIP)
                              .select(F.col("category").alias("zip"), "population"))
     doses = (distinct_rows(f.immunizations).withColumn("vdate", parse_mdy_padded("vaccination_date"))
              .where(F.col("vdate").isNotNull()).withColumn("zip", five_digit_zip("zip_code"))
@@ -401,3 +400,45 @@ def coverage_time_series_by_zip(spark: SparkSession, base: str) -> DataFrame:
     dense = dense.withColumn("full_cum", cumulative("f", "date", ["zip"]))
     return dense.select("zip", "date", F.col("full_cum").cast("long"),
                         _pct3("full_cum", "population").alias("full_pct"))
+
+
+# ------------------------------------------------------------ published tables
+
+def vaccine_counts_table(spark: SparkSession, base: str) -> DataFrame:
+    """Fully and partly vaccinated residents, those of 70 and over with coverage, and doses, per census county."""
+    census, doses = _load(spark, base)
+    senior = (F.col("age_at_1stvaccination") >= 70) & ((F.col("vaccination_code") == JSN) | (F.col("dosage_num") == 2))
+    counts = doses.groupBy("county").agg(*dose_counts(), F.count_if(senior).alias("senior"))
+    seniors = census.where((F.col("dimension") == DIM_AGE_GROUP) & F.col("category").isin("70-79", "80+"))
+    table = with_ladder(census.select("county").distinct().join(counts, "county", "left")
+                        .na.fill(0, [*LADDER, "senior"])).join(
+        seniors.groupBy("county").agg(F.sum("population").alias("population")), "county", "left")
+    none = F.lit(None).cast("double")
+    labelled = {
+        "Fully Vaccinated Residents": (F.col("full"), none),
+        "Fully Vaccinated Residents 70+ (%)": (
+            F.col("senior"), signif(safe_ratio("senior", "population", 100.0, zero=0.0))),
+        "Partially Vaccinated Residents (awaiting second dose)": (F.col("partial"), none),
+        "Total Doses Delivered": (sum((F.col(c) for c in LADDER[1:]), F.col(LADDER[0])), none),
+    }
+    long = table.select("county", F.explode(F.array(*[
+        F.struct(F.lit(label).alias("label"), count.cast("long").alias("count"), pct.alias("percentage"))
+        for label, (count, pct) in labelled.items()])).alias("l")).select("county", "l.*")
+    share = F.when(F.col("percentage").isNull(), "").otherwise(
+        F.concat(F.lit(" ("), shortest_decimal("percentage"), F.lit("%)")))
+    return long.withColumn("display", F.concat(F.col("count").cast("string"), share))
+
+
+def race_coverage_chart(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative full vaccination per county and dose date, one column per race group."""
+    census, doses = _load(spark, base, dated=True)
+    groups = {"hispanic": "Hispanic", "other": "Other", "white": "White"}
+    d = doses.withColumn("_g", race_group3("race_ethnicity")).where(F.col("_g").isNotNull())
+    daily = d.groupBy("county", F.col("vdate").alias("date")).agg(
+        *[F.count_if(completes_series() & (F.col("_g") == g)).alias(name) for name, g in groups.items()])
+    people = (census.where(F.col("dimension") == DIM_RACE).withColumn("_g", race_group3("category"))
+              .groupBy("county").agg(*[F.sum(F.when(F.col("_g") == g, F.col("population"))).alias(f"_{name}")
+                                       for name, g in groups.items()]))
+    running = daily.select("county", "date", *[cumulative(name, "date", COUNTY).alias(name) for name in groups])
+    return running.join(people, "county", "left").select(
+        "county", "date", *[signif(safe_ratio(name, f"_{name}", 100.0, zero=0.0)).alias(name) for name in groups])

@@ -55,7 +55,7 @@ def run_case_stream(spark: SparkSession, folder: str, census: DataFrame, root: s
     person's count to the new day.
     """
     rows = match_county(_stream(spark, folder, CASE_REPORTS, max_files), "county",
-                        _counties(census), label=None)
+                        _counties(census))
     status = F.lower(F.trim("casestatus"))
     sink = best_copy_counts(
         f"{root}/table", "profileid", ["reporteddate", "exported_at"], ["county", "reporteddate"],
@@ -85,7 +85,7 @@ def run_lab_stream(spark: SparkSession, folder: str, census: DataFrame, root: st
     count.
     """
     rows = match_county(_stream(spark, folder, LAB_TESTS, max_files), "county",
-                        _counties(census), label=None)
+                        _counties(census))
     sink = best_copy_counts(
         f"{root}/table", "specimen_id", [], ["county", "dateadded", "test_type"],
         {"positives": F.lower(F.trim("result")) == "positive"},
@@ -115,7 +115,7 @@ def run_dose_stream(spark: SparkSession, folder: str, census: DataFrame, root: s
     raw = _stream(spark, folder, IMMUNIZATIONS, max_files)
     keyed = raw.withColumn("_row", row_hash(raw.columns))
     rows = match_county(keyed.dropDuplicates(["_row"]), "patient_county", _counties(census),
-                        strip_county_suffix=True, label=None)
+                        strip_county_suffix=True)
     counts = rows.groupBy("county").agg(F.count(F.lit(1)).alias("doses"),
                                         F.count_if(completes_series()).alias("full"))
 
