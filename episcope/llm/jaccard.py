@@ -32,6 +32,9 @@ POSTING = "shingle long, size int, reach int, set_id long"
 PAIR = "a long, b long"
 #: Rounds in which a set meets one set of another group, before all that are left.
 LINEAR_ROUNDS = 2
+#: Bits of the sketch that a set has in each list.  It tells sets of up to about 500 shingles
+#: apart; whole sketches do so for larger ones, after the lists.
+BRIEF = 512
 #: Lists up to this length are compared together, longer ones one by one.
 SHORT = 64
 
@@ -58,9 +61,9 @@ def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
-def _sketch(found: np.ndarray) -> bytes:
-    """Parity of the number of hashes in each of at least 2 n slots, as bits."""
-    slots = 1 << max(6, (2 * len(found) - 1).bit_length())
+def _sketch(found: np.ndarray, slots: int | None = None) -> bytes:
+    """Parity of the number of hashes in each of at least 2 n slots, or of ``slots``, as bits."""
+    slots = slots or 1 << max(6, (2 * len(found) - 1).bit_length())
     counts = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -82,21 +85,22 @@ def _texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set; at the end, a row per bucket with its number of shingles."""
     buckets = np.zeros(1 << BUCKET_BITS, np.int64)
-    names = ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "bucket"]
+    names = ["doc_id", "text_hash", "set_id", "n_shingles", "sketch", "brief", "bucket"]
     for batch in batches:
-        ids, sizes, sketches = [], [], []
+        ids, sizes, sketches, briefs = [], [], [], []
         for text in _texts(batch):
             found = shingles(text)
             sketches.append(_sketch(found))
+            briefs.append(_sketch(found, BRIEF))
             ids.append(_set_id(found) if len(found) else None)
             sizes.append(len(found))
             np.add.at(buckets, _bucket(found), 1)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(sketches, pa.binary()), pa.nulls(len(ids), pa.int32())], names=names)
+             pa.array(sketches, pa.binary()), pa.array(briefs, pa.binary()), pa.nulls(len(ids), pa.int32())], names=names)
     used = np.flatnonzero(buckets)
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(len(used), pa.int64())] * 3 + [pa.array(buckets[used]), pa.nulls(len(used), pa.binary()),
+        [pa.nulls(len(used), pa.int64())] * 3 + [pa.array(buckets[used]), *[pa.nulls(len(used), pa.binary())] * 2,
                                              pa.array(used.astype(np.int32))], names=names)
 
 
@@ -168,33 +172,42 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[pa.RecordBatch]:
-    """Sorted postings with their group -> pairs that can link and are not in one group.
+    """Sorted postings with their group and brief sketch -> pairs that can link and are not in one group.
 
     All such pairs, or else for each set of a list at most one, not far behind it.
     """
-    def short(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, left: np.ndarray) -> list:
+    def near(size: np.ndarray, brief: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether the sketches of rows i and j leave room for a link."""
+        apart = np.bitwise_count(brief[i] ^ brief[j]).sum(axis=1, dtype=np.int64)
+        return SHARED_A * apart <= size[i].astype(np.int64) + size[j]
+
+    def short(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, brief: np.ndarray,
+              left: np.ndarray) -> list:
         """All pairs of rows up to ``left`` rows apart, for many lists at once."""
         out, i = [], np.arange(len(own))
         for step in range(1, SHORT):
             i = i[left[i] >= step]
             j = i + step
             can = (size[j] <= reach[i]) & (size[i] <= reach[j]) & (group[i] != group[j])
+            can[can] = near(size, brief, i[can], j[can])
             out.append((own[i[can]], own[j[can]]))
             i = i if every else i[~can]
         return out
 
-    def long(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray) -> list:
+    def long(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, brief: np.ndarray) -> list:
         """Pairs within one list: its largest group is never compared within itself."""
         names, count = np.unique(group, return_counts=True)
         out = []
         for i in np.flatnonzero(group != names[count.argmax()]):
             start, end = np.searchsorted(size, SHARED_B * size[i] // (SHARED_A - SHARED_B)), np.searchsorted(size, reach[i], "right")
             can = np.flatnonzero((reach[start:end] >= size[i]) & (group[start:end] != group[i])) + start
+            can = can[near(size, brief, np.full(len(can), i), can)]
             out.append((np.full(len(can), own[i]), own[can]))
         return out
 
     def pairs(rows: pa.RecordBatch) -> pa.RecordBatch:
-        shingle, *columns = (column.to_numpy() for column in rows.columns)
+        shingle, *columns = (column.to_numpy() for column in rows.columns[:-1])
+        columns.append(np.frombuffer(b"".join(_texts(rows, "brief")), np.uint64).reshape(len(shingle), -1))
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         lengths = np.diff(np.r_[starts, len(shingle)])
         left = np.repeat(starts + lengths - 1, lengths) - np.arange(len(shingle))
@@ -223,11 +236,13 @@ def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[p
 
 
 def _can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, their sketches, sum of their sizes) -> the pairs that may link."""
+    """(a, b, their sketches, sum of their sizes) -> the pairs that may link, and by what margin."""
     for batch in batches:
         one, two = ([np.frombuffer(text, np.uint8) for text in _texts(batch, side)] for side in ("a_sketch", "b_sketch"))
         apart, sizes = np.array([_apart(*pair) for pair in zip(one, two)], np.int64), batch.column("sizes").to_numpy()
-        yield batch.select(["a", "b"]).filter(pa.array(SHARED_A * apart <= sizes))
+        margin = sizes - SHARED_A * apart
+        found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(margin)], names=["a", "b", "margin"])
+        yield found.filter(pa.array(margin >= 0))
 
 
 def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -236,7 +251,7 @@ def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select(
         "a", "b", F.col("a_set.sketch").alias("a_sketch"), F.col("b_set.sketch").alias("b_sketch"),
         (F.col("a_set.n_shingles") + F.col("b_set.n_shingles")).alias("sizes")).mapInArrow(
-        _can_link, PAIR)
+        _can_link, f"{PAIR}, margin long")
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,10 +296,10 @@ def link_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                        F.coalesce("text", F.lit("")).alias("text"))
     counted = saved(docs.mapInArrow(
-        _measure, "doc_id long, text_hash long, set_id long, n_shingles long, sketch binary, bucket int"), "shingles")
+        _measure, "doc_id long, text_hash long, set_id long, n_shingles long, sketch binary, brief binary, bucket int"), "shingles")
     measured = counted.where("bucket is null").drop("bucket")
     sets = measured.where("set_id is not null").groupBy("set_id").agg(
-        F.min_by(F.struct("sketch", "n_shingles"), "text_hash").alias("set"))
+        F.min_by(F.struct("sketch", "brief", "n_shingles"), "text_hash").alias("set"))
     frequency = np.zeros(1 << BUCKET_BITS, np.int64)
     buckets = counted.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toPandas()
     frequency[buckets.bucket] = buckets.n
@@ -295,26 +310,36 @@ def link_groups(docs: DataFrame) -> DataFrame:
         return (pairs.groupBy("a", "b").count().groupBy("b")
                 .agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
 
+    def nearest(pairs: DataFrame) -> DataFrame:
+        """Of each set's candidates the one that its sketch puts nearest."""
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        return (_sketched(pairs.distinct(), sets).select("margin", ends.alias("pair")).groupBy("pair.b")
+                .agg(F.max_by("pair.a", F.struct("margin", "pair.a")).alias("a"))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
     def mixed_lists(groups: DataFrame) -> DataFrame:
-        """The lists that hold sets of several groups, with the groups."""
+        """The lists that hold sets of several groups, with the groups and brief sketches."""
         grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                    .select("shingle", "size", "reach", "set_id", F.coalesce("component", "set_id").alias("group")))
         mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        return _in_order(grouped.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi"))
+        return _in_order(grouped.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
+                         .join(sets.select("set_id", "set.brief"), "set_id")
+                         .select("shingle", "size", "reach", "set_id", "group", "brief"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return _linked(saved(_sketched(pairs, sets), "pairs"), docs, measured)
+        return _linked(saved(pairs, "pairs"), docs, measured)
 
     def joined(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         """The groups after linking more pairs: each old group counts as links to its smallest set."""
         return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
                           .unionByName(confirmed(pairs)))
 
-    groups = components(confirmed(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR))))
+    groups = components(confirmed(_sketched(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR)), sets).select("a", "b")))
     for _ in range(LINEAR_ROUNDS):
         near = mixed_lists(groups).mapInArrow(functools.partial(_across, every=False), PAIR)
-        groups = joined(groups, most_shared(near))
-    groups = joined(groups, mixed_lists(groups).mapInArrow(_across, PAIR).distinct())
+        groups = joined(groups, nearest(near))
+    left = mixed_lists(groups).mapInArrow(_across, PAIR).distinct()
+    groups = joined(groups, _sketched(left, sets).select("a", "b"))
 
     placed = (measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
