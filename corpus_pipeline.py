@@ -16,6 +16,9 @@ from episcope.llm.mixing import mix
 from episcope.llm.packing import pack
 from episcope.llm.quality import drop_poor
 
+#: Column that carries the training order from the source mix to the packing.
+POSITION = "training_position"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -34,12 +37,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated, cut or left out so that each source has its share, in training order."""
-    return mix(docs)
+    return mix(docs, position=POSITION)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, in sequences of 2048."""
-    return pack(docs)
+    """Token ids of all documents, in sequences of 2048 that follow the training order."""
+    return pack(docs, order=POSITION)
 
 
 STAGES = [

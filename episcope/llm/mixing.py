@@ -100,11 +100,13 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFram
                     .alias("positions")))
 
 
-def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, position: str | None = None) -> DataFrame:
     """``docs`` as the run reads them: rows repeated, cut or left out, in order of position.
 
-    Columns as before.  A cut row keeps its first words as they stand.  Rows
-    without words are left out, since they add nothing to a mix.
+    Columns as before.  ``position`` names a further column for the place in the
+    run, from 0 to 1: files that are read again come in no fixed order.  A cut row
+    keeps its first words as they stand.  Rows without words are left out, since
+    they add nothing to a mix.
     """
     plan = plan_mix(docs, share, most).where("taken > 0").select(
         F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("text_hash").alias("hash"),
@@ -116,7 +118,8 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
     first_words = F.concat(F.lit(f"^(?:{SPACE}*+{WORD}+){{"), words, F.lit("}+"))
     text = F.when(words == F.col("size"), F.col("text")).otherwise(F.regexp_substr("text", first_words))
-    return restored(entries.orderBy("position"), docs, text=text)
+    placed = {position: F.col("position")} if position else {}
+    return restored(entries.orderBy("position"), docs, text=text, **placed)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ class Windows:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, n_open: int = 64,
-         end_id: int = 1) -> DataFrame:
+         end_id: int = 1, order: str | None = None) -> DataFrame:
     """Pieces of documents, each with its place in a training sequence.
 
     A document is its byte-level BPE ids and ``end_id``; null or empty text is
@@ -102,7 +102,11 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, n_
 
     One pass without a shuffle: a task holds ``n_open`` windows at most, and a
     repeated task gives the same sequences.  Repeated rows are packed each.
+    ``order`` names a column by which the documents are sorted first, over all
+    partitions; the sequence ids then rise with it.
     """
+    if order:
+        docs = docs.orderBy(order, "doc_id", F.xxhash64("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe(tokenizer_dir).encode_ordinary

@@ -14,7 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from episcope.llm import chat, exact_dedup, jaccard, lines, mixing, nearest, packing, privacy, quality, wordpiece
+from episcope.llm.common import saved
 from episcope.llm.tokens import byte_bpe, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, hash string"
@@ -83,6 +85,15 @@ def test_packing_round_trip(spark):
     assert (ordered.offset == ordered.groupby("sequence_id").length.cumsum() - ordered.length).all()
 
 
+def test_packed_sequences_follow_the_training_order(spark):
+    texts = [(i, " ".join(["word"] * 100)) for i in range(1, 600)]
+    mixed = saved(corpus_pipeline.mix_sources(spark, documents(spark, texts), "").repartition(7), "mixed")
+    places = mixed.groupBy("doc_id").agg(F.min("training_position").alias("low"), F.max("training_position").alias("high"))
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").join(places.where("low = high"), "doc_id")
+    means = [r.place for r in packed.groupBy("sequence_id").agg(F.avg("low").alias("place")).orderBy("sequence_id").collect()]
+    assert len(means) > 20 and means == sorted(means)
+
+
 def test_exact_copies(spark):
     texts = [(3, "a b"), (1, "ab"), (2, "a  b"), (4, "AB"), (7, "a  b"), (7, "a  b")]
     found = exact_dedup.find_copies(documents(spark, texts)).collect()
