@@ -26,8 +26,6 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"(?<![\p{L}\p{M}\p{N}._%+@-])\p{L}[\p{L}\p{M}]+(?!\.?[\p{L}\p{M}\p{N}_%+@-])"
-#: Code points on each side of an entity in which words count as standing near it.
-CONTEXT = 60
 
 
 def _located(text: Column, pattern: Column, matches: Column) -> Column:
@@ -82,30 +80,29 @@ def revealing_terms(docs: DataFrame, threshold: float, min_contexts: int) -> Dat
     """Words that reveal an entity: ``term`` and ``disclosure``, the highest over entities.
 
     Disclosure is log(P(entity | term) / P(entity)) / -log P(entity): 1 when
-    the word stands only near that entity, 0 when it is independent of it.
-    Probabilities count documents.  A word must stand near the entity in
-    ``min_contexts`` different surroundings, so copies of one text prove nothing.
+    the word stands only in documents with that entity, 0 when it is independent
+    of it.  Probabilities count documents.  Word and entity must meet in
+    ``min_contexts`` different texts, so copies of one text prove nothing.
     """
-    entities = (find_entities(docs.select("text", F.monotonically_increasing_id().alias("doc")))
-                .where(F.size("entities") > 0).select("doc", "text", F.explode("entities").alias("entity")))
-    before = F.substring("text", F.greatest(F.lit(1), F.col("entity.start") + 1 - CONTEXT),
-                         F.least(F.lit(CONTEXT), F.col("entity.start")))
-    after = F.substring("text", F.col("entity.end") + 1, F.lit(CONTEXT))
-    near = entities.select(
-        "doc", F.xxhash64("entity.kind", F.lower("entity.value")).alias("entity"),
-        F.lower(F.concat(F.regexp_replace(before, r"^\S+", ""), F.lit("\n"), F.regexp_replace(after, r"\S+$", "")))
-        .alias("context"))
-    pairs = near.select("doc", "entity", F.xxhash64("context").alias("context"),
-                        F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-    together = saved(pairs.groupBy("entity", "term")
-                     .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("n_both"))
-                     .where(F.col("contexts") >= min_contexts), "near-entities")
+    def terms(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+    holders = find_entities(docs.select("text")).where(F.size("entities") > 0).select(
+        text_key(F.lower("text")).alias("key"), terms(F.col("text")).alias("terms"), F.array_distinct(F.transform(
+            "entities", lambda entity: F.xxhash64(entity.kind, F.lower(entity.value)))).alias("entities"))
+    texts = saved(holders.groupBy("key").agg(F.count("*").alias("copies"), F.any_value("terms").alias("terms"),
+                                             F.any_value("entities").alias("entities")), "texts-with-entities")
+    held = texts.select("copies", "terms", F.explode("entities").alias("entity"))
+    n_entity = saved(held.groupBy("entity").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n_entity"))
+                     .where(F.col("contexts") >= min_contexts).drop("contexts"), "entities")
+    pairs = (held.where(maybe_in(F.col("entity"), key_filter(n_entity, "entity")))
+             .select("copies", "entity", F.explode("terms").alias("term")))
+    together = saved(pairs.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n_both"))
+                     .where(F.col("contexts") >= min_contexts), "words-with-entities")
     frequent = together.select("term").distinct()
-    in_docs = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
-                           .alias("term"))
+    in_docs = (docs.select(F.explode(terms(F.col("text"))).alias("term"))
                .where(maybe_in(F.col("term"), key_filter(frequent, "term")))
                .groupBy("term").agg(F.count("*").alias("n_term")))
-    n_entity = near.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"))
     n_docs = docs.select(F.count("*").alias("n_docs"))
     own = -F.log(F.col("n_entity") / F.greatest(F.col("n_docs"), F.col("n_entity") + 1))
     return (together.join(in_docs, "term").join(n_entity, "entity").withColumn("n_docs", n_docs.scalar())

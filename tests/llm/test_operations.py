@@ -66,6 +66,13 @@ def test_private_spans_and_revealing_terms(spark):
     assert found[10].spans == [] and found[10].clean == texts[5][1]
 
 
+def test_names_reveal_from_anywhere_in_the_text(spark):
+    texts = [(i, f"Zorblat wrote to a@b.cc {' '.join(['padding'] * 20)} {w} Quuxley") for i, w in enumerate(["red", "blue", "green"])]
+    texts += [(i, "wrote to padding red blue green") for i in range(10, 60)]
+    found = privacy.find_private(documents(spark, texts)).where("doc_id < 10").collect()
+    assert all("Zorblat" not in r.clean and "Quuxley" not in r.clean and "wrote to [EMAIL] padding" in r.clean for r in found)
+
+
 def test_shared_lines_go_everywhere(spark):
     texts = [(i, f" Menu \nown {i}\nmenu") for i in range(10)] + [(99, "MENU\n\nÉ\né")]
     found = {r.doc_id: r for r in lines.drop_shared_lines(documents(spark, texts)).collect()}
