@@ -4,19 +4,23 @@ Every document is the set of its distinct five-word shingles.  A set is listed
 under its rarest shingles, together with how large a partner it can have from
 that position on, so whole stretches of a list are skipped.  Sets with a highly
 similar neighbour take over its answers: first each set is compared with one
-leader, then with one candidate at a time outside its group, and at the end only
-sets that are still in different groups are compared.  Small parity sketches,
-from which the least possible difference follows, spare most whole comparisons.
+leader, then with one candidate at a time outside its group.  Within a group every
+set is then known by its difference from the group's first set, and two of them are
+compared by these differences alone.  Sets of different groups meet in the lists.
+Small parity sketches, from which the least possible difference follows, spare most
+whole comparisons there.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,8 @@ LINEAR_ROUNDS = 2
 BRIEF = 512
 #: Lists up to this length are compared together, longer ones one by one.
 SHORT = 64
+#: Rows of one group that a task compares with as many others at a time, and hashes it looks at together.
+BLOCK, COLUMNS = 1024, 4096
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -272,27 +278,141 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([f.tobytes() for f in found], pa.binary())], names=["set_id", "members"])
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets really link, by their whole sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _members(wanted: DataFrame, docs: DataFrame, measured: DataFrame) -> DataFrame:
+    """The whole sets of the distinct ``set_id`` in ``wanted``: set_id, members."""
     holders = saved(measured.join(wanted, "set_id").groupBy("set_id").agg(F.min("text_hash").alias("text_hash")), "sets")
     texts = docs.where(maybe_in(F.col("text_hash"), key_filter(holders, "text_hash"))).select("text", "text_hash")
-    sets = saved(texts.join(holders.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    return saved(texts.join(holders.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
                  .select("text").mapInArrow(_sets, "set_id long, members binary"), "sets", "lz4")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame) -> DataFrame:
+    """The candidate pairs whose sets really link, by their whole sets."""
+    sets = _members(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, measured)
     one = sets.select(F.col("set_id").alias("a"), F.col("members").alias("a_set"))
     two = sets.select(F.col("set_id").alias("b"), F.col("members").alias("b_set"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "a_set", "b_set").mapInArrow(_overlap, PAIR)
 
 
-def link_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, text_hash, n_shingles and component_id.
+def _cells(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` in cells (``first``, ``second``) of bounded size, for comparing all rows of a ``key``.
 
-    Two rows link when their sets of distinct five-word shingles (A-Z in lower
-    case) have a Jaccard index of 0.75 or more.  ``component_id`` is the smallest
-    doc_id that links lead to, the row's own included.  Null, empty and blank
-    texts have no shingles and link with nothing.  No link is lost: a skipped
-    comparison can't reach the threshold, or lies within one group.
+    Any two rows whose sizes can link meet in one cell.  Its rows are two blocks,
+    of ``side`` 0 and 1, or one block that is to be compared with itself.
     """
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, last, held = (TaskContext.get().partitionId() << 33) - 1, None, 0
+        for batch in batches:
+            blocks = []
+            for name in batch.column(key).to_pylist():
+                if name != last or held == BLOCK:
+                    block, last, held = block + 1, name, 0
+                held += 1
+                blocks.append(block)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "block"])
+
+    order = (key, "size", "set_id")
+    blocks = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        numbered, rows.schema.add("block", "long")), "blocks")
+    ranges = blocks.groupBy(key, "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    grid = (ranges.select(key, F.col("block").alias("first"), "high")
+            .join(ranges.select(key, F.col("block").alias("second"), "low"), key)
+            .where((F.col("first") <= F.col("second")) & (SHARED_B * F.col("low") <= (SHARED_A - SHARED_B) * F.col("high"))))
+    sides = grid.select("first", "second", F.posexplode(F.array_distinct(F.array("first", "second"))).alias("side", "block"))
+    return blocks.join(sides, "block")
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size and its difference from the first set of its group, in place of both sets."""
+    for batch in batches:
+        pairs = [(np.frombuffer(own, np.uint64), np.frombuffer(first, np.uint64))
+                 for own, first in zip(_texts(batch, "members"), _texts(batch, "first_members"))]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("component", "set_id", "copies")), pa.array([len(own) for own, _ in pairs], pa.int32()),
+             pa.array([np.setxor1d(*pair, assume_unique=True).tobytes() for pair in pairs], pa.binary())],
+            names=["component", "set_id", "copies", "size", "apart"])
+
+
+def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``one`` shares with each of ``two``."""
+    names, place = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    row = np.repeat(np.arange(len(one) + len(two)), [len(found) for found in (*one, *two)])
+    first = row < len(one)
+    in_both = (np.bincount(place[first], minlength=len(names)) > 0) & (np.bincount(place[~first], minlength=len(names)) > 0)
+    row, column = row[in_both[place]], (np.cumsum(in_both) - 1)[place[in_both[place]]]
+    common = np.zeros((len(one), len(two)), np.float32)
+    for start in range(0, int(in_both.sum()), COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        has = np.zeros((len(one) + len(two), min(COLUMNS, int(in_both.sum()) - start)), np.float32)
+        has[row[here], column[here] - start] = 1
+        common += has[:len(one)] @ has[len(one):].T
+    return common.astype(np.int64)
+
+
+def _inside(rows: pa.Table, pairs: bool) -> pa.Table:
+    """A cell of one group -> its links (a, b), or else how many documents each set links to (set_id, n)."""
+    side, own, size, copies = (rows.column(c).to_numpy() for c in ("side", "set_id", "size", "copies"))
+    apart = [np.frombuffer(found, np.uint64) for found in rows.column("apart").to_pylist()]
+    one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    alone = not len(two)
+    two = one if alone else two
+    n = np.array([len(found) for found in apart], np.int64)
+    differ = n[one][:, None] + n[two] - 2 * _common([apart[i] for i in one], [apart[i] for i in two])
+    link = SHARED_A * differ <= size[one].astype(np.int64)[:, None] + size[two]
+    if pairs:
+        a, b = np.nonzero(np.triu(link, 1) if alone else link)
+        a, b = own[one[a]], own[two[b]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    if alone:
+        np.fill_diagonal(link, False)
+        return pa.table({"set_id": own[one], "n": link @ copies[one]})
+    return pa.table({"set_id": np.r_[own[one], own[two]], "n": np.r_[link @ copies[two], link.T @ copies[one]]})
+
+
+class Search(NamedTuple):
+    """What the search for links leaves behind."""
+
+    docs: DataFrame
+    #: A row per document: doc_id, text_hash, set_id, n_shingles.
+    measured: DataFrame
+    #: node, component: groups whose sets were not all compared with each other.
+    merged: DataFrame
+    #: All links (a, b) between sets of different ``merged`` groups.
+    across: DataFrame
+    #: node, component: the groups that all links make.
+    groups: DataFrame
+
+    def copies(self) -> DataFrame:
+        """How many documents have each set."""
+        return self.measured.where("set_id is not null").groupBy("set_id").agg(F.count("*").alias("copies"))
+
+    def inside(self, pairs: bool) -> DataFrame:
+        """`_inside` over all ``merged`` groups."""
+        first = self.merged.select(F.col("component").alias("set_id"), "component").distinct()
+        placed = self.merged.withColumnRenamed("node", "set_id").unionByName(first)
+        whole = _members(placed.select("set_id"), self.docs, self.measured)
+        rows = (placed.join(whole, "set_id").join(self.copies(), "set_id")
+                .join(whole.select(F.col("set_id").alias("component"), F.col("members").alias("first_members")), "component")
+                .mapInArrow(_differences, "component long, set_id long, copies long, size int, apart binary"))
+
+        def compared(cell: pa.Table) -> pa.Table:
+            return _inside(cell, pairs)
+
+        return _cells(saved(rows, "differences"), "component").groupBy("first", "second").applyInArrow(
+            compared, PAIR if pairs else "set_id long, n long")
+
+    def n_links(self) -> DataFrame:
+        """To how many other documents a document with this set links: set_id, n_links."""
+        copies = self.copies()
+        ends = self.across.unionByName(self.across.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        outside = ends.join(copies.withColumnRenamed("set_id", "b"), "b").select(F.col("a").alias("set_id"), F.col("copies").alias("n"))
+        same = copies.select("set_id", (F.col("copies") - 1).alias("n"))
+        return (same.unionByName(outside).unionByName(self.inside(pairs=False))
+                .groupBy("set_id").agg(F.sum("n").alias("n_links")))
+
+
+def _search(docs: DataFrame) -> Search:
+    """Find the groups, and all links but those within the groups that the first rounds made."""
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                        F.coalesce("text", F.lit("")).alias("text"))
     counted = saved(docs.mapInArrow(
@@ -329,23 +449,49 @@ def link_groups(docs: DataFrame) -> DataFrame:
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _linked(saved(pairs, "pairs"), docs, measured)
 
-    def joined(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The groups after linking more pairs: each old group counts as links to its smallest set."""
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups after more links: each old group counts as links to its smallest set."""
         return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                          .unionByName(confirmed(pairs)))
+                          .unionByName(links))
 
     groups = components(confirmed(_sketched(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR)), sets).select("a", "b")))
     for _ in range(LINEAR_ROUNDS):
         near = mixed_lists(groups).mapInArrow(functools.partial(_across, every=False), PAIR)
-        groups = joined(groups, nearest(near))
+        groups = joined(groups, confirmed(nearest(near)))
     left = mixed_lists(groups).mapInArrow(_across, PAIR).distinct()
-    groups = joined(groups, _sketched(left, sets).select("a", "b"))
+    across = saved(confirmed(_sketched(left, sets).select("a", "b")), "links")
+    return Search(docs, measured, groups, across, joined(groups, across))
+
+
+def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All links of `link_groups` between distinct sets (a, b), a < b, and each row's set (doc_id, set_id).
+
+    Rows with the same set link too.  Rows without shingles have a null set_id.
+    """
+    found = _search(docs)
+    return found.across.unionByName(found.inside(pairs=True)), found.measured.select("doc_id", "set_id")
+
 
-    placed = (measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+def link_groups(docs: DataFrame, count_links: bool = False) -> DataFrame:
+    """One row per row of ``docs``: doc_id, text_hash, n_shingles and component_id.
+
+    Two rows link when their sets of distinct five-word shingles (A-Z in lower
+    case) have a Jaccard index of 0.75 or more.  ``component_id`` is the smallest
+    doc_id that links lead to, the row's own included.  ``count_links`` adds
+    ``n_links``, the number of other rows that a row links to.  Null, empty and
+    blank texts have no shingles and link with nothing.  No link is lost: a
+    skipped comparison can't reach the threshold, or lies within one group and is
+    made when links are counted or listed.
+    """
+    found = _search(docs)
+    placed = (found.measured.join(found.groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
+    if count_links:
+        placed = placed.join(found.n_links(), "set_id", "left")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
@@ -357,5 +503,6 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the size of its shingle set and its group of near copies."""
-    return link_groups(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+    """Every document with the size of its shingle set, its group of near copies and its number of links."""
+    return link_groups(table(spark, folder, "documents"), count_links=True).select(
+        "doc_id", "n_shingles", "component_id", "n_links")

@@ -150,6 +150,22 @@ def test_similar_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_all_links_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 5)
+    rng = random.Random(8)
+    texts = [(i, " ".join(w if rng.random() > 0.02 else f"new{rng.random()}" for w in words(i % 3, 70))) for i in range(60)]
+    texts += [(100, texts[0][1]), (101, texts[0][1].upper()), (102, None)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in texts for w in [(t or "").lower().split()]}
+    links = {(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.n_links for r in jaccard.link_groups(docs, count_links=True).collect()}
+    assert found == {i: sum(i in link for link in links) for i in sets}
+    pairs, members = (frame.collect() for frame in jaccard.similar_sets(docs))
+    own, listed = {r.doc_id: r.set_id for r in members}, [(r.a, r.b) for r in pairs]
+    assert len(listed) == len(set(listed))
+    assert set(listed) == {tuple(sorted((own[a], own[b]))) for a, b in links if own[a] != own[b]}
+
+
 def test_nearest_recall_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((3000, 24))
