@@ -41,7 +41,7 @@ LINEAR_ROUNDS = 2
 BRIEF = 512
 #: Lists up to this length are compared together, longer ones one by one.
 SHORT = 64
-#: Rows of one group that a task compares with as many others at a time, and hashes it looks at together.
+#: Rows of one group or list that a task compares with as many others at a time, and hashes it looks at together.
 BLOCK, COLUMNS = 1024, 4096
 
 
@@ -177,16 +177,18 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _near(size: np.ndarray, brief: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the brief sketches of rows i and j leave room for a link."""
+    apart = np.bitwise_count(brief[i] ^ brief[j]).sum(axis=1, dtype=np.int64)
+    return SHARED_A * apart <= size[i].astype(np.int64) + size[j]
+
+
 def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[pa.RecordBatch]:
     """Sorted postings with their group and brief sketch -> pairs that can link and are not in one group.
 
-    All such pairs, or else for each set of a list at most one, not far behind it.
+    All such pairs, or else for each set of a list at most one, not far behind it;
+    then a long list is read in parts.
     """
-    def near(size: np.ndarray, brief: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whether the sketches of rows i and j leave room for a link."""
-        apart = np.bitwise_count(brief[i] ^ brief[j]).sum(axis=1, dtype=np.int64)
-        return SHARED_A * apart <= size[i].astype(np.int64) + size[j]
-
     def short(size: np.ndarray, reach: np.ndarray, own: np.ndarray, group: np.ndarray, brief: np.ndarray,
               left: np.ndarray) -> list:
         """All pairs of rows up to ``left`` rows apart, for many lists at once."""
@@ -195,7 +197,7 @@ def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[p
             i = i[left[i] >= step]
             j = i + step
             can = (size[j] <= reach[i]) & (size[i] <= reach[j]) & (group[i] != group[j])
-            can[can] = near(size, brief, i[can], j[can])
+            can[can] = _near(size, brief, i[can], j[can])
             out.append((own[i[can]], own[j[can]]))
             i = i if every else i[~can]
         return out
@@ -207,7 +209,7 @@ def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[p
         for i in np.flatnonzero(group != names[count.argmax()]):
             start, end = np.searchsorted(size, SHARED_B * size[i] // (SHARED_A - SHARED_B)), np.searchsorted(size, reach[i], "right")
             can = np.flatnonzero((reach[start:end] >= size[i]) & (group[start:end] != group[i])) + start
-            can = can[near(size, brief, np.full(len(can), i), can)]
+            can = can[_near(size, brief, np.full(len(can), i), can)]
             out.append((np.full(len(can), own[i]), own[can]))
         return out
 
@@ -237,6 +239,9 @@ def _across(batches: Iterator[pa.RecordBatch], every: bool = True) -> Iterator[p
             held, batch = [], batch.slice(int(ends[-1]))
         if batch.num_rows:
             held.append(batch)
+        if len(held) > 1 and not every:
+            yield pairs(pa.concat_batches(held))
+            held = []
     if held:
         yield pairs(pa.concat_batches(held))
 
@@ -294,11 +299,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame) -> DataFrame
     return pairs.join(one, "a").join(two, "b").select("a", "b", "a_set", "b_set").mapInArrow(_overlap, PAIR)
 
 
-def _cells(rows: DataFrame, key: str) -> DataFrame:
+def _cells(rows: DataFrame, key: str, group: str | None = None) -> DataFrame:
     """``rows`` in cells (``first``, ``second``) of bounded size, for comparing all rows of a ``key``.
 
     Any two rows whose sizes can link meet in one cell.  Its rows are two blocks,
-    of ``side`` 0 and 1, or one block that is to be compared with itself.
+    of ``side`` 0 and 1, or one block that is to be compared with itself.  Blocks
+    that hold one and the same ``group`` only don't meet.
     """
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, last, held = (TaskContext.get().partitionId() << 33) - 1, None, 0
@@ -311,13 +317,19 @@ def _cells(rows: DataFrame, key: str) -> DataFrame:
                 blocks.append(block)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "block"])
 
-    order = (key, "size", "set_id")
+    order = (key, *([group] if group else []), "size", "set_id")
     blocks = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         numbered, rows.schema.add("block", "long")), "blocks")
-    ranges = blocks.groupBy(key, "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    grid = (ranges.select(key, F.col("block").alias("first"), "high")
-            .join(ranges.select(key, F.col("block").alias("second"), "low"), key)
-            .where((F.col("first") <= F.col("second")) & (SHARED_B * F.col("low") <= (SHARED_A - SHARED_B) * F.col("high"))))
+    ranges = blocks.groupBy(key, "block").agg(F.struct(
+        F.min("size").alias("low"), F.max("size").alias("high"),
+        *([F.min(group).alias("group"), F.max(group).alias("last_group")] if group else [])).alias("range"))
+    one, two = F.col("one"), F.col("two")
+    meet = ((F.col("first") <= F.col("second")) & (SHARED_B * two.low <= (SHARED_A - SHARED_B) * one.high)
+            & (SHARED_B * one.low <= (SHARED_A - SHARED_B) * two.high))
+    if group:
+        meet &= (F.least(one.group, two.group) != F.greatest(one.last_group, two.last_group))
+    grid = (ranges.select(key, F.col("block").alias("first"), F.col("range").alias("one"))
+            .join(ranges.select(key, F.col("block").alias("second"), F.col("range").alias("two")), key).where(meet))
     sides = grid.select("first", "second", F.posexplode(F.array_distinct(F.array("first", "second"))).alias("side", "block"))
     return blocks.join(sides, "block")
 
@@ -333,6 +345,28 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["component", "set_id", "copies", "size", "apart"])
 
 
+def _meeting(rows: pa.Table) -> pa.Table:
+    """A cell of a long list -> the pairs that `_across` finds in it."""
+    side, own, size, reach, group = (rows.column(c).to_numpy() for c in ("side", "set_id", "size", "reach", "group"))
+    brief = np.frombuffer(b"".join(rows.column("brief").to_pylist()), np.uint64).reshape(len(own), -1)
+    two, alone = np.flatnonzero(side == 1), not side.any()
+    out = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(side == 0):
+        can = np.arange(i + 1, len(own)) if alone else two
+        can = can[(size[can] <= reach[i]) & (size[i] <= reach[can]) & (group[can] != group[i])]
+        can = can[_near(size, brief, np.full(len(can), i), can)]
+        out.append(np.column_stack([np.minimum(own[i], own[can]), np.maximum(own[i], own[can])]))
+    found = np.concatenate(out)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _all_across(lists: DataFrame) -> DataFrame:
+    """All pairs of `_across`; a list above `BLOCK` rows (by its length ``n``) is dealt to many tasks."""
+    short = _in_order(lists.where(F.col("n") <= BLOCK).drop("n")).mapInArrow(_across, PAIR)
+    long = _cells(lists.where(F.col("n") > BLOCK).drop("n"), "shingle", "group")
+    return short.unionByName(long.groupBy("first", "second").applyInArrow(_meeting, PAIR)).distinct()
+
+
 def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     """How many hashes each set of ``one`` shares with each of ``two``."""
     names, place = np.unique(np.concatenate([*one, *two]), return_inverse=True)
@@ -438,13 +472,14 @@ def _search(docs: DataFrame) -> Search:
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     def mixed_lists(groups: DataFrame) -> DataFrame:
-        """The lists that hold sets of several groups, with the groups and brief sketches."""
+        """The lists that hold sets of several groups, with the groups, brief sketches and lengths."""
         grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                    .select("shingle", "size", "reach", "set_id", F.coalesce("component", "set_id").alias("group")))
-        mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        return _in_order(grouped.join(mixed.where("low != high").select("shingle"), "shingle", "left_semi")
-                         .join(sets.select("set_id", "set.brief"), "set_id")
-                         .select("shingle", "size", "reach", "set_id", "group", "brief"))
+        mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                               F.count("*").alias("n"))
+        return (grouped.join(mixed.where("low != high").select("shingle", "n"), "shingle")
+                .join(sets.select("set_id", "set.brief"), "set_id")
+                .select("shingle", "size", "reach", "set_id", "group", "brief", "n"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _linked(saved(pairs, "pairs"), docs, measured)
@@ -456,9 +491,9 @@ def _search(docs: DataFrame) -> Search:
 
     groups = components(confirmed(_sketched(most_shared(_in_order(lists).mapInArrow(_leaders, PAIR)), sets).select("a", "b")))
     for _ in range(LINEAR_ROUNDS):
-        near = mixed_lists(groups).mapInArrow(functools.partial(_across, every=False), PAIR)
+        near = _in_order(mixed_lists(groups).drop("n")).mapInArrow(functools.partial(_across, every=False), PAIR)
         groups = joined(groups, confirmed(nearest(near)))
-    left = mixed_lists(groups).mapInArrow(_across, PAIR).distinct()
+    left = _all_across(saved(mixed_lists(groups), "mixed-lists"))
     across = saved(confirmed(_sketched(left, sets).select("a", "b")), "links")
     return Search(docs, measured, groups, across, joined(groups, across))
 

@@ -166,6 +166,16 @@ def test_all_links_match_brute_force(spark, monkeypatch):
     assert set(listed) == {tuple(sorted((own[a], own[b]))) for a, b in links if own[a] != own[b]}
 
 
+def test_a_long_list_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    rows = [(1, 50 + i % 3, 60, i, i % 10 // 8, bytes(64), 70) for i in range(70)] + [(2, 9, 9, i, i, bytes(64), 2) for i in (98, 99)]
+    lists = saved(spark.createDataFrame(rows, "shingle long, size int, reach int, set_id long, group long, brief binary, n long"), "lists")
+    cells = jaccard._cells(lists, "shingle", "group").groupBy("first", "second").count()
+    assert cells.agg(F.max("count")).first()[0] <= 16
+    found = [(r.a, r.b) for r in jaccard._all_across(lists).collect()]
+    assert sorted(found) == [*((a, b) for a, b in combinations(range(70), 2) if a % 10 // 8 != b % 10 // 8), (98, 99)]
+
+
 def test_nearest_recall_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((3000, 24))
