@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.llm.common import key_filter, maybe_in, restored, rows_of, saved, table
@@ -507,6 +507,12 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.across.unionByName(found.inside(pairs=True)), found.measured.select("doc_id", "set_id")
 
 
+def _placed(found: Search) -> DataFrame:
+    """Each document with the ``component`` of its set; null without shingles."""
+    return (found.measured.join(found.groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
+
+
 def link_groups(docs: DataFrame, count_links: bool = False) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_hash, n_shingles and component_id.
 
@@ -519,8 +525,7 @@ def link_groups(docs: DataFrame, count_links: bool = False) -> DataFrame:
     made when links are counted or listed.
     """
     found = _search(docs)
-    placed = (found.measured.join(found.groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+    placed = _placed(found)
     if count_links:
         placed = placed.join(found.n_links(), "set_id", "left")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -530,11 +535,23 @@ def link_groups(docs: DataFrame, count_links: bool = False) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of `link_groups`: that of the smallest doc_id."""
-    dropped = link_groups(docs).where("doc_id != component_id").select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    rows = rows_of(docs, F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    return restored(rows.join(dropped, ["id", "hash"], "left_anti"), docs)
+    """``docs`` with one row of each group of `link_groups`: that of the smallest doc_id (null last), then text hash.
+
+    Rows without shingles all stay.
+    """
+    key = ["id", "no_id", "hash"]
+
+    def keys(doc_id: Column, text_hash: Column) -> list[Column]:
+        return [F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id"), text_hash.alias("hash")]
+
+    placed = _placed(_search(docs)).where("component is not null").select("component", *keys(F.col("doc_id"), F.col("text_hash")))
+    counted = saved(placed.groupBy("component", *key).agg(F.count("*").alias("n")), "group-rows")
+    stays = counted.groupBy("component").agg(F.min(F.struct("no_id", "id", "hash")).alias("stays"))
+    fate = saved(counted.join(stays, "component").select(*key, "n", (F.struct("no_id", "id", "hash") == F.col("stays")).alias("first"))
+                 .where("n > 1 or not first"), "repeated-rows")
+    rows = rows_of(docs, *keys(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    repeated = rows.join(fate.where("first").select(*key), key, "left_semi").dropDuplicates(key)
+    return restored(rows.join(fate.select(*key), key, "left_anti").unionByName(repeated), docs)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,6 +176,14 @@ def test_a_long_list_is_compared_in_parts(spark, monkeypatch):
     assert sorted(found) == [*((a, b) for a, b in combinations(range(70), 2) if a % 10 // 8 != b % 10 // 8), (98, 99)]
 
 
+def test_one_near_copy_stays_without_ids_or_with_shared_ones(spark):
+    texts = [" ".join([*words(k, 60), f"end{i}"]) for k in range(3) for i in range(3)]
+    rows = [*((None, text) for text in texts[:3]), *((7, text) for text in texts[3:6]), (9, texts[6]), (9, texts[6]), (None, texts[7])]
+    kept = jaccard.drop_near_copies(documents(spark, [*rows, (None, ""), (None, "")])).collect()
+    assert sorted((r.doc_id or 0, texts.index(r.text) // 3) for r in kept if r.text) == [(0, 0), (7, 1), (9, 2)]
+    assert len(kept) == 5
+
+
 def test_nearest_recall_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((3000, 24))
