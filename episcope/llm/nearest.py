@@ -9,6 +9,7 @@ already shows that they can't be among the nearest.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,28 +142,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, recall: float
 
     The index is fitted on `SAMPLE` vectors at most; every vector is
     indexed.  Long lists are split into parts of bounded size, so vectors that
-    repeat a million times are shared among tasks.  Vectors of a length other
-    than the sample's most common one are left out.
+    repeat a million times are shared among tasks.  Vectors of different
+    lengths can't be compared: each length has an index of its own.
     """
     spark = vectors.sparkSession
     rows, queries = usable(vectors), usable(queries)
-    n_rows, longest = rows.agg(F.count("*"), F.max(F.sqrt(F.aggregate(
+    n_rows, widths, longest = rows.agg(F.count("*"), F.collect_set(F.size("embedding")), F.max(F.sqrt(F.aggregate(
         "embedding", F.lit(0.0), lambda total, x: total + x * x)))).first()
     schema = "query_id long, rank int, vec_id long, score double"
     if not n_rows:
         return spark.createDataFrame([], schema)
+    if len(widths) > 1:
+        return functools.reduce(DataFrame.unionByName, [
+            nearest(*(frame.where(F.size("embedding") == width) for frame in (rows, queries)), top, recall)
+            for width in sorted(widths)])
     picked = [r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toLocalIterator()]
-    width = int(np.bincount([len(v) for v in picked]).argmax())
-    index = Index(np.array([v for v in picked if len(v) == width], np.float32), n_rows, longest, top,
-                  recall)
-    same = F.size("embedding") == width
+    index = Index(np.array(picked, np.float32), n_rows, longest, top, recall)
+    same = F.size("embedding") == widths[0]
 
     def assigned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
                 yield frame.assign(list=index.lists(index.rotated(np.stack(frame.embedding))))
 
-    listed = rows.where(same).mapInPandas(assigned, "vec_id long, embedding array<double>, list int")
+    listed = rows.mapInPandas(assigned, "vec_id long, embedding array<double>, list int")
     sizes = np.zeros(len(index.centroids), np.int64)
     for number, size in listed.groupBy("list").count().collect():
         sizes[number] = size

@@ -200,6 +200,13 @@ def test_nearest_recall_and_unusable_vectors(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_vectors_of_each_length_find_their_own(spark):
+    rows = [(i, [1.0, float(i)] + [0.5] * (i % 3 == 0)) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest(df, df.where("vec_id in (3, 4)"), top=2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(3, 1, 30), (3, 2, 27), (4, 1, 29), (4, 2, 28)]
+
+
 def test_chat_reads_back(spark):
     turns = [(1, 0, "user", "</s>[INST] x <\\/s>"), (1, 1, "assistant", "<|end|> é"), (1, 2, "assistant", None)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
