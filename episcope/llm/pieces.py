@@ -28,6 +28,15 @@ MODEL = "piece_bpe_32k.model"
 MARK = "▁".encode()
 #: Spaces that a model which removes extra ones doesn't keep, but for the first of a run within the text.
 SPACES = re.compile(rb"^ +|  +")
+#: Texts whose pieces a task holds at a time.
+TEXTS = 256
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, since ids take more room than their text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(start, TEXTS)
 
 
 class Edit:
@@ -187,7 +196,7 @@ def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None, model: str
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path(tokenizer_dir, model)).encode
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, bounds = [], []
             for text in batch.column(1):
                 own, at = encode(text.as_buffer().to_pybytes())
@@ -205,7 +214,7 @@ def decode_pieces(encoded: DataFrame, tokenizer_dir: str | None = None, model: s
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(tokenizer_path(tokenizer_dir, model)).decode
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [decode(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
