@@ -5,8 +5,9 @@ earliest export, then the rest of the row), the number of distinct reports
 seen and the latest export time.  A side table of seen row keys makes a
 merge idempotent: rows already seen add nothing, so re-merging a batch or
 resuming after a failed run gives the same table as a full rebuild, in any
-batch order.  Each merge commits both tables as one new version, so a run
-that dies half way leaves the previous version in force.
+batch order.  Both tables are split by person, and a merge writes only the
+buckets that it changes, as one new version: a run that dies half way leaves
+the previous version in force.
 """
 
 from __future__ import annotations
@@ -14,49 +15,44 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.keys import row_hash
 from ..operators.dedup import keep_first
 from ..operators.lookup import census_table, county_lookup, match_county
-from ..sources import tables
+from ..sources.buckets import KeyedTable
 from ..sources.feeds import Feeds
 from ..sources.schemas import CASE_REPORTS
 from .ingest import output_root
 
 RAW = [f.name for f in CASE_REPORTS.fields]
-
-
-def _empty(spark: SparkSession):
-    persons = spark.createDataFrame([], CASE_REPORTS).withColumn(
-        "reports", F.lit(0).cast("long")).withColumn("last_exported_at", F.col("exported_at"))
-    seen = spark.createDataFrame([], "profileid string, row_key string")
-    return persons, seen
+PERSONS = StructType([*CASE_REPORTS.fields, StructField("reports", LongType()), StructField("last_exported_at", TimestampType())])
+SEEN = StructType([StructField("profileid", StringType()), StructField("row_key", StringType())])
 
 
 def merge_case_batch(spark: SparkSession, batch: DataFrame, root: str, tag: str = "") -> str:
     """Merge one export batch into the person table at ``root``; returns the version in force.
 
-    A batch whose rows have all been merged before changes nothing, and the
-    current version stays in force without being rewritten.
+    Only the buckets of persons with rows not seen before are read and written.  A
+    batch whose rows have all been merged before changes nothing, and the current
+    version stays in force.
     """
-    prev = tables.latest_path(spark, root)
-    if prev is None:
-        persons, seen = _empty(spark)
-    else:
-        persons = spark.read.parquet(f"{prev}/persons")
-        seen = spark.read.parquet(f"{prev}/seen")
+    table = KeyedTable(spark, root, "profileid")
     keyed = batch.select(*RAW).withColumn("row_key", row_hash(RAW)).dropDuplicates(["profileid", "row_key"])
+    seen = table.read("seen", SEEN, table.touched(batch))
     new = keyed.join(seen, ["profileid", "row_key"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if prev is not None and new.limit(1).count() == 0:
-            return prev
-        return _commit_merge(persons, seen, new, root, tag)
+        buckets = table.touched(new)
+        if table.path and not buckets:
+            return table.path
+        return _commit_merge(table, buckets, new, tag)
     finally:
         new.unpersist()
 
 
-def _commit_merge(persons: DataFrame, seen: DataFrame, new: DataFrame, root: str, tag: str) -> str:
-    """Fold the batch's unseen rows into the person and seen-row tables; commit both."""
+def _commit_merge(table: KeyedTable, buckets: list[int], new: DataFrame, tag: str) -> str:
+    """Fold the batch's unseen rows into their buckets of the person and seen-row tables; commit both."""
+    persons, seen = table.read("persons", PERSONS, buckets), table.read("seen", SEEN, buckets)
     stats = new.groupBy("profileid").agg(F.count(F.lit(1)).alias("_n"),
                                          F.max("exported_at").alias("_last"))
     affected = persons.join(stats.select("profileid"), "profileid", "left_semi")
@@ -69,15 +65,13 @@ def _commit_merge(persons: DataFrame, seen: DataFrame, new: DataFrame, root: str
                .withColumn("last_exported_at", F.greatest("_l0", "_last"))
                .select(*RAW, "reports", "last_exported_at"))
     kept = persons.join(stats.select("profileid"), "profileid", "left_anti")
-    merged_persons = kept.unionByName(updated)
-    merged_seen = seen.unionByName(new.select("profileid", "row_key"))
-    return tables.commit_many({"persons": merged_persons, "seen": merged_seen}, root, tag)
+    return table.commit({"persons": kept.unionByName(updated),
+                         "seen": seen.unionByName(new.select("profileid", "row_key"))}, buckets, tag)
 
 
 def person_table(spark: SparkSession, root: str, census: DataFrame) -> DataFrame:
     """The current person table with the canonical county of the chosen report."""
-    path = tables.latest_path(spark, root)
-    persons = spark.read.parquet(f"{path}/persons")
+    persons = KeyedTable(spark, root, "profileid").read("persons", PERSONS)
     m = match_county(persons, "county", county_lookup(census_table(census)), keep_unmatched=True)
     return m.select("profileid", "reporteddate", "casestatus", "county", "outcome", "deathdate",
                     "exported_at", F.col("reports").cast("long"), "last_exported_at")

@@ -70,19 +70,6 @@ def commit(df: DataFrame, root: str, tag: str = "", partition_by: list[str] | No
     return path
 
 
-def commit_many(frames: dict[str, DataFrame], root: str, tag: str = "") -> str:
-    """Write several frames as the parts of one version and publish them together."""
-    first = next(iter(frames.values()))
-    spark = first.sparkSession
-    stamp, seq = _now()
-    path = f"{root.rstrip('/')}/v{seq}-{uuid.uuid4().hex[:8]}"
-    for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    entry = spark.createDataFrame([(tag, seq, path, stamp, None)], MANIFEST)
-    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_manifest")
-    return path
-
-
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """All commits of the table (tag, seq, path, committed_at, rows)."""
     return spark.read.schema(MANIFEST).json(f"{root.rstrip('/')}/_manifest")

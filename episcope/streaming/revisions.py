@@ -11,7 +11,7 @@ for each micro-batch:
 2. finds the keys whose best copy changed and emits revisions: minus one at
    the old copy's cells, plus one at the new copy's;
 3. sums the revisions per cell into the counts table and replaces the changed
-   keys in the state table.
+   keys in the state table, of which it reads and writes only their buckets.
 
 All of it is DataFrame work on the executors; no per-key Python runs.  State
 and counts are committed together as one version tagged by the batch id, and
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import row_hash
 from ..operators.dedup import keep_first
 from ..sources import tables
+from ..sources.buckets import KeyedTable
 
 
 def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
@@ -54,15 +55,12 @@ def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
         spark = batch.sparkSession
         tag = tables.batch_tag(batch_id)
         cols = batch.columns
-        prev = tables.latest_path(spark, root, before_tag=tag)
+        table = KeyedTable(spark, root, key, before_tag=tag)
         batch = batch.persist()
         try:
-            if prev is None:
-                state = spark.createDataFrame([], batch.schema)
-                counts = None
-            else:
-                state = spark.read.parquet(f"{prev}/best")
-                counts = spark.read.parquet(f"{prev}/counts")
+            buckets = table.touched(batch)
+            state = table.read("best", batch.schema, buckets)
+            counts = spark.read.parquet(f"{table.path}/counts") if table.path else None
             touched = state.join(batch.select(key).distinct(), key, "left_semi")
             best = keep_first(batch.unionByName(touched), [key], order)
             new = best.withColumn("_h", row_hash(cols))
@@ -76,8 +74,7 @@ def best_copy_counts(root: str, key: str, order: Sequence, cells: Sequence[str],
                 delta = (counts.unionByName(delta).groupBy(*cells)
                          .agg(*[F.sum(c).alias(c) for c in value_cols]))
             new_state = state.join(changed.select(key), key, "left_anti").unionByName(changed)
-            tables.commit_many({"best": new_state, "counts": delta.where(F.col("kept") > 0)},
-                               root, tag=tag)
+            table.commit({"best": new_state}, buckets, tag, whole={"counts": delta.where(F.col("kept") > 0)})
         finally:
             batch.unpersist()
 

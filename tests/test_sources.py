@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from episcope.sources.feeds import read_csv_feed, read_feed
+from episcope.plans.ingest import import_text_exports
+from episcope.sources.feeds import export_csv_feed, read_csv_feed, read_feed
+from episcope.sources.schemas import CASE_REPORTS
+from episcope.sources.tables import read_latest
 
 
 def _odd_or_small() -> str:
@@ -29,3 +33,32 @@ def test_csv_export_round_trips(spark, scratch, feed, line_sep):
     got = read_csv_feed(spark, path, feed, line_sep=line_sep)
     assert got.schema == want.schema
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_text_exports_keep_every_character(spark, scratch):
+    texts = ["a,b", 'q"q', '"', "\\", '\\"', "x\ny", "x\r\ny", "\r", "\n", " lead", "trail ", "  ", "", "NA", None, "é中", "'", "#", "\t"]
+    at = dt.datetime(2021, 3, 28, 1, 30, 0, 123456)
+    rows = [(a, b, "", None, None, "NA", a, dt.date(2021, 3, 28), None, b, i, None, at)
+            for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    want = spark.createDataFrame(rows, CASE_REPORTS)
+    export_csv_feed(want, f"{scratch}/text")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        got = import_text_exports(spark, f"{scratch}/text", "case_reports", f"{scratch}/import")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_that_do_not_fit_are_set_aside_and_counted(spark, scratch):
+    good = 'p1,Ann,"Lee, B",,confirmed,NA,"",2021-03-01,,Female,30,,2021-03-02T00:00:00.000001Z'
+    bad = [good.replace(",30,", ",thirty,"), good.replace("2021-03-01", "3/1/2021"), good + ",more", "p2,too,few"]
+    os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/text/export.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join([",".join(CASE_REPORTS.names), good, *bad, good]) + "\n")
+    rows = import_text_exports(spark, f"{scratch}/text", "case_reports", f"{scratch}/import").collect()
+    assert len(rows) == 2 and (rows[0].last_name, rows[0].outcome, rows[0].county, rows[0].deathdate) == ("Lee, B", "NA", "", None)
+    report = read_latest(spark, f"{scratch}/import/report").first()
+    assert (report.read, report.kept, report.quarantined) == (6, 2, 4)
+    assert sorted(r.row for r in read_latest(spark, f"{scratch}/import/quarantine").collect()) == sorted(bad)

@@ -39,3 +39,15 @@ def test_remerging_a_batch_keeps_the_version(spark, sf001, scratch):
     again = upsert.merge_case_batch(spark, cases, root, tag="a")
     assert again == first
     assert tables.manifest(spark, root).count() == 1
+
+
+def test_a_small_merge_writes_only_its_own_buckets(spark, sf001, scratch):
+    cases = Feeds(spark, sf001).case_reports
+    root = os.path.join(scratch, "persons")
+    late = cases.orderBy("profileid").select("profileid").first()[0]
+    first = upsert.merge_case_batch(spark, cases.where(F.col("profileid") != late), root, tag="a")
+    second = upsert.merge_case_batch(spark, cases.where(F.col("profileid") == late), root, tag="b")
+    written = [{name for name in os.listdir(f"{version}/persons") if name.startswith("bucket=")} for version in (first, second)]
+    assert len(written[0]) == 32 and len(written[1]) == 1
+    got = upsert.person_table(spark, root, Feeds(spark, sf001).census_population).toPandas()
+    assert compare.diff(got, compare.duck(sf001, reference_sql("case_person_upsert"))) is None
