@@ -58,6 +58,24 @@ def eligible_population(census: DataFrame, excluded: Sequence[str] = ("0-11",),
             .groupBy("county").agg(F.sum("population").alias(out)))
 
 
+def in_force(df: DataFrame, lookup: DataFrame, key: str, since: str, at: str, values: Sequence[str]) -> DataFrame:
+    """``df`` with the ``values`` that were in force for its ``key`` on its date ``at``.
+
+    ``lookup`` has the key, the day from which a row holds, and the values; the
+    latest row that began on or before the date counts, and of rows that began on
+    one day the one with the smallest values.  They are null before the key's first
+    row, for unknown keys and without a date; ``<since>_first`` tells the first day.
+
+    The lookup's rows are gathered per key first, so each row of ``df`` meets one.
+    """
+    entries = lookup.groupBy(key, since).agg(F.min(F.struct(*values)).alias("_v"))
+    history = entries.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(since, "_v"))).alias("_h"))
+    begun = F.filter("_h", lambda entry: entry[since] <= F.col(at))
+    current = F.get(begun, F.size(begun) - 1)["_v"]
+    return (df.join(history, key, "left")
+            .select(*df.columns, *(current[v].alias(v) for v in values), F.get("_h", 0)[since].alias(f"{since}_first")))
+
+
 def translate(df: DataFrame, col: str, translations: DataFrame, out: str) -> DataFrame:
     """Second-language label of ``col`` from (term, translation); unmapped pass through."""
     lk = (

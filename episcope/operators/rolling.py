@@ -73,6 +73,13 @@ def latest_n(df: DataFrame, order: str, n: int, keys: Sequence[str] = (), skip:
             .drop("_rn"))
 
 
+def run_number(value: str, order: str, keys: Sequence[str] = ()) -> Column:
+    """Number of the unbroken run of equal values, from 1, to which the row belongs."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    changed = ~F.col(value).eqNullSafe(F.lag(value).over(w)) | (F.row_number().over(w) == 1)
+    return F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def over_group(fn: Column, keys: Sequence[str] = ()) -> Column:
     """An aggregate over the whole group attached to every row."""
     return fn.over(Window.partitionBy(*keys))

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..session import work_root
+
 MANIFEST = StructType([
     StructField("tag", StringType()), StructField("seq", LongType()),
     StructField("path", StringType()), StructField("committed_at", StringType()),
@@ -70,6 +72,17 @@ def commit(df: DataFrame, root: str, tag: str = "", partition_by: list[str] | No
     return path
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Everything derived from the result sees the same rows in the same files, and a
+    lost executor costs only the tasks it was running.
+    """
+    folder = f"{work_root(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """All commits of the table (tag, seq, path, committed_at, rows)."""
     return spark.read.schema(MANIFEST).json(f"{root.rstrip('/')}/_manifest")
