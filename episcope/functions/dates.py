@@ -50,3 +50,8 @@ def month_start(col) -> Column:
 def day_number(col) -> Column:
     """Days since 1970-01-01, for RANGE frames over calendar days."""
     return F.unix_date(_c(col))
+
+
+def month_label(col) -> Column:
+    """``MM-yyyy``, the published form of a month."""
+    return F.date_format(_c(col), "MM-yyyy")

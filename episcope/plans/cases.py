@@ -10,21 +10,24 @@ the calendar rather than by the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_number, month_start, parse_mdy_padded, parse_us_date, week_start
 from ..functions.keys import text_key
 from ..functions.numeric import safe_ratio
 from ..functions.rules import (AGE_DECADES, CONFIRMED, DIED, DIM_AGE_DECADE, DIM_RACE,
-                               DIM_SEX, DIM_TOTAL, PROBABLE, age_decade, race_group4, trend)
+                               DIM_SEX, DIM_TOTAL, INCIDENCE_RULES, PROBABLE, age_decade, classify, race_group4,
+                               trend)
 from ..operators.aggregate import crosstab, discrete_quantiles, share_of_total
 from ..operators.dedup import distinct_rows, keep_first
 from ..operators.lookup import (census_table, county_lookup, match_county,
                                 population)
-from ..operators.rolling import latest_n, position, rolling
+from ..operators.rolling import latest_n, position, rolling, run_number
 from ..operators.spine import date_range_per_group, densify
-from ..operators.stats import coefficient_rows, describe, ols_fit
+from ..operators.stats import coefficient_rows, describe, ols_fit, turning_point
 from ..sources.feeds import Feeds
 
 COUNTY = ["county"]
@@ -506,3 +509,89 @@ def case_reporting_delay(spark: SparkSession, base: str,
                     F.col("median_delay").cast("int"), F.col("p90_delay").cast("int"),
                     F.col("max").cast("int").alias("max_delay"), F.col("late_reports").cast("long"),
                     (F.col("late_reports") * F.lit(100.0) / F.col("n")).alias("late_pct"))
+
+
+# ------------------------------------------------------------ episodes and turns
+
+def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Each unbroken period of a county at one incidence level, with its length and peak."""
+    f, kept = _loaded(spark, base)
+    days = incidence_series(kept, f.census_population).withColumn("level", classify("rate", INCIDENCE_RULES))
+    runs = days.withColumn("_run", run_number("level", "date", COUNTY))
+    peak = F.max(F.struct("rate", -F.unix_date("date"), "date"))
+    return (runs.groupBy("county", "_run", "level").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("days"), peak.alias("_peak"))
+        .select("county", "first_day", "last_day", "days", "level", F.col("_peak.rate").alias("peak_rate"),
+                F.col("_peak.date").alias("peak_day")))
+
+
+def county_trend_turning_day(spark: SparkSession, base: str) -> DataFrame:
+    """The day from which a second line fits a county's daily cases best, with both slopes."""
+    _, kept = _loaded(spark, base)
+    series = daily_cases(kept).withColumn("_last", F.max("date").over(_county_window())).where(F.col("date") < F.col("_last"))
+    return turning_point(series, "cases", "date", COUNTY).toDF("county", "turning_day", "slope_before", "slope_after")
+
+
+# A report this many days after an infection's first report is a new infection.
+REINFECTION_AFTER_DAYS = 90
+
+
+def infection_episodes(spark: SparkSession, base: str, after: int = REINFECTION_AFTER_DAYS) -> DataFrame:
+    """One row per person and infection, repeated reports of the same infection folded in.
+
+    The days count from an infection's first report, so each one decides where the
+    next begins: a person's distinct report days, whose number the calendar bounds,
+    are folded in order.
+    """
+    reports = Feeds(spark, base).case_reports.where(is_case() & F.col("reporteddate").isNotNull())
+    days = reports.groupBy("profileid").agg(F.array_sort(F.collect_set("reporteddate")).alias("days"))
+
+    def add(found, day):
+        current = F.get(found, F.size(found) - 1)
+        begins = F.size(found).eqNullSafe(F.lit(0)) | (F.datediff(day, current["first_day"]) >= after)
+        new = F.struct(day.alias("first_day"), day.alias("last_day"), F.lit(1).cast("long").alias("report_days"))
+        more = F.struct(current["first_day"].alias("first_day"), day.alias("last_day"),
+                        (current["report_days"] + 1).alias("report_days"))
+        earlier = F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0)))
+        return F.when(begins, F.concat(found, F.array(new))).otherwise(F.concat(earlier, F.array(more)))
+
+    none = F.array().cast("array<struct<first_day:date,last_day:date,report_days:bigint>>")
+    episodes = days.select("profileid", F.aggregate("days", none, add).alias("e"))
+    return episodes.select("profileid", "e", F.posexplode("e").alias("at", "one")).select(
+        "profileid", (F.col("at") + 1).alias("episode"), "one.*",
+        F.datediff("one.first_day", F.get("e", F.col("at") - 1)["first_day"]).alias("days_since_previous"))
+
+
+# ------------------------------------------------------------ nowcast
+
+def case_nowcast(spark: SparkSession, base: str, report_day: dt.date = dt.date(2021, 6, 15)) -> DataFrame:
+    """Cases that each day will have once late reports are in, as estimated on ``report_day``.
+
+    For every delay, the cases old enough to have shown it tell which share of those
+    known by then came just then.  A day's known cases are divided by the chance
+    that a case of its age is known already.
+    """
+    _, kept = _loaded(spark, base)
+    exported = F.date_from_unix_date(F.expr("CAST(unix_micros(exported_at) DIV 86400000000 AS INT)"))
+    today = F.lit(report_day)
+    cases = kept.where(is_case() & (F.col("reporteddate") <= today)).select(
+        "county", F.col("reporteddate").alias("date"), F.datediff(today, "reporteddate").alias("age"),
+        F.greatest(F.datediff(exported, "reporteddate"), F.lit(0)).alias("delay"),
+        F.coalesce(exported <= today, F.lit(False)).cast("long").alias("known"))
+    # a known case counts for the delays from its own up to its age
+    cells = cases.groupBy("age", "delay").agg(F.sum("known").alias("n"))
+    zero = F.lit(0).cast("long")
+    steps = cells.select(F.explode(F.array(
+        F.struct(F.col("delay").alias("d"), F.col("n").alias("hits"), F.col("n").alias("change")),
+        F.struct((F.col("age") + 1).alias("d"), zero.alias("hits"), (-F.col("n")).alias("change")),
+        F.struct(F.col("age").alias("d"), zero.alias("hits"), zero.alias("change")))).alias("s")).select("s.*")
+    by_day = steps.groupBy("d").agg(F.sum("hits").alias("hits"), F.sum("change").alias("change"))
+    # one row per number of days, so these windows are as small as the calendar
+    counted = by_day.withColumn("of", F.sum("change").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
+    late = 1 - F.when(F.col("of") > 0, F.col("hits") / F.col("of")).otherwise(0.0)
+    longer = Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    complete = counted.withColumn("late", late).select(
+        F.col("d").alias("age"), F.coalesce(F.product("late").over(longer), F.lit(1.0)).alias("complete"))
+    days = cases.groupBy("county", "date", "age").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("final"))
+    return days.join(complete, "age").select(
+        "county", "date", "known", "final", "complete", safe_ratio("known", "complete").alias("expected"))

@@ -19,7 +19,7 @@ from ..functions.numeric import safe_ratio
 from ..functions.rules import DIM_TOTAL
 from ..operators.aggregate import discrete_quantiles
 from ..operators.dedup import keep_first
-from ..operators.lookup import (census_table, county_lookup, match_county,
+from ..operators.lookup import (census_table, county_lookup, in_force, match_county,
                                 population)
 from ..operators.rolling import over_group, rolling
 from ..operators.spine import date_range_per_group, densify
@@ -278,3 +278,59 @@ def lab_turnaround_weekly(spark: SparkSession, base: str,
                     F.col("median_days").cast("int"), F.col("p90_days").cast("int"),
                     F.col("max").cast("int").alias("max_days"), F.col("slow_tests").cast("long"),
                     (F.col("slow_tests") * F.lit(100.0) / F.col("n")).alias("slow_pct"))
+
+
+# ------------------------------------------------------------ submitters
+
+def submitter_source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per submitter: its source class, its tests, and how many came before the class was in force.
+
+    Covers all submitters that sent tests or are listed.  Tests are counted once per
+    specimen, which also spreads a submitter with very many messages over all tasks.
+    """
+    f = Feeds(spark, base)
+    name = F.upper(F.trim("submitter"))
+    listed = f.submitter_sources.select(name.alias("submitter"), "source_class", "active_from").where(F.col("submitter") != "")
+    tests = (f.lab_tests.select(name.alias("submitter"), "specimen_id", "collectiondate")
+             .where(F.col("submitter") != "").distinct())
+    dated = in_force(tests, listed, "submitter", "active_from", "collectiondate", ["source_class"])
+    known = F.col("active_from_first").isNotNull() & F.col("collectiondate").isNotNull()
+    specimens = dated.groupBy("submitter", "specimen_id").agg(
+        F.max((known & F.col("source_class").isNotNull()).cast("int")).alias("in_force"),
+        F.max((known & F.col("source_class").isNull()).cast("int")).alias("too_early"),
+        F.min("collectiondate").alias("first_test"), F.max("collectiondate").alias("last_test"))
+    counts = specimens.groupBy("submitter").agg(
+        F.count("specimen_id").alias("tests"), F.sum("in_force").alias("in_force"), F.sum("too_early").alias("too_early"),
+        F.min("first_test").alias("first_test"), F.max("last_test").alias("last_test"))
+    source = listed.groupBy("submitter").agg(F.min(F.struct("active_from", "source_class")).alias("s"))
+    return (source.join(counts, "submitter", "full").na.fill(0, ["tests", "in_force", "too_early"])
+            .select("submitter", "s.source_class", "s.active_from", "tests", "in_force", "too_early", "first_test", "last_test"))
+
+
+# ------------------------------------------------------------ trailing persons
+
+#: Size of a day's sketch as a power of two: estimates then differ by 0.8 % as a rule.
+SKETCH = 14
+
+
+def persons_tested_7day_approx(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """About how many different persons were tested, and found positive, in the trailing seven days.
+
+    Persons can't be added up over days, but sketches can: each message goes into
+    the sketch of its county and day once, and a day's estimate comes from the
+    union of the sketches of its window.
+    """
+    f = Feeds(spark, base)
+    rows = match_county(f.lab_tests, "county", county_lookup(census_table(f.census_population)))
+    person = F.concat(*(F.concat(text_key(c), F.lit("\n")) for c in ("first_name", "last_name", "date_of_birth")))
+    known = rows.where(person.isNotNull()).select(
+        "county", F.col("dateadded").alias("date"), F.xxhash64(person).alias("person"),
+        (text_key("result") == "positive").alias("positive"))
+    daily = known.groupBy("county", "date").agg(
+        F.hll_sketch_agg("person", SKETCH).alias("persons"),
+        F.hll_sketch_agg(F.when(F.col("positive"), F.col("person")), SKETCH).alias("positives"))
+    windows = daily.withColumn("date", F.explode(F.sequence("date", F.date_add("date", days - 1))))
+    trailing = windows.groupBy("county", "date").agg(
+        *(F.hll_sketch_estimate(F.hll_union_agg(c)).cast("double").alias(c) for c in ("persons", "positives")))
+    return densify(trailing, date_range_per_group(daily, "date", COUNTY), COUNTY, fill={"persons": 0.0, "positives": 0.0}).select(
+        "county", "date", "persons", "positives")

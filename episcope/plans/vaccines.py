@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start, parse_mdy_padded
+from ..functions.dates import day_number, month_start, parse_mdy_padded
 from ..functions.keys import five_digit_zip, text_key
 from ..functions.numeric import safe_ratio, shortest_decimal, signif
 from ..functions.rules import (COVERAGE_RULES, DIM_AGE_GROUP, DIM_RACE, DIM_ZIP, JSN,
@@ -23,9 +23,11 @@ from ..operators.aggregate import LADDER, dose_counts, dose_ladder, with_ladder
 from ..operators.dedup import distinct_rows
 from ..operators.lookup import (census_table, county_lookup,
                                 eligible_population, match_county, population)
-from ..operators.rolling import cumulative, latest_n, position
+from ..operators.prefix import running_totals
+from ..operators.rolling import cumulative, latest_n, over_group, position, rolling
 from ..operators.spine import date_range_per_group, densify
 from ..sources.feeds import Feeds
+from ..sources.schemas import IMMUNIZATIONS
 
 COUNTY = ["county"]
 
@@ -442,3 +444,36 @@ def race_coverage_chart(spark: SparkSession, base: str) -> DataFrame:
     running = daily.select("county", "date", *[cumulative(name, "date", COUNTY).alias(name) for name in groups])
     return running.join(people, "county", "left").select(
         "county", "date", *[signif(safe_ratio(name, f"_{name}", 100.0, zero=0.0)).alias(name) for name in groups])
+
+
+# ------------------------------------------------------------ milestones and workload
+
+def dose_milestones(spark: SparkSession, base: str, every: int = 1000) -> DataFrame:
+    """The dose with which each county passed every ``every``-th dose, and the days this took.
+
+    Doses are numbered by date, person, dose number, then the rest of the row, with
+    running totals over sorted ranges: no task holds all doses of a county.
+    """
+    _, doses = _load(spark, base, dated=True)
+    doses = doses.withColumnRenamed("patient_county_raw", "patient_county")
+    order = ["vdate", "patient_id", "dosage_num", *(c for c in IMMUNIZATIONS.names if c not in ("patient_id", "dosage_num"))]
+    passed = (running_totals(doses, COUNTY, order, {"milestone": F.lit(1)}).where(F.col("milestone") % every == 0)
+              .select("county", "milestone", F.col("vdate").alias("date"), "patient_id", "dosage_num", "vaccination_code"))
+    first = doses.groupBy("county").agg(F.min("vdate").alias("since")).withColumn("milestone", F.lit(every).cast("long"))
+    before = passed.select("county", F.col("date").alias("since"), F.col("milestone") + every)
+    return (passed.join(before.toDF("county", "since", "milestone").unionByName(first), ["county", "milestone"])
+            .withColumn("days_taken", F.datediff("date", "since")).drop("since"))
+
+
+def clinic_workload_7day(spark: SparkSession, base: str) -> DataFrame:
+    """Doses and open days of each clinic in the trailing seven calendar days, on its days with doses."""
+    daily = (distinct_rows(Feeds(spark, base).immunizations)
+             .withColumn("date", parse_mdy_padded("vaccination_date")).where(F.col("date").isNotNull())
+             .groupBy("clinic_id", "date").agg(F.count("*").alias("doses")))
+    keys = ["clinic_id"]
+    week = daily.withColumn("_day", day_number("date")).withColumn("_open", F.lit(1)).select(
+        "*", rolling("doses", "_day", keys, frame="range").alias("doses_7d"),
+        rolling("_open", "_day", keys, frame="range").alias("open_days_7d"))
+    peak = over_group(F.max(F.struct("doses_7d", -F.col("_day"))), keys)
+    return week.select("clinic_id", "date", "doses", "doses_7d", "open_days_7d",
+                       (F.struct("doses_7d", -F.col("_day")) == peak).alias("busiest"))

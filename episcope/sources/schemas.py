@@ -63,6 +63,10 @@ VARIANT_SEQUENCES = _schema(
 VARIANT_LINEAGES = _schema(
     ("lineage", S), ("variant", S), ("classification", S))
 
+PERSON_RECORDS = _schema(
+    ("record_id", L), ("feed", S), ("event_date", D), ("result", S), ("first_name", S), ("last_name", S),
+    ("date_of_birth", S))
+
 FEEDS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
     "lab_tests": LAB_TESTS,
@@ -75,4 +79,5 @@ FEEDS: dict[str, StructType] = {
     "label_translations": LABEL_TRANSLATIONS,
     "variant_sequences": VARIANT_SEQUENCES,
     "variant_lineages": VARIANT_LINEAGES,
+    "person_records": PERSON_RECORDS,
 }

@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["case_reports", "lab_tests", "lab_rollup", "immunizations", "hospital_census",
-          "outbreaks", "census_population", "submitter_sources", "label_translations", "variant_sequences", "variant_lineages"]
+          "outbreaks", "census_population", "submitter_sources", "label_translations", "variant_sequences", "variant_lineages",
+          "person_records"]
 
 
 def data_dir(sf: str) -> str:

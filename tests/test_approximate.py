@@ -56,3 +56,21 @@ def test_persons_sketch_path_within_five_percent(spark):
     assert sum(1 for n in exact.values() if n >= 100) > 20
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
+
+
+def test_trailing_persons_within_five_percent_on_every_row(spark, sf001):
+    con = duckdb.connect()
+    for name in ("lab_tests", "census_population"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    exact = con.execute("""
+        WITH t AS (SELECT k.county, dateadded AS d, lower(trim(result)) = 'positive' AS positive,
+                          lower(trim(first_name)) || '|' || lower(trim(last_name)) || '|' || lower(trim(date_of_birth)) AS person
+                   FROM lab_tests t JOIN (SELECT DISTINCT county FROM census_population) k ON lower(trim(t.county)) = lower(trim(k.county))),
+        s AS (SELECT county, unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS day FROM t WHERE person IS NOT NULL GROUP BY county)
+        SELECT s.county, day, count(DISTINCT person), count(DISTINCT person) FILTER (positive)
+        FROM s LEFT JOIN t ON s.county = t.county AND d BETWEEN day - 6 AND day GROUP BY ALL""").fetchall()
+    found = {(r.county, r.date): (r.persons, r.positives) for r in labs.persons_tested_7day_approx(spark, sf001).collect()}
+    assert len(found) == len(exact)
+    for county, day, persons, positives in exact:
+        for about, n in zip(found[county, day], (persons, positives)):
+            assert abs(about - n) <= 0.05 * n, (county, day, about, n)

@@ -16,7 +16,8 @@ import compare
 from episcope.plans.sql import available, reference_sql
 
 MODULES = [importlib.import_module(f"episcope.plans.{m}")
-           for m in ("cases", "labs", "vaccines", "hospital", "outbreaks", "ingest", "upsert", "variants", "persons", "situation")] + [importlib.import_module("episcope.streaming.feeds")]
+           for m in ("cases", "labs", "vaccines", "hospital", "outbreaks", "ingest", "upsert", "variants", "persons", "situation",
+                    "identity", "bulletin")] + [importlib.import_module("episcope.streaming.feeds")]
 
 
 def query(name):
