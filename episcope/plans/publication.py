@@ -29,10 +29,12 @@ from ..operators.dedup import distinct_rows
 from ..operators.rolling import latest_n
 from ..sources import tables
 from ..sources.feeds import Feeds
-from . import cases, hospital, labs, outbreaks, vaccines
+from . import bulletin, cases, hospital, labs, outbreaks, situation, vaccines, variants
 from .ingest import output_root
 
-CSV = {"header": "true", "nullValue": "NA"}
+# Text may hold quotes, line breaks and leading spaces.
+CSV = {"header": "true", "nullValue": "NA", "escape": '"', "multiLine": "true",
+       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Published tables: name -> query.  Newest-first daily series also get a
 # short-range copy (name -> (query, date column, newest dates kept per group,
@@ -77,6 +79,15 @@ PUBLISHED = {
     "outbreaks_by_month": outbreaks.outbreaks_by_month,
     "outbreak_list_export": outbreaks.outbreak_list_export,
     "milestone_alert_table": outbreaks.milestone_alert_table,
+    "milestone_chart_series": outbreaks.milestone_chart_series,
+    "situation_summary_all_counties": situation.situation_summary_all_counties,
+    "monthly_case_sex_race_crosstab": cases.monthly_case_sex_race_crosstab,
+    "alert_episodes": cases.alert_episodes,
+    "vaccine_counts_table": vaccines.vaccine_counts_table,
+    "race_coverage_chart": vaccines.race_coverage_chart,
+    "hospital_admissions_weekly": hospital.hospital_admissions_weekly,
+    "variant_case_counts": variants.variant_case_counts,
+    "monthly_bulletin": bulletin.bulletin_table,
 }
 SHORT_RANGE = {
     "pcr_positivity_daily_30d": (labs.pcr_positivity_daily, "date", 30, ("county",)),
@@ -117,6 +128,18 @@ def shared_bases(spark: SparkSession, base: str) -> list[DataFrame]:
             distinct_rows(f.immunizations)]
 
 
+def write_both_languages(table: DataFrame, name: str, version: str,
+                         translations: DataFrame) -> list[tuple[str, str, str, int]]:
+    """Write one table in English, then its translation from what was written: (table, language, folder, rows) of both."""
+    en, es = f"{version}/en/{name}", f"{version}/es/{name}"
+    _newest_first(table).write.mode("errorifexists").options(**CSV).csv(en)
+    written = table.sparkSession.read.options(**CSV).csv(en)
+    text_columns = [c for c, kind in table.dtypes if kind == "string"]
+    translate_table(written, translations, text_columns).write.mode("errorifexists").options(**CSV).csv(es)
+    rows = written.count()
+    return [(name, "en", en, rows), (name, "es", es, rows)]
+
+
 def daily_publication_run(spark: SparkSession, base: str, root: str | None = None,
                           parallel: int = 8) -> DataFrame:
     """Rebuild every published table from the feeds under ``base`` in both languages.
@@ -134,15 +157,7 @@ def daily_publication_run(spark: SparkSession, base: str, root: str | None = Non
                       lambda s, b: latest_n(fn(s, b), col, n, list(keys)))()
 
     def publish(name: str) -> list[tuple[str, str, str, int]]:
-        en = f"{version}/en/{name}"
-        table = jobs[name](spark, base)
-        _newest_first(table).write.mode("errorifexists").options(**CSV).csv(en)
-        written = spark.read.options(**CSV).csv(en)
-        es = f"{version}/es/{name}"
-        text_columns = [c for c, kind in table.dtypes if kind == "string"]
-        translate_table(written, translations, text_columns).write.mode("errorifexists").options(**CSV).csv(es)
-        rows = written.count()
-        return [(name, "en", en, rows), (name, "es", es, rows)]
+        return write_both_languages(jobs[name](spark, base), name, version, translations)
 
     bases = [b.persist(StorageLevel.MEMORY_AND_DISK) for b in shared_bases(spark, base)]
     try:

@@ -1,5 +1,5 @@
 WITH {kept_doses},
-k AS (SELECT * FROM kd WHERE vdate IS NOT NULL),
+k AS (SELECT * FROM kd WHERE vdate IS NOT NULL AND age_at_1stvaccination >= 0),
 spine AS (SELECT county, unnest(generate_series(min(vdate), max(vdate), INTERVAL 1 DAY))::DATE AS date FROM k GROUP BY county),
 grp AS (SELECT DISTINCT county, category AS age_group, population FROM census_population WHERE dimension = 'age_group'),
 g AS (

@@ -348,8 +348,8 @@ def coverage_time_series_by_age(spark: SparkSession, base: str) -> DataFrame:
     """Daily cumulative full and at-least-one coverage per county and age group, gap-free."""
     census, doses = _load(spark, base, dated=True)
     groups = population(census, DIM_AGE_GROUP).withColumnRenamed("category", "age_group")
-    # doses without an age group still stretch the county's calendar
-    d = doses.withColumn("age_group", F.coalesce(vaccine_age_group("age_at_1stvaccination"), F.lit("unknown")))
+    # doses without an age belong to no group, so they don't stretch the county's calendar either
+    d = doses.withColumn("age_group", vaccine_age_group("age_at_1stvaccination")).where(F.col("age_group").isNotNull())
     daily = _daily_ladder(d, ["county", "age_group"]).select(
         "county", "age_group", "date", F.col("full").alias("f"),
         (F.col("p1") + F.col("m1") + F.col("j1")).alias("a"))

@@ -40,3 +40,29 @@ def test_short_range_copy_keeps_newest_dates_per_county(spark, scratch):
     for name, (fn, _, _, keys) in publication.SHORT_RANGE.items():
         if "county" in fn(spark, base).columns:
             assert "county" in keys, name
+
+
+def test_text_with_line_breaks_stays_one_row(spark, scratch):
+    table = spark.createDataFrame([("a\nb", " 1.5"), ('say "no"', None)], "note string, n string")
+    labels = spark.createDataFrame([("a\nb", "x\ny")], "term string, translation string")
+    listing = publication.write_both_languages(table, "notes", scratch, labels)
+    assert [(language, rows) for _, language, _, rows in listing] == [("en", 2), ("es", 2)]
+    es = spark.read.options(**publication.CSV).csv(listing[1][2])
+    assert {tuple(r) for r in es.collect()} == {("x\ny", " 1.5"), ('say "no"', None)}
+
+
+def test_every_report_is_published():
+    """Reports are the queries for readers; the others check feeds, list persons or rank places."""
+    from episcope.plans import cases, hospital, labs, outbreaks, situation, vaccines, variants
+    internal = {"bilingual_demographic_labels", "top_counties_by_incidence", "county_incidence_trend_fit", "age_specific_7day_rate",
+                "cases_tests_daily_joined", "weekly_county_report", "case_rate_vs_coverage_by_age", "case_reporting_delay",
+                "county_trend_turning_day", "infection_episodes", "case_nowcast", "drop_first_report_dates", "lab_rollup_validation",
+                "persons_tested_weekly", "persons_tested_weekly_approx", "positivity_by_source_weekly", "lab_turnaround_weekly",
+                "submitter_source_audit", "persons_tested_7day_approx", "surplus_dose_patients", "first_dose_only_persons",
+                "clinic_daily_doses_last7", "top_clinics_by_month", "first_dose_age_quantiles_approx", "monthly_dose_statistics",
+                "weekly_dose_blocks", "dose_milestones", "clinic_workload_7day", "facility_census_filled", "facility_census_backfilled"}
+    queries = {name for module in (cases, hospital, labs, outbreaks, situation, vaccines, variants) for name, fn in vars(module).items()
+               if not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+               and list(getattr(fn, "__annotations__", {}))[:2] == ["spark", "base"] and fn.__annotations__["return"] == "DataFrame"}
+    shared = {"rollup_rows", "specimens_by_source", "submitter_classes", "testing_rates", "lab_messages"}  # parts of several queries
+    assert queries - internal - shared == set(publication.PUBLISHED) - {"monthly_bulletin"}

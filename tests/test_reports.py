@@ -107,6 +107,13 @@ def test_milestones_name_the_dose_and_the_days_since_the_last(spark, feeds):
         (2, D(2021, 1, 1), "p00001", 0), (4, D(2021, 1, 5), "p00003", 4), (6, D(2021, 2, 1), "p00005", 27)]
 
 
+def test_doses_without_an_age_leave_the_calendar_alone(spark, feeds):
+    doses = [{**dose, "age_at_1stvaccination": age} for dose, age in zip(dose_rows(*(D(2021, 1, d) for d in (1, 3, 4, 9))), (None, 25, 25, None))]
+    base = feeds(census_population=people("Asper", "age_group", **{"20-29": 10}), immunizations=doses)
+    found = vaccines.coverage_time_series_by_age(spark, base).orderBy("date").collect()
+    assert [(r.date.day, r.first_cum, r.atleast1_pct) for r in found] == [(3, 1, 10.0), (4, 2, 20.0)]
+
+
 def test_workload_counts_calendar_days_not_open_days(spark, feeds):
     base = feeds(immunizations=dose_rows(D(2021, 1, 1), D(2021, 1, 1), D(2021, 1, 7), D(2021, 1, 8), D(2021, 3, 1)))
     found = vaccines.clinic_workload_7day(spark, base).orderBy("date").collect()
