@@ -130,7 +130,10 @@ def find_private(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
     known_in = find_entities(rows_of(docs, "text", text_key().alias("key")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}._%+@-])(?:"), F.array_join(F.map_keys("terms"), "|"),
                        F.lit(r")(?!\.?[\p{L}\p{M}\p{N}_%+@-])"))
-    found = known_in.join(by_text, "key", "left").withColumn(
+    # only texts that may hold such a word meet the words; all others stay where they are
+    may_hold = maybe_in(F.col("key"), key_filter(by_text, "key"))
+    others = known_in.where(~may_hold).withColumn("terms", F.lit(None).cast(by_text.schema["terms"].dataType))
+    found = known_in.where(may_hold).join(by_text, "key", "left").unionByName(others).withColumn(
         "matches", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))))
     revealing = F.filter(_located(F.col("text"), pattern, F.col("matches")), lambda term: ~F.exists(
         "entities", lambda entity: (entity.start < term.end) & (term.start < entity.end)))
