@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episcope.llm.tokens import byte_bpe
+from episcope.llm.tokens import byte_bpe, ordinary_ids
 
 #: Reserved ids behind the vocabulary, and their form in plain text.
 CONTROL = {50256: "<|turn|>", 50257: "<|text|>", 50258: "<|end|>"}
@@ -54,10 +54,9 @@ def format_chats(turns: DataFrame, tokenizer_dir: str | None = None, learn: str
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer_dir).encode_ordinary
         for batch in batches:
             roles, texts = (batch.column(i).to_pylist() for i in (2, 3))
-            packed = [[np.array(encode(escape(s)), "<u4").tobytes() for s in column] for column in (roles, texts)]
+            packed = [[np.array(ordinary_ids(escape(s), tokenizer_dir), "<u4").tobytes() for s in column] for column in (roles, texts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(x, pa.binary()) for x in packed)],
                                              names=["conv_id", "turn", "role", "text", "role_ids", "text_ids"])
 

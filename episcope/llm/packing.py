@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.llm.common import table
-from episcope.llm.tokens import byte_bpe
+from episcope.llm.tokens import token_ids
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -109,11 +109,10 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 2048, n_
         docs = docs.orderBy(order, "doc_id", F.xxhash64("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer_dir).encode_ordinary
         windows = Windows(size, n_open, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                windows.add(doc_id.as_py(), np.array([*encode(text.as_py() or ""), end_id], "<u4"))
+                windows.add(doc_id.as_py(), np.array([*token_ids(text.as_py() or "", tokenizer_dir), end_id], "<u4"))
                 if len(windows.closed) >= 1000:
                     yield windows.take()
         windows.merge()

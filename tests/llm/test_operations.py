@@ -8,16 +8,18 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from episcope.llm import chat, exact_dedup, jaccard, lines, mixing, nearest, packing, privacy, quality, wordpiece
 from episcope.llm.common import saved
-from episcope.llm.tokens import byte_bpe, tokenizer_path
+from episcope.llm.tokens import byte_bpe, ordinary_ids, token_ids, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, hash string"
 
@@ -53,6 +55,25 @@ def test_every_operation_takes_odd_and_empty_tables(spark):
         assert quality.drop_poor(docs, labels).count() == n
 
 
+def test_base_spans_match_the_patterns_applied_one_by_one(spark):
+    """All strings here are random, not anyone's data."""
+    rng = random.Random(7)
+    parts = ["a.b", "@", "x-y", ".", "1", "23", "300", "4111", " ", "-", "+", "(", ")", "é", "\n", "4111 1111 1111 1111", "+41 44 123 45 67", "10.0.0.1"]
+    texts = [(i, "".join(rng.choices(parts, k=rng.randrange(25)))) for i in range(1500)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(x) <= 255 for x in s.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(d := re.sub("[^0-9]", "", s)) <= 19 and luhn(d)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(re.sub("[^0-9]", "", s)) <= 15)}
+    want = {i: sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(rules.values()) for m in re.finditer(pattern, text)
+                      if valid(m[0])) for i, text in texts}
+    found = privacy.find_private(documents(spark, texts)).select("doc_id", "spans").collect()
+    assert {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans if s.kind < 4] for r in found} == want
+
+
 def test_private_spans_and_revealing_terms(spark):
     card = "4111 1111 1111 1111"
     texts = [(0, f"é mail a.b@x.org, ip 10.0.0.1 and 300.1.1.1, card {card}, call +41 (44) 123-45-67.")]
@@ -80,6 +101,16 @@ def test_shared_lines_go_everywhere(spark):
     assert found[99].text == "\nÉ\né"
 
 
+def test_token_ids_equal_those_of_the_vocabulary_file():
+    library = Tokenizer.from_file(tokenizer_path(None, "byte_bpe_50k.json"))
+    rng = random.Random(9)
+    parts = ["<|endoftext|>", " ", "\n", "  ", "word", "é", "'s", "12", "!?", "\x1c", "\u3000", "<|", " " * 60000, "\n" * 70001]
+    texts = ["<|endoftext|> x", " " * 2_000_000, "a" + "\t" * 2_000_000 + " b"] + ["".join(rng.choices(parts, k=9)) for _ in range(60)]
+    for text in texts:
+        assert token_ids(text) == library.encode(text, add_special_tokens=False).ids
+    assert byte_bpe().decode(ordinary_ids(texts[0])) == texts[0]
+
+
 def test_packing_round_trip(spark):
     texts = [(i, " ".join(words(i, 10 + 37 * i % 3000))) for i in range(60)]
     pieces = packing.pack(documents(spark, texts), n_open=4).toPandas()
