@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from episcope.llm.common import restored, rows_of, table, text_key
 
@@ -42,6 +44,18 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["text_key", "position", "hash", "first"])
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines at the dropped positions; null stays null."""
+    kept = []
+    for text, positions in zip(texts, dropped):
+        if text is not None:
+            gone = set(positions)
+            text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+        kept.append(text)
+    return pd.Series(kept, dtype=object)
+
+
 def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """``docs`` with ``text`` free of widely shared lines, and two more columns.
 
@@ -60,11 +74,10 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     shared = lines.where("first").groupBy("hash").count().where(F.col("count") >= min_documents).select("hash")
     dropped = (lines.join(shared, "hash", "left_semi").groupBy("text_key")
                .agg(F.collect_set("position").alias("dropped")))
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda line, i: ~F.array_contains("dropped", i))
+    changed = F.col("dropped").isNotNull()
     return restored(whole.join(dropped, "text_key", "left"), docs,
-                    text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-                    n_lines=F.size(split).cast("long"),
+                    text=F.coalesce(_without(F.when(changed, F.col("text")), F.col("dropped")), F.col("text")),
+                    n_lines=F.size(F.split("text", "\n")).cast("long"),
                     n_dropped=F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
 
 

@@ -108,13 +108,19 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, position: str |
     keeps its first words as they stand.  Rows without words are left out, since
     they add nothing to a mix.
     """
-    plan = plan_mix(docs, share, most).where("taken > 0").select(
-        F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("text_hash").alias("hash"),
-        "size", "taken", "positions").dropDuplicates(["id", "from", "hash"])
-    rows = rows_of(docs, F.col("doc_id").cast("long").alias("doc_id"), "source", "text", F.xxhash64("text").alias("hash"))
-    joined = rows.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from"))
-                       & (rows.hash == plan.hash))
-    entries = joined.select("row", "text", "size", "taken", F.posexplode("positions").alias("pass", "position"))
+    keys = ["id", "from", "hash"]
+    share_of_copy = F.when(F.col("taken") > 0, F.struct("taken", "positions"))
+    plan = plan_mix(docs, share, most).groupBy(
+        F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("text_hash").alias("hash")).agg(
+        F.any_value("size").alias("size"), F.count("*").alias("n_copies"), F.collect_list(share_of_copy).alias("shares"))
+    rows = rows_of(docs, F.col("doc_id").cast("long").alias("doc_id"), "source", "text", F.xxhash64("text").alias("text_hash"))
+    joined = rows.join(plan.where(F.size("shares") > 0), F.col("doc_id").eqNullSafe(F.col("id"))
+                       & F.col("source").eqNullSafe(F.col("from")) & (F.col("text_hash") == F.col("hash")))
+    # repeated rows are numbered, so that each takes the share of one of them
+    repeated = joined.where("n_copies > 1").withColumn("copy", F.row_number().over(W.partitionBy(*keys).orderBy("n_copies")) - 1)
+    each = joined.where("n_copies = 1").withColumn("copy", F.lit(0)).unionByName(repeated)
+    entries = (each.withColumn("part", F.get("shares", F.col("copy"))).select(
+        "row", "text", "size", F.col("part.taken").alias("taken"), F.posexplode("part.positions").alias("pass", "position")))
     words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
     first_words = F.concat(F.lit(f"^(?:{SPACE}*+{WORD}+){{"), words, F.lit("}+"))
     text = F.when(words == F.col("size"), F.col("text")).otherwise(F.regexp_substr("text", first_words))

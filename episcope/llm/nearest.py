@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from episcope.llm.common import table
+from episcope.llm.common import saved, table
 
 #: Vectors on which the index is fitted, at most, and the sampled vectors per list.
 SAMPLE, PER_LIST = 65_536, 64
@@ -28,17 +28,21 @@ YARDSTICK = 8192
 VECTORS, QUERIES = 4096, 2048
 #: Columns per block, and how far a partial distance may mislead (in its standard errors).
 COLUMNS, CONFIDENCE = 16, 2.1
+#: Vectors share an index if their lengths differ by a factor below this power of two.
+BAND = 8
 
 
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (floats) of the rows that can be compared.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null
-    or non-finite component, take no part.
+    or non-finite component, take no part.  Of rows that share an id, the one with
+    the smallest vector does.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-            .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)))
+            .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+            .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 class Index:
@@ -85,7 +89,11 @@ class Index:
 
     def rotated(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Vectors with the added component, rotated, so that any columns are a random sample."""
-        rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.longest ** 2 - (vectors ** 2).sum(1)))
+        # lengths up to 1, so that 32-bit floats hold the squares of any vectors; a query's length changes no order
+        vectors = vectors / (np.abs(vectors).max(1, keepdims=True) if query else self.longest)
+        if query:
+            vectors = vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
+        rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(1)))
         return (np.column_stack([vectors, rest]) @ self.rotation).astype(np.float32)
 
     def distances(self, points: np.ndarray) -> np.ndarray:
@@ -142,23 +150,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, recall: float
 
     The index is fitted on `SAMPLE` vectors at most; every vector is
     indexed.  Long lists are split into parts of bounded size, so vectors that
-    repeat a million times are shared among tasks.  Vectors of different
-    lengths can't be compared: each length has an index of its own.
+    repeat a million times are shared among tasks.  Vectors with different numbers
+    of components can't be compared, and very long ones would blur the distances
+    of all others: each such kind has an index of its own.
     """
-    spark = vectors.sparkSession
-    rows, queries = usable(vectors), usable(queries)
-    n_rows, widths, longest = rows.agg(F.count("*"), F.collect_set(F.size("embedding")), F.max(F.sqrt(F.aggregate(
-        "embedding", F.lit(0.0), lambda total, x: total + x * x)))).first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not n_rows:
-        return spark.createDataFrame([], schema)
-    if len(widths) > 1:
-        return functools.reduce(DataFrame.unionByName, [
-            nearest(*(frame.where(F.size("embedding") == width) for frame in (rows, queries)), top, recall)
-            for width in sorted(widths)])
+    largest = F.array_max(F.transform("embedding", F.abs))
+    length = largest * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) ** 2))
+    rows = saved(usable(vectors).withColumns({"width": F.size("embedding"), "length": length}), "vectors")
+    queries = saved(usable(queries).withColumn("width", F.size("embedding")), "query-vectors")
+    band = F.floor(F.log2("length") / BAND).cast("int")
+    kinds = rows.groupBy("width", band.alias("band")).agg(F.count("*"), F.max("length")).collect()
+    found = [_nearest(rows.where((F.col("width") == width) & (band == own)).select("vec_id", "embedding"),
+                      queries.where(F.col("width") == width).select("vec_id", "embedding"), n_rows, longest, top, recall)
+             for width, own, n_rows, longest in sorted(kinds)]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (functools.reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score"))
+
+
+def _nearest(rows: DataFrame, queries: DataFrame, n_rows: int, longest: float, top: int, recall: float) -> DataFrame:
+    """The best ``top`` of each list part and query among vectors of one width and similar length, or more."""
+    spark = rows.sparkSession
     picked = [r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toLocalIterator()]
     index = Index(np.array(picked, np.float32), n_rows, longest, top, recall)
-    same = F.size("embedding") == widths[0]
 
     def assigned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -182,7 +198,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, recall: float
                 read &= sizes > 0
                 yield frame.assign(limit=index.limits(turned, read), list=[np.flatnonzero(lists) for lists in read])
 
-    asked = (queries.where(same).mapInPandas(probed, "vec_id long, embedding array<double>, limit double, list array<int>")
+    asked = (queries.mapInPandas(probed, "vec_id long, embedding array<double>, limit double, list array<int>")
              .select("vec_id", "embedding", "limit", F.explode("list").alias("list")))
     parts = spark.createDataFrame([(i, int(-(-size // VECTORS))) for i, size in enumerate(sizes) if size],
                                   "list int, parts int")
@@ -208,12 +224,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, recall: float
         return pairs[pairs.groupby("query_id").cumcount() < top]
 
     keys = ["list", "parts", "query_parts"]
-    found = (dealt(listed, "parts", "query_parts").groupBy(*keys)
-             .cogroup(dealt(asked, "query_parts", "parts").groupBy(*keys))
-             .applyInPandas(compared, "query_id long, vec_id long, score double"))
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (dealt(listed, "parts", "query_parts").groupBy(*keys)
+            .cogroup(dealt(asked, "query_parts", "parts").groupBy(*keys))
+            .applyInPandas(compared, "query_id long, vec_id long, score double"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

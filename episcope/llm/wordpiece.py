@@ -23,6 +23,8 @@ from episcope.llm.tokens import tokenizer_path
 END = "</w>"
 #: Words whose counts a worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Letters of the longest word that is remembered.
+SHORT = 64
 
 
 class PieceCounter:
@@ -116,9 +118,11 @@ def count_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
                 for word in words:
                     n = known.get(word)
                     if n is None:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        n = known[word] = count(word.encode().decode("latin-1").translate(letters) + END)
+                        n = count(word.encode().decode("latin-1").translate(letters) + END)
+                        if len(word) <= SHORT:
+                            if len(known) >= REMEMBERED:
+                                known.clear()
+                            known[word] = n
                     total += n
                 n_words.append(len(words))
                 n_tokens.append(total)

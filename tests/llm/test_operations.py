@@ -101,6 +101,12 @@ def test_shared_lines_go_everywhere(spark):
     assert found[99].text == "\nÉ\né"
 
 
+def test_many_shared_lines_take_no_longer_per_line(spark):
+    shared = "\n".join(f"line {i}" for i in range(100_000))
+    found = lines.drop_shared_lines(documents(spark, [(i, f"{shared}\nown {i}\n{shared}") for i in range(10)])).collect()
+    assert {(r.text, r.n_lines, r.n_dropped) for r in found} == {(f"own {i}", 200_001, 200_000) for i in range(10)}
+
+
 def test_token_ids_equal_those_of_the_vocabulary_file():
     library = Tokenizer.from_file(tokenizer_path(None, "byte_bpe_50k.json"))
     rng = random.Random(9)
@@ -162,6 +168,12 @@ def test_mix_reaches_its_targets(spark):
     assert mixed == plan.taken.sum()
 
 
+def test_repeated_rows_take_a_share_each(spark):
+    texts = [(i % 7, "one two three four five") for i in range(1, 60)] + [(None, "no id")] * 5
+    plan = mixing.plan_mix(documents(spark, texts)).agg(F.sum("taken")).first()[0]
+    assert mixing.mix(documents(spark, texts)).agg(F.sum(F.size(F.split("text", " ")))).first()[0] == plan
+
+
 def test_similar_groups_match_brute_force(spark):
     rng = random.Random(5)
     texts = []
@@ -231,6 +243,22 @@ def test_nearest_recall_and_unusable_vectors(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_repeated_rows_and_one_huge_vector_crowd_out_no_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((1500, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2 + [(5001, [1e20] * 16)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(df, df.where("vec_id % 100 = 0"), top=10).toPandas()
+    assert found.groupby("query_id").vec_id.nunique().eq(10).all() and found.query_id.nunique() == 15
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = np.append(vectors @ vectors[query], 1e20 * vectors[query].sum())
+        scores[query] = -np.inf
+        hits += len({*own.vec_id.replace(5001, 1500)} & {*np.argsort(-scores)[:10]})
+    assert hits / len(found) >= 0.9
+    assert nearest.nearest(df.limit(0), df).count() == 0
+
+
 def test_vectors_of_each_length_find_their_own(spark):
     rows = [(i, [1.0, float(i)] + [0.5] * (i % 3 == 0)) for i in range(1, 31)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
