@@ -20,12 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from episcope.llm.common import key_filter, maybe_in, restored, rows_of, saved, table
-from episcope.llm.components import components
+from episcope.operators.components import components
+from episcope.operators.prefix import running_totals
 
 SHINGLE = 5
 #: Two sets link when SHARED_A * overlap >= SHARED_B * (size + size): a Jaccard index of 0.75.
@@ -299,33 +300,23 @@ def _linked(pairs: DataFrame, docs: DataFrame, measured: DataFrame) -> DataFrame
     return pairs.join(one, "a").join(two, "b").select("a", "b", "a_set", "b_set").mapInArrow(_overlap, PAIR)
 
 
-def _cells(rows: DataFrame, key: str, group: str | None = None) -> DataFrame:
+def _cells(rows: DataFrame, key: str, group: str | None = None, open_above_zero: str | None = None) -> DataFrame:
     """``rows`` in cells (``first``, ``second``) of bounded size, for comparing all rows of a ``key``.
 
     Any two rows whose sizes can link meet in one cell.  Its rows are two blocks,
     of ``side`` 0 and 1, or one block that is to be compared with itself.  Blocks
-    that hold one and the same ``group`` only don't meet.
+    that hold one and the same ``group`` only don't meet, nor do blocks in which no
+    two values of ``open_above_zero`` have a sum above zero.
     """
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, last, held = (TaskContext.get().partitionId() << 33) - 1, None, 0
-        for batch in batches:
-            blocks = []
-            for name in batch.column(key).to_pylist():
-                if name != last or held == BLOCK:
-                    block, last, held = block + 1, name, 0
-                held += 1
-                blocks.append(block)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "block"])
-
-    order = (key, *([group] if group else []), "size", "set_id")
-    blocks = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        numbered, rows.schema.add("block", "long")), "blocks")
+    order = [c for c in (group, open_above_zero, "size", "set_id") if c]
+    block = F.struct(key, F.floor((F.col("place") - 1) / BLOCK).alias("number"))
+    blocks = saved(running_totals(rows, [key], order, {"place": F.lit(1)}).withColumn("block", block).drop("place"), "blocks")
     ranges = blocks.groupBy(key, "block").agg(F.struct(
-        F.min("size").alias("low"), F.max("size").alias("high"),
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max(open_above_zero or F.lit(1)).alias("top"),
         *([F.min(group).alias("group"), F.max(group).alias("last_group")] if group else [])).alias("range"))
     one, two = F.col("one"), F.col("two")
     meet = ((F.col("first") <= F.col("second")) & (SHARED_B * two.low <= (SHARED_A - SHARED_B) * one.high)
-            & (SHARED_B * one.low <= (SHARED_A - SHARED_B) * two.high))
+            & (SHARED_B * one.low <= (SHARED_A - SHARED_B) * two.high) & (one.top + two.top > 0))
     if group:
         meet &= (F.least(one.group, two.group) != F.greatest(one.last_group, two.last_group))
     grid = (ranges.select(key, F.col("block").alias("first"), F.col("range").alias("one"))
@@ -335,14 +326,20 @@ def _cells(rows: DataFrame, key: str, group: str | None = None) -> DataFrame:
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and its difference from the first set of its group, in place of both sets."""
+    """Each set's size and its difference from the first set of its group, in place of both sets.
+
+    Two sets differ at most by what each of them differs from the first one.  So
+    they surely link if the sum of their ``spread`` is not above zero.
+    """
     for batch in batches:
         pairs = [(np.frombuffer(own, np.uint64), np.frombuffer(first, np.uint64))
                  for own, first in zip(_texts(batch, "members"), _texts(batch, "first_members"))]
+        apart = [np.setxor1d(*pair, assume_unique=True) for pair in pairs]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("component", "set_id", "copies")), pa.array([len(own) for own, _ in pairs], pa.int32()),
-             pa.array([np.setxor1d(*pair, assume_unique=True).tobytes() for pair in pairs], pa.binary())],
-            names=["component", "set_id", "copies", "size", "apart"])
+             pa.array([found.tobytes() for found in apart], pa.binary()),
+             pa.array([SHARED_A * len(found) - len(own) for found, (own, _) in zip(apart, pairs)], pa.int32())],
+            names=["component", "set_id", "copies", "size", "apart", "spread"])
 
 
 def _meeting(rows: pa.Table) -> pa.Table:
@@ -384,7 +381,7 @@ def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
 
 
 def _inside(rows: pa.Table, pairs: bool) -> pa.Table:
-    """A cell of one group -> its links (a, b), or else how many documents each set links to (set_id, n)."""
+    """A cell of one group -> its links (a, b), or else how many documents each set links to, but for sure links (set_id, n)."""
     side, own, size, copies = (rows.column(c).to_numpy() for c in ("side", "set_id", "size", "copies"))
     apart = [np.frombuffer(found, np.uint64) for found in rows.column("apart").to_pylist()]
     one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
@@ -397,12 +394,29 @@ def _inside(rows: pa.Table, pairs: bool) -> pa.Table:
         a, b = np.nonzero(np.triu(link, 1) if alone else link)
         a, b = own[one[a]], own[two[b]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    spread = rows.column("spread").to_numpy().astype(np.int64)
+    link &= spread[one][:, None] + spread[two] > 0
     if alone:
         np.fill_diagonal(link, False)
         return pa.table({"set_id": own[one], "n": link @ copies[one]})
     return pa.table({"set_id": np.r_[own[one], own[two]], "n": np.r_[link @ copies[two], link.T @ copies[one]]})
 
 
+def _sure_links(rows: DataFrame) -> DataFrame:
+    """How many documents each set surely links to within its group, without comparing any: set_id, n.
+
+    The documents are counted by spread, of which a group has no more values than
+    its largest set has shingles; a running total tells how many lie low enough.
+    """
+    counts = rows.select("component", F.col("spread").alias("at"), "copies").unionByName(
+        rows.select("component", (-F.col("spread")).alias("at"), F.lit(0).cast("long").alias("copies")))
+    below = W.partitionBy("component").orderBy("at").rowsBetween(W.unboundedPreceding, W.currentRow)
+    totals = (counts.groupBy("component", "at").agg(F.sum("copies").alias("n"))
+              .select("component", (-F.col("at")).alias("spread"), F.sum("n").over(below).alias("n")))
+    own = F.when(F.col("spread") <= 0, F.col("copies")).otherwise(0)
+    return rows.join(totals, ["component", "spread"]).select("set_id", (F.col("n") - own).alias("n"))
+
+
 class Search(NamedTuple):
     """What the search for links leaves behind."""
 
@@ -427,13 +441,16 @@ class Search(NamedTuple):
         whole = _members(placed.select("set_id"), self.docs, self.measured)
         rows = (placed.join(whole, "set_id").join(self.copies(), "set_id")
                 .join(whole.select(F.col("set_id").alias("component"), F.col("members").alias("first_members")), "component")
-                .mapInArrow(_differences, "component long, set_id long, copies long, size int, apart binary"))
+                .mapInArrow(_differences, "component long, set_id long, copies long, size int, apart binary, spread int"))
+        rows = saved(rows, "differences")
 
         def compared(cell: pa.Table) -> pa.Table:
             return _inside(cell, pairs)
 
-        return _cells(saved(rows, "differences"), "component").groupBy("first", "second").applyInArrow(
-            compared, PAIR if pairs else "set_id long, n long")
+        if pairs:
+            return _cells(rows, "component").groupBy("first", "second").applyInArrow(compared, PAIR)
+        return _cells(rows, "component", open_above_zero="spread").groupBy("first", "second").applyInArrow(
+            compared, "set_id long, n long").unionByName(_sure_links(rows))
 
     def n_links(self) -> DataFrame:
         """To how many other documents a document with this set links: set_id, n_links."""
