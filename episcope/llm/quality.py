@@ -2,16 +2,28 @@
 
 One view sees the words and signs of the text, the other only the page around
 it: source, language, size, layout.  Each is trained on labelled documents,
-then both label a pool of unlabelled ones; what one is sure of becomes training
-data for the other.  After some rounds the views are calibrated together on
+then both judge all unlabelled ones; what either is sure of becomes training
+data for both.  After some rounds the views are calibrated together on
 held-out labels, and the result scores every document.
+
+The unlabelled documents may be the whole corpus, so a round reads them once:
+each partition goes through its documents in small steps, starting from what the
+labels taught, and the partitions' weights are averaged.  A view may be sure and yet
+wrong about what it can't see, so held-out labels tell when a view counts as sure
+and how far it follows the lessons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +35,12 @@ CONTENT_BITS, PAGE_BITS = 15, 10
 #: Partitions of the training rows: they are few, and every step of a fit visits each partition.
 #: The sums of up to four partitions are added up without a shuffle.
 PARTS = 4
+#: Documents per step through a partition, and the size of a step.
+STEP, RATE = 64, 0.05
+#: Shares of the way from the labels' weights to the lessons' weights among which held-out labels decide.
+WAYS = (0, 0.1, 0.25, 0.5, 1)
+#: Weights are averaged in pieces of this many.
+PIECE = 1024
 
 
 def _share(part: str, size: Column) -> Column:
@@ -46,10 +64,77 @@ def with_views(docs: DataFrame) -> DataFrame:
     return content.transform(page.transform(measured)).drop("_words", "_tokens", *numbers)
 
 
+def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each sparse vector's entries end, their indices and their values."""
+    indices = vectors.field("indices")
+    ends = np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False))
+    return ends, indices.flatten().to_numpy(), vectors.field("values").flatten().to_numpy()
+
+
+def _log_odds(weights: np.ndarray, ends: np.ndarray, index: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Weighted sum of each vector; the last weight is the intercept."""
+    row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    return np.bincount(row, weights[index] * value, len(ends)) + weights[-1]
+
+
+def _margin(vector: Column, weights: np.ndarray) -> Column:
+    """Log-odds that a view with these weights gives a document."""
+    @F.arrow_udf("double")
+    def margin(vectors: pa.Array) -> pa.Array:
+        return pa.array(_log_odds(weights, *_entries(vectors)))
+
+    return margin(F.unwrap_udt(vector))
+
+
+def _learn(lessons: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """``weights`` after one reading of ``lessons`` (``vector``, and a 0/1 ``label``) of any number.
+
+    Weights that saw large gradients move in smaller steps.  A partition counts
+    by its number of lessons; without any lesson the weights stay.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen, n = weights.copy(), np.ones(len(weights)), 0
+        for batch in batches:
+            ends, index, value = _entries(batch.column("vector"))
+            label = batch.column("label").to_numpy()
+            for start in range(0, len(ends), STEP):
+                first, last = ends[start - 1] if start else 0, ends[min(start + STEP, len(ends)) - 1]
+                here, at, by = ends[start:start + STEP] - first, index[first:last], value[first:last]
+                error = 1 / (1 + np.exp(-np.clip(_log_odds(own, here, at, by), -30, 30))) - label[start:start + STEP]
+                slope = np.bincount(at, np.repeat(error, np.diff(here, prepend=0)) * by, len(own))
+                slope[-1] = error.sum()
+                seen += slope ** 2
+                own -= RATE * slope / np.sqrt(seen)
+            n += len(ends)
+        if n:
+            pieces = [own[i:i + PIECE] for i in range(0, len(own), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([float(n)] * len(pieces)),
+                                              pa.array(pieces, pa.list_(pa.float64()))], names=["piece", "n", "weights"])
+
+    mean = Summarizer.metrics("mean").summary(array_to_vector("weights"), F.col("n"))
+    pieces = (lessons.select(F.unwrap_udt("vector").alias("vector"), "label")
+              .mapInArrow(read, "piece int, n double, weights array<double>")
+              .groupBy("piece").agg(vector_to_array(mean["mean"]).alias("weights")).orderBy("piece").collect())
+    return np.concatenate([piece.weights for piece in pieces]) if pieces else weights
+
+
+def _sure_beyond(margin: np.ndarray, label: np.ndarray, sure: float) -> float:
+    """The least log-odds from which on this share of the documents has label 1; infinite without enough of them."""
+    order = np.argsort(-margin)
+    right = np.cumsum(label[order]) / np.arange(2, len(label) + 2)
+    return margin[order][np.flatnonzero(right >= sure)[-1]] if (right >= sure).any() else np.inf
+
+
+def _in_order(margin: np.ndarray, label: np.ndarray) -> float:
+    """How often a document of label 1 lies above one of label 0."""
+    ones, zeros = margin[label == 1], np.sort(margin[label == 0])
+    return float(np.searchsorted(zeros, ones).mean() / len(zeros))
+
+
 class Classifier:
-    """The trained views and the model that joins them."""
+    """The weights of the trained views and the model that joins them."""
 
-    def __init__(self, views: dict[str, LogisticRegressionModel], joined: LogisticRegressionModel) -> None:
+    def __init__(self, views: dict[str, np.ndarray], joined: LogisticRegressionModel) -> None:
         self.views, self.joined = views, joined
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -59,11 +144,9 @@ class Classifier:
         return restored(scored, docs, score=vector_to_array("_probability")[1])
 
 
-def _margins(views: dict[str, LogisticRegressionModel], rows: DataFrame) -> DataFrame:
+def _margins(views: dict[str, np.ndarray], rows: DataFrame) -> DataFrame:
     """Log-odds of each view, also as one vector."""
-    for view, model in views.items():
-        rows = (model.setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("").transform(rows)
-                .withColumn(f"{view}_margin", vector_to_array("_raw")[1]).drop("_raw"))
+    rows = rows.withColumns({f"{view}_margin": _margin(F.col(view), weights) for view, weights in views.items()})
     return VectorAssembler(inputCols=[f"{view}_margin" for view in VIEWS], outputCol="_margins").transform(rows)
 
 
@@ -72,44 +155,55 @@ def _first(ids: DataFrame, n: int) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(n)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, pool: int = 8000, rounds: int = 2,
-          sure: float = 3.0) -> Classifier | None:
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, rounds: int = 2,
+          sure: float = 0.95) -> Classifier | None:
     """Co-train the two views; None if the labels don't hold both classes.
 
     ``labels`` has doc_id and a 0/1 ``label``; null ones are ignored, and of
     several for one document the lowest counts.  At most ``max_labelled``
-    labelled documents are used, one in five of them for calibration, and at
-    most ``pool`` unlabelled ones.  A view is sure where its log-odds are
-    beyond ``sure``; where the views are sure of opposites, neither teaches.
+    labelled documents are used, one row for each id, and one in five of them for calibration.  All other
+    documents count as unlabelled, and every round judges them all.  A view is sure
+    of log-odds from which on it is right about this share of the held-out documents;
+    where the views are sure of opposites, there is no lesson.
     """
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
-    others = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left_anti")
-    picked = _first(known, max_labelled).unionByName(
-        _first(others, pool).withColumn("label", F.lit(None).cast("int")))
-    rows = saved(with_views(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(picked), "doc_id")).select(
-        "doc_id", F.col("label").cast("double"), *VIEWS,
+    picked = F.broadcast(saved(_first(known, max_labelled), "picked-labels"))
+    docs = docs.select("doc_id", "text", "source", "lang")
+    labelled_docs = docs.join(picked, "doc_id").groupBy("doc_id", "label").agg(F.min(F.struct("text", "source", "lang")).alias("doc"))
+    rows = saved(with_views(labelled_docs.select("doc_id", "label", "doc.*")).select(
+        F.col("label").cast("double"), *VIEWS,
         (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("held_out")), "training-rows").coalesce(PARTS)
-    labelled = rows.where("label is not null and not held_out")
-    held_out = rows.where("label is not null and held_out")
+    labelled, held_out = rows.where("not held_out"), rows.where("held_out")
     if any(part.select("label").distinct().count() < 2 for part in (labelled, held_out)):
         return None
-    unlabelled = rows.where("label is null").drop("label")
-    learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=2e-3)
+    unlabelled = saved(with_views(docs.join(picked, "doc_id", "left_anti")).select(*VIEWS), "unlabelled-rows")
+
+    def fit(view: str) -> np.ndarray:
+        model = LogisticRegression(featuresCol=view, maxIter=25, tol=1e-4, regParam=2e-3,
+                                   standardization=view == "page").fit(labelled)
+        return np.append(model.coefficients.toArray(), model.intercept)
 
-    def fit(view: str, data: DataFrame) -> LogisticRegressionModel:
-        return learner.copy().setFeaturesCol(view).setStandardization(view == "page").fit(data.coalesce(PARTS))
+    def on_held_out(views: dict[str, np.ndarray]) -> pd.DataFrame:
+        return _margins(views, held_out).select("label", *(f"{view}_margin" for view in VIEWS)).toPandas()
 
-    views = {view: fit(view, labelled) for view in VIEWS}
+    by_labels = {view: fit(view) for view in VIEWS}
+    views, first = by_labels, on_held_out(by_labels)
     for _ in range(rounds):
-        judged = _margins(views, unlabelled).drop("_margins").persist()
-        taught = {}
-        for view, other in zip(VIEWS, reversed(VIEWS)):
-            own, given = F.col(f"{view}_margin"), F.col(f"{other}_margin")
-            lesson = judged.where((F.abs(given) >= sure) & ~((F.abs(own) >= sure) & (own * given < 0))).withColumn(
-                "label", (given > 0).cast("double"))
-            taught[view] = fit(view, labelled.select("label", view).unionByName(lesson.select("label", view)))
-        judged.unpersist()
-        views = taught
+        judged, known = _margins(views, unlabelled), on_held_out(views)
+        good = {view: _sure_beyond(known[f"{view}_margin"].to_numpy(), known.label.to_numpy(), sure) for view in VIEWS}
+        poor = {view: -_sure_beyond(-known[f"{view}_margin"].to_numpy(), 1 - known.label.to_numpy(), sure) for view in VIEWS}
+        says = {view: F.when(F.col(f"{view}_margin") >= good[view], 1.0).when(F.col(f"{view}_margin") <= poor[view], 0.0)
+                for view in VIEWS}
+        content, page = (says[view] for view in VIEWS)
+        lessons = judged.withColumn("label", F.coalesce(content, page)).where(
+            F.col("label").isNotNull() & F.coalesce(content == page, F.lit(True)))
+        learned = {view: _learn(lessons.select(F.col(view).alias("vector"), "label"), by_labels[view]) for view in VIEWS}
+        last, views = on_held_out(learned), {}
+        for view in VIEWS:
+            start, end = first[f"{view}_margin"].to_numpy(), last[f"{view}_margin"].to_numpy()
+            marks = [_in_order((1 - way) * start + way * end, first.label.to_numpy()) for way in WAYS]
+            way = WAYS[int(np.argmax(marks))]
+            views[view] = (1 - way) * by_labels[view] + way * learned[view]
     joined = LogisticRegression(featuresCol="_margins", regParam=1e-3).fit(_margins(views, held_out))
     return Classifier(views, joined)
 

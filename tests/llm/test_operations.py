@@ -296,3 +296,20 @@ def test_classifier_separates_unseen_documents(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(300)], "doc_id long, quality int, toxic int")
     found = quality.classify(documents(spark, texts), labels).where("doc_id >= 300").collect()
     assert sum(r.keep == (r.doc_id % 3 > 0) for r in found) >= 0.95 * len(found)
+
+
+def test_lessons_of_all_partitions_are_learned(spark):
+    docs = documents(spark, [(i, f"{'good' if i % 2 else 'bad'} w{i} w{i + 1}") for i in range(400)]).repartition(4, "doc_id")
+    lessons = quality.with_views(docs).select("doc_id", F.col("content").alias("vector"), (F.col("doc_id") % 2).cast("double").alias("label"))
+    start = np.zeros((1 << quality.CONTENT_BITS) + 1)
+    weights = quality._learn(lessons.drop("doc_id"), start)
+    right = lessons.where((quality._margin(F.col("vector"), weights) > 0) == (F.col("label") == 1))
+    assert right.count() == 400
+    assert (quality._learn(lessons.drop("doc_id").where("label > 1"), weights) == weights).all()
+
+
+def test_a_view_is_sure_only_where_held_out_labels_bear_it_out():
+    margin, label = np.arange(100.0), np.r_[np.zeros(40), np.ones(60)]
+    assert quality._sure_beyond(margin, label, 0.95) == 38
+    assert quality._sure_beyond(margin[:50], label[:50], 0.95) == np.inf
+    assert quality._in_order(margin, label) == 1
