@@ -27,7 +27,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm.common import WORD, restored, rows_of, saved, table
+from episcope.llm.common import restored, rows_of, saved, table
 
 VIEWS = ("content", "page")
 #: Features of the two views.
@@ -51,17 +51,16 @@ def _share(part: str, size: Column) -> Column:
 def with_views(docs: DataFrame) -> DataFrame:
     """``docs`` with a feature vector per view; null text counts as empty."""
     whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    size, words = F.greatest(F.lit(1), F.char_length("text")), F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    measured = whole.withColumn("_words", words).withColumns({
-        "_tokens": F.regexp_extract_all("text", F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0)),
+    size, tokens = F.greatest(F.lit(1), F.char_length("text")), F.greatest(F.lit(1), F.size("_tokens"))
+    measured = whole.withColumn("_tokens", F.regexp_extract_all("text", F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))).withColumns({
         "_size": F.log(size), "_line": F.log(size / F.size(F.split("text", "\n"))),
-        "_word": F.char_length("text") / F.greatest(F.lit(1), F.size("_words")),
+        "_word": F.char_length("text") / tokens,
         "_upper": _share(r"[^\p{Lu}]+", size), "_signs": _share(r"[\p{L}\s]+", size),
-        "_fresh": F.size(F.array_distinct("_words")) / F.greatest(F.lit(1), F.size("_words"))})
+        "_fresh": F.size(F.array_distinct("_tokens")) / tokens})
     numbers = ["_size", "_line", "_word", "_upper", "_signs", "_fresh"]
     page = FeatureHasher(inputCols=["source", "lang", *numbers], outputCol="page", numFeatures=1 << PAGE_BITS)
     content = HashingTF(inputCol="_tokens", outputCol="content", numFeatures=1 << CONTENT_BITS, binary=True)
-    return content.transform(page.transform(measured)).drop("_words", "_tokens", *numbers)
+    return content.transform(page.transform(measured)).drop("_tokens", *numbers)
 
 
 def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
