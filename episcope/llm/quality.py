@@ -85,36 +85,39 @@ def _margin(vector: Column, weights: np.ndarray) -> Column:
     return margin(F.unwrap_udt(vector))
 
 
-def _learn(lessons: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """``weights`` after one reading of ``lessons`` (``vector``, and a 0/1 ``label``) of any number.
+def _learn(lessons: DataFrame, views: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The weights of all views after one reading of ``lessons`` (a vector per view, and a 0/1 ``label``) of any number.
 
     Weights that saw large gradients move in smaller steps.  A partition counts
     by its number of lessons; without any lesson the weights stay.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, n = weights.copy(), np.ones(len(weights)), 0
+        taught, n = {view: (weights.copy(), np.ones(len(weights))) for view, weights in views.items()}, 0
         for batch in batches:
-            ends, index, value = _entries(batch.column("vector"))
             label = batch.column("label").to_numpy()
-            for start in range(0, len(ends), STEP):
-                first, last = ends[start - 1] if start else 0, ends[min(start + STEP, len(ends)) - 1]
-                here, at, by = ends[start:start + STEP] - first, index[first:last], value[first:last]
-                error = 1 / (1 + np.exp(-np.clip(_log_odds(own, here, at, by), -30, 30))) - label[start:start + STEP]
-                slope = np.bincount(at, np.repeat(error, np.diff(here, prepend=0)) * by, len(own))
-                slope[-1] = error.sum()
-                seen += slope ** 2
-                own -= RATE * slope / np.sqrt(seen)
-            n += len(ends)
-        if n:
+            for view, (own, seen) in taught.items():
+                ends, index, value = _entries(batch.column(view))
+                for start in range(0, len(ends), STEP):
+                    first, last = ends[start - 1] if start else 0, ends[min(start + STEP, len(ends)) - 1]
+                    here, at, by = ends[start:start + STEP] - first, index[first:last], value[first:last]
+                    error = 1 / (1 + np.exp(-np.clip(_log_odds(own, here, at, by), -30, 30))) - label[start:start + STEP]
+                    slope = np.bincount(at, np.repeat(error, np.diff(here, prepend=0)) * by, len(own))
+                    slope[-1] = error.sum()
+                    seen += slope ** 2
+                    own -= RATE * slope / np.sqrt(seen)
+            n += len(label)
+        for view, (own, _) in taught.items() if n else ():
             pieces = [own[i:i + PIECE] for i in range(0, len(own), PIECE)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([float(n)] * len(pieces)),
-                                              pa.array(pieces, pa.list_(pa.float64()))], names=["piece", "n", "weights"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([view] * len(pieces)), pa.array(range(len(pieces)), pa.int32()), pa.array([float(n)] * len(pieces)),
+                 pa.array(pieces, pa.list_(pa.float64()))], names=["view", "piece", "n", "weights"])
 
     mean = Summarizer.metrics("mean").summary(array_to_vector("weights"), F.col("n"))
-    pieces = (lessons.select(F.unwrap_udt("vector").alias("vector"), "label")
-              .mapInArrow(read, "piece int, n double, weights array<double>")
-              .groupBy("piece").agg(vector_to_array(mean["mean"]).alias("weights")).orderBy("piece").collect())
-    return np.concatenate([piece.weights for piece in pieces]) if pieces else weights
+    pieces = (lessons.select(*(F.unwrap_udt(view).alias(view) for view in views), "label")
+              .mapInArrow(read, "view string, piece int, n double, weights array<double>")
+              .groupBy("view", "piece").agg(vector_to_array(mean["mean"]).alias("weights")).orderBy("piece").collect())
+    return {view: np.concatenate([piece.weights for piece in pieces if piece.view == view]) if pieces else weights
+            for view, weights in views.items()}
 
 
 def _sure_beyond(margin: np.ndarray, label: np.ndarray, sure: float) -> float:
@@ -196,7 +199,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, rounds:
         content, page = (says[view] for view in VIEWS)
         lessons = judged.withColumn("label", F.coalesce(content, page)).where(
             F.col("label").isNotNull() & F.coalesce(content == page, F.lit(True)))
-        learned = {view: _learn(lessons.select(F.col(view).alias("vector"), "label"), by_labels[view]) for view in VIEWS}
+        learned = _learn(lessons, by_labels)
         last, views = on_held_out(learned), {}
         for view in VIEWS:
             start, end = first[f"{view}_margin"].to_numpy(), last[f"{view}_margin"].to_numpy()

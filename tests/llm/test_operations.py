@@ -300,12 +300,12 @@ def test_classifier_separates_unseen_documents(spark):
 
 def test_lessons_of_all_partitions_are_learned(spark):
     docs = documents(spark, [(i, f"{'good' if i % 2 else 'bad'} w{i} w{i + 1}") for i in range(400)]).repartition(4, "doc_id")
-    lessons = quality.with_views(docs).select("doc_id", F.col("content").alias("vector"), (F.col("doc_id") % 2).cast("double").alias("label"))
+    lessons = quality.with_views(docs).select("doc_id", "content", (F.col("doc_id") % 2).cast("double").alias("label"))
     start = np.zeros((1 << quality.CONTENT_BITS) + 1)
-    weights = quality._learn(lessons.drop("doc_id"), start)
-    right = lessons.where((quality._margin(F.col("vector"), weights) > 0) == (F.col("label") == 1))
+    weights = quality._learn(lessons, {"content": start})["content"]
+    right = lessons.where((quality._margin(F.col("content"), weights) > 0) == (F.col("label") == 1))
     assert right.count() == 400
-    assert (quality._learn(lessons.drop("doc_id").where("label > 1"), weights) == weights).all()
+    assert (quality._learn(lessons.where("label > 1"), {"content": weights})["content"] == weights).all()
 
 
 def test_a_view_is_sure_only_where_held_out_labels_bear_it_out():
