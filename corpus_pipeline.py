@@ -2,7 +2,8 @@
 
 Each stage takes the documents that its predecessor kept.  `run` writes every
 result as Parquet under the session's shared work folder and reads it again, so
-a stage that fails is repeated alone.
+an executor lost in one stage never costs the work of an earlier one.  A new call
+starts from the first stage.
 """
 
 from __future__ import annotations
