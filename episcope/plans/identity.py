@@ -4,9 +4,10 @@ Two records are one person's when their birth dates are equal and at most two
 edits turn one's names into the other's, or when the names are equal and day and
 month of birth are exchanged.  This carries over from record to record.
 
-Names are not compared pair by pair.  Each distinct name is listed under all texts
-that deleting up to two letters leaves; names within two edits of each other share
-such a text.  Only names that meet there are compared.
+Names are not compared pair by pair.  Two edits leave at least one of three pieces
+of a name as it is, moved by two letters at most.  So each distinct name is listed under
+its pieces and looked up by the pieces that a longer or equally long name may share with
+it.  Only names that meet there are compared.
 """
 
 from __future__ import annotations
@@ -25,26 +26,30 @@ EDITS = 2
 PERSON = ["first", "last", "born"]
 
 
-def _shortened(text: Column) -> Column:
-    """The text without each of its letters in turn."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
-                       lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+def _piece(text: Column, length: Column, i: int, moved: int = 0) -> Column:
+    """Key of the i-th of ``EDITS + 1`` even pieces of a name of this length, read ``moved`` letters further on in ``text``."""
+    start, end = (F.floor(length * k / (EDITS + 1)).cast("int") for k in (i, i + 1))
+    return F.xxhash64("born", length, F.lit(i), F.substring(text, start + 1 + moved, end - start))
 
 
 def _similar(people: DataFrame) -> DataFrame:
     """Edges (a, b) between people born on one day whose names are at most `EDITS` edits apart."""
     tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    people = people.repartition(tasks, "node")  # a few rows become very many: they are dealt out before
+    people = people.repartition(tasks, "node")  # a few rows become many: they are dealt out before
     whole = F.concat_ws("\n", "first", "last")
-    texts = F.array(whole)
-    for _ in range(EDITS):
-        texts = F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, _shortened))))
-    listed = people.select("node", F.explode(texts).alias("text"), "born").select("node", F.xxhash64("text", "born").alias("key"))
-    one, other = (listed.select("key", F.col("node").alias(n)) for n in "ab")
-    met = one.join(other, "key").where("a < b").select("a", "b").distinct()
+    length = F.length(whole)
+    own = [_piece(whole, length, i) for i in range(EDITS + 1)]
+    # of a name shorter by some letters; what moves a piece takes edits before it, and the rest of the difference edits after it
+    shared = [_piece(whole, length - less, i, moved) for less in range(EDITS + 1) for i in range(EDITS + 1)
+              for moved in range(-EDITS, EDITS + 1) if abs(moved) + abs(less - moved) <= EDITS]
+    listed, sought = (people.select(F.col("node").alias(n), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+                      for n, keys in (("one", own), ("other", shared)))
+    # Spark takes these tables for as small as the files they come from, so it is told not to send one whole to every executor
+    met = (listed.hint("merge").join(sought, "key").where("one != other")
+           .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct())
     a, b = (people.select(F.col("node").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in PERSON)) for n in "ab")
     edits = F.levenshtein("first_a", "first_b") + F.levenshtein("last_a", "last_b")
-    return met.join(a, "a").join(b, "b").where((edits <= EDITS) & (F.col("born_a") == F.col("born_b"))).select("a", "b")
+    return met.join(a.hint("merge"), "a").join(b.hint("merge"), "b").where((edits <= EDITS) & (F.col("born_a") == F.col("born_b"))).select("a", "b")
 
 
 def _exchanged(people: DataFrame) -> DataFrame:
@@ -70,7 +75,8 @@ def identified(records: DataFrame) -> DataFrame:
     groups = components(_similar(people).unionByName(_exchanged(people)))
     persons = people.join(groups, "node", "left").withColumn("person_id", F.coalesce("component", "node"))
     sizes = persons.groupBy("person_id").agg(F.sum("n").alias("records"))
-    found = keyed.where("_known").join(persons.join(sizes, "person_id").select(*PERSON, "person_id", "records"), PERSON)
+    sized = persons.join(sizes, "person_id").select(*PERSON, "person_id", "records")
+    found = keyed.where("_known").join(sized.hint("merge"), PERSON)
     alone = keyed.where("NOT _known").withColumns({"person_id": F.col("record_id"), "records": F.lit(1).cast("long")})
     return found.unionByName(alone).select(*records.columns, "person_id", "records")
 

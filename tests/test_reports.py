@@ -228,3 +228,11 @@ def test_similar_names_match_a_comparison_of_all(spark, feeds):
             group = {i: low if g == high else g for i, g in group.items()}
     found = identity.person_identity_groups(spark, feeds(person_records=rows)).collect()
     assert len(set(group.values())) > 20 and {r.record_id: r.person_id for r in found} == group
+
+
+def test_persons_are_matched_without_sending_a_table_to_every_executor(spark, feeds, capsys):
+    rows = [record(1, "Anna", "Keller", "1980-03-04"), record(2, "Ana", "Keller", "1980-03-04")]
+    identity._similar(spark.createDataFrame([(1, "anna", "keller", D(1980, 3, 4)), (2, "ana", "keller", D(1980, 3, 4))],
+                                            "node long, first string, last string, born date")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+    assert {r.person_id for r in identity.person_identity_groups(spark, feeds(person_records=rows)).collect()} == {1}
