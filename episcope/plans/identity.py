@@ -57,7 +57,7 @@ def _exchanged(people: DataFrame) -> DataFrame:
     day, month = F.dayofmonth("born"), F.month("born")
     turned = people.where(day <= 12).select(
         F.col("node").alias("a"), "first", "last", F.make_date(F.year("born"), day, month).alias("born"))
-    return turned.join(people, PERSON).select("a", F.col("node").alias("b")).where("a < b")
+    return turned.join(people.hint("merge"), PERSON).select("a", F.col("node").alias("b")).where("a < b")
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def identified(records: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("_known", F.coalesce(known, F.lit(False)))
     people = staged(keyed.where("_known").groupBy(*PERSON).agg(F.min("record_id").alias("node"), F.count("*").alias("n")), "people")
     groups = components(_similar(people).unionByName(_exchanged(people)))
-    persons = people.join(groups, "node", "left").withColumn("person_id", F.coalesce("component", "node"))
+    persons = people.join(groups.hint("merge"), "node", "left").withColumn("person_id", F.coalesce("component", "node"))
     sizes = persons.groupBy("person_id").agg(F.sum("n").alias("records"))
-    sized = persons.join(sizes, "person_id").select(*PERSON, "person_id", "records")
+    sized = persons.join(sizes.hint("merge"), "person_id").select(*PERSON, "person_id", "records")
     found = keyed.where("_known").join(sized.hint("merge"), PERSON)
     alone = keyed.where("NOT _known").withColumns({"person_id": F.col("record_id"), "records": F.lit(1).cast("long")})
     return found.unionByName(alone).select(*records.columns, "person_id", "records")
