@@ -30,7 +30,8 @@ def person_columns(prefix: str = "", birth: str = "date_of_birth") -> list[Colum
 def vaccinated_persons(immunizations: DataFrame) -> DataFrame:
     """One row per person of the dose registry: ``doses`` and ``fully_vaccinated_on``."""
     done = F.when(completes_series(), parse_mdy_padded("vaccination_date"))
-    return (distinct_rows(immunizations).select(*person_columns("patient_", "patient_dob"), done.alias("done"))
+    read = ["patient_first_name", "patient_last_name", "patient_dob", "vaccination_date", "vaccination_code", "dosage_num"]
+    return (distinct_rows(immunizations, read).select(*person_columns("patient_", "patient_dob"), done.alias("done"))
             .dropna(subset=PERSON).groupBy(*PERSON)
             .agg(F.count(F.lit(1)).alias("doses"), F.min("done").alias("fully_vaccinated_on")))
 

@@ -10,6 +10,8 @@ bounded by the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,25 +32,30 @@ from ..sources.feeds import Feeds
 from ..sources.schemas import IMMUNIZATIONS
 
 COUNTY = ["county"]
+# What the published tables read of a dose.  They share these columns, so that a publication run removes repeats once.
+PUBLISHED_COLUMNS = ["vaccination_date", "dosage_num", "vaccination_code", "age_at_1stvaccination", "race_ethnicity",
+                     "patient_county", "zip_code", "patient_city"]
 
 
-def kept_doses(immunizations: DataFrame, census: DataFrame, dated: bool = False) -> DataFrame:
+def kept_doses(immunizations: DataFrame, census: DataFrame, dated: bool = False,
+               columns: Sequence[str] = PUBLISHED_COLUMNS) -> DataFrame:
     """Registry rows once each, in census counties, with the parsed ``vdate``.
 
     ``county`` is the census spelling matched from ``patient_county``
     (trimmed, ignoring case, without a trailing ' county').  With ``dated``
-    rows whose vaccination date does not parse are dropped.
+    rows whose vaccination date does not parse are dropped.  ``columns`` are those
+    kept of the registry.
     """
-    d = match_county(distinct_rows(immunizations), "patient_county",
+    d = match_county(distinct_rows(immunizations, columns), "patient_county",
                      county_lookup(census_table(census)), strip_county_suffix=True)
     d = d.withColumn("vdate", parse_mdy_padded("vaccination_date"))
     return d.where(F.col("vdate").isNotNull()) if dated else d
 
 
-def _load(spark: SparkSession, base: str, dated: bool = False):
+def _load(spark: SparkSession, base: str, dated: bool = False, columns: Sequence[str] = PUBLISHED_COLUMNS):
     f = Feeds(spark, base)
     census = census_table(f.census_population)
-    return census, kept_doses(f.immunizations, census, dated)
+    return census, kept_doses(f.immunizations, census, dated, columns)
 
 
 def _eligible(census: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def vaccine_coverage_alert(spark: SparkSession, base: str) -> DataFrame:
 
 def surplus_dose_patients(spark: SparkSession, base: str) -> DataFrame:
     """Patients with a third or later dose, with their dose history size and dates."""
-    doses = distinct_rows(Feeds(spark, base).immunizations).withColumn(
+    doses = distinct_rows(Feeds(spark, base).immunizations, ["patient_id", "dosage_num", "vaccination_date"]).withColumn(
         "vdate", parse_mdy_padded("vaccination_date"))
     per = doses.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("doses"), F.max("dosage_num").alias("max_dose"),
@@ -121,7 +128,8 @@ def first_dose_only_persons(spark: SparkSession, base: str) -> DataFrame:
     One grouped pass per (county, person) records whether a first mRNA dose
     and a completing dose exist, so no anti-join over the feed is needed.
     """
-    _, doses = _load(spark, base)
+    _, doses = _load(spark, base, columns=["patient_first_name", "patient_last_name", "patient_dob", "patient_county",
+                                           "vaccination_date", "vaccination_code", "dosage_num"])
     first = F.col("vaccination_code").isin(*MRNA_PRODUCTS) & (F.col("dosage_num") == 1)
     per = doses.groupBy("county", text_key("patient_first_name").alias("first_name"),
                         text_key("patient_last_name").alias("last_name"),
@@ -137,7 +145,8 @@ def first_dose_only_persons(spark: SparkSession, base: str) -> DataFrame:
 
 def clinic_daily_doses_last7(spark: SparkSession, base: str) -> DataFrame:
     """Doses, completions and first doses per clinic on its seven latest vaccination days."""
-    doses = (distinct_rows(Feeds(spark, base).immunizations)
+    read = ["clinic_id", "clinic_desc", "vaccination_date", "vaccination_code", "dosage_num"]
+    doses = (distinct_rows(Feeds(spark, base).immunizations, read)
              .withColumn("vdate", parse_mdy_padded("vaccination_date"))
              .where(F.col("vdate").isNotNull()))
     first = F.col("vaccination_code").isin(*MRNA_PRODUCTS) & (F.col("dosage_num") == 1)
@@ -152,7 +161,7 @@ def clinic_daily_doses_last7(spark: SparkSession, base: str) -> DataFrame:
 
 def top_clinics_by_month(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` clinics giving the most doses each month, with their share of the month."""
-    doses = (distinct_rows(Feeds(spark, base).immunizations)
+    doses = (distinct_rows(Feeds(spark, base).immunizations, ["clinic_id", "vaccination_date"])
              .withColumn("vdate", parse_mdy_padded("vaccination_date"))
              .where(F.col("vdate").isNotNull()))
     monthly = doses.groupBy(month_start("vdate").alias("month"), "clinic_id").agg(
@@ -234,7 +243,7 @@ def monthly_completion_cumulative(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_dose_statistics(spark: SparkSession, base: str) -> DataFrame:
     """Total, median, max, min and mean of daily dose counts per county and month."""
-    _, doses = _load(spark, base, dated=True)
+    _, doses = _load(spark, base, dated=True, columns=["patient_county", "vaccination_date"])
     daily = doses.groupBy("county", F.col("vdate").alias("date")).agg(F.count(F.lit(1)).alias("n"))
     m = daily.groupBy("county", month_start("date").alias("month")).agg(
         F.sum("n").alias("total"), F.median("n").cast("double").alias("median_daily"),
@@ -247,7 +256,7 @@ def monthly_dose_statistics(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_dose_blocks(spark: SparkSession, base: str, skip: int = 35, size: int = 7) -> DataFrame:
     """Dose totals over consecutive blocks of ``size`` vaccination days after the first ``skip``."""
-    _, doses = _load(spark, base, dated=True)
+    _, doses = _load(spark, base, dated=True, columns=["patient_county", "vaccination_date"])
     daily = doses.groupBy("county", F.col("vdate").alias("date")).agg(F.count(F.lit(1)).alias("n"))
     daily = daily.withColumn("_pos", position("date", COUNTY)).where(F.col("_pos") > skip)
     daily = daily.withColumn("block", F.floor((F.col("_pos") - skip - 1) / size).cast("int") + 1)
@@ -332,7 +341,7 @@ def coverage_by_zip(spark: SparkSession, base: str) -> DataFrame:
     census = census_table(f.census_population)
     zips = (census.where(F.col("dimension") == DIM_ZIP)
                              .select(F.col("category").alias("zip"), "population"))
-    doses = distinct_rows(f.immunizations).withColumn("zip", five_digit_zip("zip_code")).where(
+    doses = distinct_rows(f.immunizations, PUBLISHED_COLUMNS).withColumn("zip", five_digit_zip("zip_code")).where(
         F.col("zip").isNotNull())
     by_town = doses.groupBy("zip", "patient_city").agg(*dose_counts(), F.count(F.lit(1)).alias("_n"))
     # the town with the most doses, then the first by name
@@ -388,7 +397,7 @@ def coverage_time_series_by_zip(spark: SparkSession, base: str) -> DataFrame:
     census = census_table(f.census_population)
     zips = (census.where(F.col("dimension") == DIM_ZIP)
                              .select(F.col("category").alias("zip"), "population"))
-    doses = (distinct_rows(f.immunizations).withColumn("vdate", parse_mdy_padded("vaccination_date"))
+    doses = (distinct_rows(f.immunizations, PUBLISHED_COLUMNS).withColumn("vdate", parse_mdy_padded("vaccination_date"))
              .where(F.col("vdate").isNotNull()).withColumn("zip", five_digit_zip("zip_code"))
              .join(zips.select("zip"), "zip"))
     daily = doses.groupBy("zip", F.col("vdate").alias("date")).agg(
@@ -454,7 +463,7 @@ def dose_milestones(spark: SparkSession, base: str, every: int = 1000) -> DataFr
     Doses are numbered by date, person, dose number, then the rest of the row, with
     running totals over sorted ranges: no task holds all doses of a county.
     """
-    _, doses = _load(spark, base, dated=True)
+    _, doses = _load(spark, base, dated=True, columns=IMMUNIZATIONS.names)
     doses = doses.withColumnRenamed("patient_county_raw", "patient_county")
     order = ["vdate", "patient_id", "dosage_num", *(c for c in IMMUNIZATIONS.names if c not in ("patient_id", "dosage_num"))]
     passed = (running_totals(doses, COUNTY, order, {"milestone": F.lit(1)}).where(F.col("milestone") % every == 0)
@@ -467,7 +476,7 @@ def dose_milestones(spark: SparkSession, base: str, every: int = 1000) -> DataFr
 
 def clinic_workload_7day(spark: SparkSession, base: str) -> DataFrame:
     """Doses and open days of each clinic in the trailing seven calendar days, on its days with doses."""
-    daily = (distinct_rows(Feeds(spark, base).immunizations)
+    daily = (distinct_rows(Feeds(spark, base).immunizations, ["clinic_id", "vaccination_date"])
              .withColumn("date", parse_mdy_padded("vaccination_date")).where(F.col("date").isNotNull())
              .groupBy("clinic_id", "date").agg(F.count("*").alias("doses")))
     keys = ["clinic_id"]

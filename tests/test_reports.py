@@ -10,6 +10,7 @@ import random
 
 import pytest
 
+from episcope.operators.dedup import distinct_rows
 from episcope.plans import bulletin, cases, identity, labs, outbreaks, situation, vaccines
 from episcope.sources import tables
 
@@ -236,3 +237,18 @@ def test_persons_are_matched_without_sending_a_table_to_every_executor(spark, fe
                                             "node long, first string, last string, born date")).explain()
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
     assert {r.person_id for r in identity.person_identity_groups(spark, feeds(person_records=rows)).collect()} == {1}
+
+
+@pytest.mark.parametrize("query", [
+    "coverage_by_zip",
+])
+def test_repeated_doses_are_found_without_the_columns_nobody_reads(spark, feeds, capsys, query):
+    base = feeds(census_population=people("Asper", "total", All=800), immunizations=dose_rows(D(2021, 5, 1)))
+    getattr(vaccines, query)(spark, base).explain()
+    held = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line or "Sort [" in line]
+    assert held and not any("patient_address" in line for line in held)
+
+
+def test_doses_that_differ_in_any_column_count_each(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("a", None, 1), (None, "a", 1), ("a", "", 1)], "one string, other string, n int")
+    assert [r.n for r in distinct_rows(rows, ["n"]).collect()] == [1, 1, 1]
