@@ -11,7 +11,7 @@ import random
 import pytest
 
 from episcope.operators.dedup import distinct_rows
-from episcope.plans import bulletin, cases, identity, labs, outbreaks, situation, vaccines
+from episcope.plans import bulletin, cases, identity, ingest, labs, outbreaks, situation, vaccines
 from episcope.sources import tables
 
 D = dt.date
@@ -255,3 +255,11 @@ def test_repeated_doses_are_found_without_the_columns_nobody_reads(spark, feeds,
 def test_doses_that_differ_in_any_column_count_each(spark):
     rows = spark.createDataFrame([("a", None, 1), ("a", None, 1), (None, "a", 1), ("a", "", 1)], "one string, other string, n int")
     assert [r.n for r in distinct_rows(rows, ["n"]).collect()] == [1, 1, 1]
+
+
+def test_cleaned_doses_are_compared_without_the_columns_left_out(spark, feeds, capsys):
+    base = feeds(census_population=people("Asper", "total", All=800), immunizations=dose_rows(D(2021, 5, 1)))
+    clean, _ = ingest.clean_immunizations(*(spark.read.parquet(f"{base}/{t}.parquet") for t in ("immunizations", "census_population")))
+    clean.explain()
+    held = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=" in line]
+    assert held and not any("patient_address" in line for line in held)
