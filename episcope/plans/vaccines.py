@@ -461,14 +461,21 @@ def dose_milestones(spark: SparkSession, base: str, every: int = 1000) -> DataFr
     """The dose with which each county passed every ``every``-th dose, and the days this took.
 
     Doses are numbered by date, person, dose number, then the rest of the row, with
-    running totals over sorted ranges: no task holds all doses of a county.
+    running totals over sorted ranges: no task holds all doses of a county.  Doses that
+    are equal up to the product, the last column shown, may take their places in any
+    order, so the columns after it are not sorted.
     """
-    _, doses = _load(spark, base, dated=True, columns=IMMUNIZATIONS.names)
-    doses = doses.withColumnRenamed("patient_county_raw", "patient_county")
-    order = ["vdate", "patient_id", "dosage_num", *(c for c in IMMUNIZATIONS.names if c not in ("patient_id", "dosage_num"))]
+    census, read = census_table(Feeds(spark, base).census_population), IMMUNIZATIONS.names
+    read = read[:read.index("vaccination_code") + 1]
+    order = ["vdate", "patient_id", "dosage_num", *(c for c in read if c not in ("patient_id", "dosage_num"))]
+    immunizations = Feeds(spark, base).immunizations
+    doses = kept_doses(immunizations, census, dated=True, columns=[*read, "patient_county"]).select(*COUNTY, *order)
     passed = (running_totals(doses, COUNTY, order, {"milestone": F.lit(1)}).where(F.col("milestone") % every == 0)
               .select("county", "milestone", F.col("vdate").alias("date"), "patient_id", "dosage_num", "vaccination_code"))
-    first = doses.groupBy("county").agg(F.min("vdate").alias("since")).withColumn("milestone", F.lit(every).cast("long"))
+    # repeats don't change the first day
+    every_row = match_county(immunizations, "patient_county", county_lookup(census), strip_county_suffix=True)
+    first = (every_row.groupBy("county").agg(F.min(parse_mdy_padded("vaccination_date")).alias("since"))
+             .withColumn("milestone", F.lit(every).cast("long")))
     before = passed.select("county", F.col("date").alias("since"), F.col("milestone") + every)
     return (passed.join(before.toDF("county", "since", "milestone").unionByName(first), ["county", "milestone"])
             .withColumn("days_taken", F.datediff("date", "since")).drop("since"))
