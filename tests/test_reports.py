@@ -256,6 +256,7 @@ def test_persons_are_matched_without_sending_a_table_to_every_executor(spark, fe
     "dose_milestones",
     "coverage_by_race",
     "coverage_by_race_3group",
+    "race_coverage_chart",
 ])
 def test_repeated_doses_are_found_without_the_columns_nobody_reads(spark, feeds, capsys, query):
     base = feeds(census_population=people("Asper", "total", All=800), immunizations=dose_rows(D(2021, 5, 1)))
