@@ -80,7 +80,8 @@ def _margin(vector: Column, weights: np.ndarray) -> Column:
     """Log-odds that a view with these weights gives a document."""
     @F.arrow_udf("double")
     def margin(vectors: pa.Array) -> pa.Array:
-        return pa.array(_log_odds(weights, *_entries(vectors)))
+        some = (vectors.slice(i, STEP) for i in range(0, len(vectors), STEP))  # the sums need several times the vectors' memory
+        return pa.array(np.concatenate([np.empty(0), *(_log_odds(weights, *_entries(part)) for part in some)]))
 
     return margin(F.unwrap_udt(vector))
 
