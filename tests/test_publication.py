@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from episcope.plans import publication
+from episcope.plans import publication, vaccines
 from episcope.sources import tables
 
 
@@ -66,3 +66,16 @@ def test_every_report_is_published():
                and list(getattr(fn, "__annotations__", {}))[:2] == ["spark", "base"] and fn.__annotations__["return"] == "DataFrame"}
     shared = {"rollup_rows", "specimens_by_source", "submitter_classes", "testing_rates", "lab_messages"}  # parts of several queries
     assert queries - internal - shared == set(publication.PUBLISHED) - {"monthly_bulletin"}
+
+
+def test_tables_of_doses_start_from_the_doses_matched_once(spark, sf001, capsys):
+    bases = [b.persist() for b in publication.shared_bases(spark, sf001)]
+    try:
+        for query in (vaccines.coverage_by_age, vaccines.vaccine_coverage_trend):
+            query(spark, sf001).explain(True)
+            optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+            outside = optimized.split("InMemoryRelation")[0]
+            assert outside != optimized and "_ckey" not in outside  # counties are matched within the kept rows
+    finally:
+        for b in bases:
+            b.unpersist()
