@@ -44,6 +44,8 @@ BRIEF = 512
 SHORT = 64
 #: Rows of one group or list that a task compares with as many others at a time, and hashes it looks at together.
 BLOCK, COLUMNS = 1024, 4096
+#: Texts whose shingles a task holds at a time.
+TEXTS = 512
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -89,6 +91,11 @@ def _texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
     return (text.as_buffer().to_pybytes() for text in batch.column(column))
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in small parts: the shingles of many texts take several times the memory of the texts."""
+    return (batch.slice(i, TEXTS) for batch in batches for i in range(0, len(batch), TEXTS))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set; at the end, a row per bucket with its number of shingles."""
     buckets = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -119,7 +126,7 @@ def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     """
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in _steps(batches):
             columns: list[list[np.ndarray]] = [[], [], [], []]
             for text in _texts(batch):
                 found = shingles(text)
@@ -278,7 +285,7 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _steps(batches):
         found = [shingles(text) for text in _texts(batch)]
         yield pa.RecordBatch.from_arrays([pa.array([_set_id(f) for f in found], pa.int64()),
                                           pa.array([f.tobytes() for f in found], pa.binary())], names=["set_id", "members"])

@@ -16,6 +16,7 @@ and how far it follows the lessons.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -76,25 +77,52 @@ def _log_odds(weights: np.ndarray, ends: np.ndarray, index: np.ndarray, value: n
     return np.bincount(row, weights[index] * value, len(ends)) + weights[-1]
 
 
+def _all_log_odds(weights: np.ndarray, vectors: pa.StructArray) -> np.ndarray:
+    """`_log_odds` of any number of vectors, a few at a time: the sums need several times the vectors' memory."""
+    some = (vectors.slice(i, STEP) for i in range(0, len(vectors), STEP))
+    return np.concatenate([np.empty(0), *(_log_odds(weights, *_entries(part)) for part in some)])
+
+
 def _margin(vector: Column, weights: np.ndarray) -> Column:
     """Log-odds that a view with these weights gives a document."""
     @F.arrow_udf("double")
     def margin(vectors: pa.Array) -> pa.Array:
-        some = (vectors.slice(i, STEP) for i in range(0, len(vectors), STEP))  # the sums need several times the vectors' memory
-        return pa.array(np.concatenate([np.empty(0), *(_log_odds(weights, *_entries(part)) for part in some)]))
+        return pa.array(_all_log_odds(weights, vectors))
+
+    # A filter on the result would else be tried ahead of it, with a second Python worker for each task.
+    return margin.asNondeterministic()(F.unwrap_udt(vector))
+
+
+class Judges(NamedTuple):
+    """Views that say which documents are lessons: those of which one is sure and no other is sure of the opposite."""
+
+    views: dict[str, np.ndarray]
+    #: The log-odds of each view from which on, or up to which, it is sure of label 1, or 0.
+    good: dict[str, float]
+    poor: dict[str, float]
 
-    return margin(F.unwrap_udt(vector))
+    def lessons(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The lessons of a batch of documents, with their ``label``."""
+        ones, zeros = np.zeros(len(batch), bool), np.zeros(len(batch), bool)
+        for view, weights in self.views.items():
+            margin = _all_log_odds(weights, batch.column(view))
+            one = margin >= self.good[view]
+            ones |= one
+            zeros |= ~one & (margin <= self.poor[view])
+        return batch.append_column("label", pa.array(ones.astype(float))).filter(pa.array(ones != zeros))
 
 
-def _learn(lessons: DataFrame, views: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _learn(lessons: DataFrame, views: dict[str, np.ndarray], judges: Judges | None = None) -> dict[str, np.ndarray]:
     """The weights of all views after one reading of ``lessons`` (a vector per view, and a 0/1 ``label``) of any number.
 
     Weights that saw large gradients move in smaller steps.  A partition counts
-    by its number of lessons; without any lesson the weights stay.
+    by its number of lessons; without any lesson the weights stay.  With ``judges``
+    the documents have no label yet: the same Python worker judges them and learns.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taught, n = {view: (weights.copy(), np.ones(len(weights))) for view, weights in views.items()}, 0
         for batch in batches:
+            batch = judges.lessons(batch) if judges else batch
             label = batch.column("label").to_numpy()
             for view, (own, seen) in taught.items():
                 ends, index, value = _entries(batch.column(view))
@@ -114,7 +142,7 @@ def _learn(lessons: DataFrame, views: dict[str, np.ndarray]) -> dict[str, np.nda
                  pa.array(pieces, pa.list_(pa.float64()))], names=["view", "piece", "n", "weights"])
 
     mean = Summarizer.metrics("mean").summary(array_to_vector("weights"), F.col("n"))
-    pieces = (lessons.select(*(F.unwrap_udt(view).alias(view) for view in views), "label")
+    pieces = (lessons.select(*(F.unwrap_udt(view).alias(view) for view in views), *([] if judges else ["label"]))
               .mapInArrow(read, "view string, piece int, n double, weights array<double>")
               .groupBy("view", "piece").agg(vector_to_array(mean["mean"]).alias("weights")).orderBy("piece").collect())
     return {view: np.concatenate([piece.weights for piece in pieces if piece.view == view]) if pieces else weights
@@ -192,15 +220,10 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, rounds:
     by_labels = {view: fit(view) for view in VIEWS}
     views, first = by_labels, on_held_out(by_labels)
     for _ in range(rounds):
-        judged, known = _margins(views, unlabelled), on_held_out(views)
+        known = on_held_out(views)
         good = {view: _sure_beyond(known[f"{view}_margin"].to_numpy(), known.label.to_numpy(), sure) for view in VIEWS}
         poor = {view: -_sure_beyond(-known[f"{view}_margin"].to_numpy(), 1 - known.label.to_numpy(), sure) for view in VIEWS}
-        says = {view: F.when(F.col(f"{view}_margin") >= good[view], 1.0).when(F.col(f"{view}_margin") <= poor[view], 0.0)
-                for view in VIEWS}
-        content, page = (says[view] for view in VIEWS)
-        lessons = judged.withColumn("label", F.coalesce(content, page)).where(
-            F.col("label").isNotNull() & F.coalesce(content == page, F.lit(True)))
-        learned = _learn(lessons, by_labels)
+        learned = _learn(unlabelled, by_labels, Judges(views, good, poor))
         last, views = on_held_out(learned), {}
         for view in VIEWS:
             start, end = first[f"{view}_margin"].to_numpy(), last[f"{view}_margin"].to_numpy()

@@ -12,6 +12,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -308,6 +309,27 @@ def test_lessons_of_all_partitions_are_learned(spark):
     assert (quality._learn(lessons.where("label > 1"), {"content": weights})["content"] == weights).all()
 
 
+def test_one_python_worker_scores_and_filters(spark, capsys):
+    docs = documents(spark, [(i, f"{'good' if i % 2 else 'bad'} w{i}") for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(150)], "doc_id long, quality int, toxic int")
+    kept = quality.drop_poor(docs, labels)
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id % 2 for r in kept.collect()} == {1}
+
+
+def test_lessons_are_what_one_view_is_sure_of_and_the_other_does_not_deny():
+    def vectors(*values):
+        return pa.array([{"indices": [0], "values": [v]} for v in values])
+
+    batch = pa.RecordBatch.from_arrays([vectors(3.0, 0.0, -3.0, 3.0, 0.0), vectors(0.0, 0.0, 0.0, -3.0, -3.0)], names=["content", "page"])
+    weights = np.array([1.0, 0.0])
+    judges = quality.Judges({"content": weights, "page": weights}, {"content": 2, "page": np.inf}, {"content": -2, "page": -2})
+    found = judges.lessons(batch)
+    assert found.column("label").to_pylist() == [1, 0, 0]
+    assert [v["values"][0] for v in found.column("content").to_pylist()] == [3, -3, 0]
+
+
 def test_a_view_is_sure_only_where_held_out_labels_bear_it_out():
     margin, label = np.arange(100.0), np.r_[np.zeros(40), np.ones(60)]
     assert quality._sure_beyond(margin, label, 0.95) == 38
