@@ -268,21 +268,22 @@ def test_repeated_doses_are_found_without_the_columns_nobody_reads(spark, feeds,
 
 @pytest.mark.parametrize("query", [
     "coverage_by_age",
+    "clinic_daily_doses_last7",
 ])
 def test_no_task_holds_the_doses_it_reads(spark, feeds, capsys, query):
     base = feeds(census_population=people("Asper", "total", All=800), immunizations=dose_rows(D(2021, 5, 1)))
     getattr(vaccines, query)(spark, base).explain()
-    _, *dealt = capsys.readouterr().out.split("Exchange hashpartitioning(_row")
-    assert dealt and not any("HashAggregate(keys=[_row" in below for below in dealt)
+    # Rows that are compared before they are dealt have an exchange that Spark adds by itself (ENSURE_REQUIREMENTS).
+    assert set(re.findall(r"hashpartitioning\(_row.*?\), (\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
 
 
 def test_repeats_are_sought_in_more_partitions_of_a_larger_table(spark, capsys):
     few, many = (distinct_rows(spark.range(0, 400, 1, splits).selectExpr("id % 100 AS n", "1 AS one"), ["n"]) for splits in (2, 20))
-    assert sorted(r.n for r in many.collect()) == [*range(100)]
     few.explain()
     many.explain()
     parts = [int(n) for n in re.findall(r"hashpartitioning\(_row\S*, (\d+)\)", capsys.readouterr().out)]
     assert len(parts) == 2 and parts[1] == 10 * parts[0]
+    assert sorted(r.n for r in many.collect()) == [*range(100)]
 
 
 def test_doses_that_differ_in_any_column_count_each(spark):
