@@ -279,6 +279,7 @@ def test_repeated_doses_are_found_without_the_columns_nobody_reads(spark, feeds,
     "vaccine_coverage_trend",
     "vaccine_dose_ladder_summary",
     "weekly_dose_blocks",
+    "coverage_by_race",
 ])
 def test_no_task_holds_the_doses_it_reads(spark, feeds, capsys, query):
     base = feeds(census_population=people("Asper", "total", All=800), immunizations=dose_rows(D(2021, 5, 1)))
