@@ -44,7 +44,9 @@ def update_groups(spark: SparkSession, folder: str) -> None:
     digests it changed; a replayed batch replaces its own output.
     """
     session = spark.newSession()
-    for name, value in {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    partitions = "spark.sql.shuffle.partitions"
+    for name, value in {partitions: spark.conf.get(partitions),  # each partition has a RocksDB of its own
+                        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
                         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
                         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
                         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",

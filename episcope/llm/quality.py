@@ -15,7 +15,7 @@ and how far it follows the lessons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,8 @@ from episcope.llm.common import restored, rows_of, saved, table
 VIEWS = ("content", "page")
 #: Features of the two views.
 CONTENT_BITS, PAGE_BITS = 15, 10
+#: What Python workers get of a view's sparse vectors.  The values of the content are all 1, and most of its size.
+SENT = {"content": ["indices"], "page": ["indices", "values"]}
 #: Partitions of the training rows: they are few, and every step of a fit visits each partition.
 #: The sums of up to four partitions are added up without a shuffle.
 PARTS = 4
@@ -64,11 +66,16 @@ def with_views(docs: DataFrame) -> DataFrame:
     return content.transform(page.transform(measured)).drop("_tokens", *numbers)
 
 
+def _sparse(vector: Column, fields: Sequence[str] = ("indices", "values")) -> Column:
+    """These fields of a sparse vector."""
+    return F.struct(*(F.unwrap_udt(vector)[field].alias(field) for field in fields))
+
+
 def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each sparse vector's entries end, their indices and their values."""
+    """Where each sparse vector's entries end, their indices and their values (1 if none came along)."""
     indices = vectors.field("indices")
-    ends = np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False))
-    return ends, indices.flatten().to_numpy(), vectors.field("values").flatten().to_numpy()
+    ends, index = np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False)), indices.flatten().to_numpy()
+    return ends, index, np.ones(len(index)) if vectors.type.num_fields == 1 else vectors.field("values").flatten().to_numpy()
 
 
 def _log_odds(weights: np.ndarray, ends: np.ndarray, index: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -83,14 +90,14 @@ def _all_log_odds(weights: np.ndarray, vectors: pa.StructArray) -> np.ndarray:
     return np.concatenate([np.empty(0), *(_log_odds(weights, *_entries(part)) for part in some)])
 
 
-def _margin(vector: Column, weights: np.ndarray) -> Column:
-    """Log-odds that a view with these weights gives a document."""
+def _margin(vector: Column, weights: np.ndarray, sent: Sequence[str] = ("indices", "values")) -> Column:
+    """Log-odds that a view with these weights gives a document; ``sent`` are the vector's fields that are needed."""
     @F.arrow_udf("double")
     def margin(vectors: pa.Array) -> pa.Array:
         return pa.array(_all_log_odds(weights, vectors))
 
     # A filter on the result would else be tried ahead of it, with a second Python worker for each task.
-    return margin.asNondeterministic()(F.unwrap_udt(vector))
+    return margin.asNondeterministic()(_sparse(vector, sent))
 
 
 class Judges(NamedTuple):
@@ -125,12 +132,10 @@ def _learn(lessons: DataFrame, views: dict[str, np.ndarray], judges: Judges | No
             batch = judges.lessons(batch) if judges else batch
             label = batch.column("label").to_numpy()
             for view, (own, seen) in taught.items():
-                ends, index, value = _entries(batch.column(view))
-                for start in range(0, len(ends), STEP):
-                    first, last = ends[start - 1] if start else 0, ends[min(start + STEP, len(ends)) - 1]
-                    here, at, by = ends[start:start + STEP] - first, index[first:last], value[first:last]
-                    error = 1 / (1 + np.exp(-np.clip(_log_odds(own, here, at, by), -30, 30))) - label[start:start + STEP]
-                    slope = np.bincount(at, np.repeat(error, np.diff(here, prepend=0)) * by, len(own))
+                for start in range(0, len(label), STEP):
+                    ends, index, value = _entries(batch.column(view).slice(start, STEP))
+                    error = 1 / (1 + np.exp(-np.clip(_log_odds(own, ends, index, value), -30, 30))) - label[start:start + STEP]
+                    slope = np.bincount(index, np.repeat(error, np.diff(ends, prepend=0)) * value, len(own))
                     slope[-1] = error.sum()
                     seen += slope ** 2
                     own -= RATE * slope / np.sqrt(seen)
@@ -142,7 +147,7 @@ def _learn(lessons: DataFrame, views: dict[str, np.ndarray], judges: Judges | No
                  pa.array(pieces, pa.list_(pa.float64()))], names=["view", "piece", "n", "weights"])
 
     mean = Summarizer.metrics("mean").summary(array_to_vector("weights"), F.col("n"))
-    pieces = (lessons.select(*(F.unwrap_udt(view).alias(view) for view in views), *([] if judges else ["label"]))
+    pieces = (lessons.select(*(_sparse(F.col(view), SENT[view]).alias(view) for view in views), *([] if judges else ["label"]))
               .mapInArrow(read, "view string, piece int, n double, weights array<double>")
               .groupBy("view", "piece").agg(vector_to_array(mean["mean"]).alias("weights")).orderBy("piece").collect())
     return {view: np.concatenate([piece.weights for piece in pieces if piece.view == view]) if pieces else weights
@@ -177,7 +182,7 @@ class Classifier:
 
 def _margins(views: dict[str, np.ndarray], rows: DataFrame) -> DataFrame:
     """Log-odds of each view, also as one vector."""
-    rows = rows.withColumns({f"{view}_margin": _margin(F.col(view), weights) for view, weights in views.items()})
+    rows = rows.withColumns({f"{view}_margin": _margin(F.col(view), weights, SENT[view]) for view, weights in views.items()})
     return VectorAssembler(inputCols=[f"{view}_margin" for view in VIEWS], outputCol="_margins").transform(rows)
 
 

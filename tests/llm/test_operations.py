@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import random
 import re
 from itertools import combinations
@@ -335,3 +336,25 @@ def test_a_view_is_sure_only_where_held_out_labels_bear_it_out():
     assert quality._sure_beyond(margin, label, 0.95) == 38
     assert quality._sure_beyond(margin[:50], label[:50], 0.95) == np.inf
     assert quality._in_order(margin, label) == 1
+
+
+def test_the_values_of_the_content_are_not_sent_to_python(spark, capsys):
+    weights = {"content": np.arange((1 << quality.CONTENT_BITS) + 1.0), "page": np.arange((1 << quality.PAGE_BITS) + 1.0)}
+    rows = quality.with_views(documents(spark, [(0, "one two two three"), (1, None)]))
+    margins = quality._margins(weights, rows)
+    margins.explain()
+    sent = re.findall(r"struct\(indices, unwrap_udt\(\w+#\d+\)\.indices(, values)?", capsys.readouterr().out)
+    assert sorted(sent) == ["", ", values"]
+    for row in margins.collect():
+        assert row.content_margin == sum(weights["content"][row.content.indices]) + weights["content"][-1]
+
+
+def test_the_state_of_exact_copies_has_as_many_partitions_as_the_session_says(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        exact_dedup.register_arrivals(documents(spark, [(0, "a b"), (1, "ab"), (2, "c")]), scratch)
+        exact_dedup.update_groups(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(name for name in os.listdir(f"{scratch}/state/state/0") if name.isdigit()) == ["0", "1", "2"]
