@@ -479,8 +479,9 @@ def _search(docs: DataFrame) -> Search:
     sets = measured.where("set_id is not null").groupBy("set_id").agg(
         F.min_by(F.struct("sketch", "brief", "n_shingles"), "text_hash").alias("set"))
     frequency = np.zeros(1 << BUCKET_BITS, np.int64)
-    buckets = counted.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toPandas()
-    frequency[buckets.bucket] = buckets.n
+    # As columns: a Python object for each row would take over 100 MB.
+    buckets = counted.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toArrow()
+    frequency[buckets["bucket"].to_numpy()] = buckets["n"].to_numpy()
     lists = saved(_in_order(_postings(docs, frequency)).mapInArrow(_drop_single, POSTING), "lists")
 
     def most_shared(pairs: DataFrame) -> DataFrame:

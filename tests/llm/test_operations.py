@@ -10,6 +10,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -229,6 +230,18 @@ def test_one_near_copy_stays_without_ids_or_with_shared_ones(spark):
     assert len(kept) == 5
 
 
+def test_shingle_counts_reach_the_driver_without_an_object_for_each(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "LINEAR_ROUNDS", 0)
+    docs = saved(documents(spark, [(i, " ".join(words(i, 2500))) for i in range(60)]), "documents")
+    tracemalloc.start()
+    try:
+        assert jaccard.drop_near_copies(docs).count() == 60
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16e6
+
+
 def test_nearest_recall_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((3000, 24))
