dose_milestones: number sorted doses without exchanging them twice

Symptom: To number the doses of each county, all of them were exchanged once to sort them into ranges and once more for a window over these ranges.
Evidence: On 0.05 GB (1.59 million doses) the profiler gave 579 MB of shuffle written and 988 MB read, and 1194 CPU seconds a GB.
Fix: Each range is sorted where it lies, and a dose's number follows from its place there and from what its county has in earlier ranges. The milestones found are written once and read twice. The text of the date is no longer sorted beside the date.
Effect: at 1 GB of input CPU 789 -> 718 s, shuffle 5.87 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.73 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 285 -> 218 MB; at 6 GB of input CPU 4064 -> 3428 s, shuffle 35.74 -> 24.83 GB, spill 14.30 -> 13.99 GB, read 4.80 -> 4.36 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 834 -> 797 s, shuffle 5.84 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.73 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from ..sources.tables import staged
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column | int]) -> DataFrame:
     """``rows`` with the running total of each column of ``totals``, per ``keys`` in ``order``.
 
     All columns of ``order`` ascend, nulls last; rows that are equal in all of them
     may take their places in any order.  Without ``keys`` the whole table is one
-    group.  The total of 1 is the row number.
+    group.  The total of 1 is the row number.  Where every total is of a plain number, the
+    places of the sorted rows give it, and the rows are exchanged once instead of twice.
     """
     sort = [F.col(c).asc_nulls_last() for c in (*keys, *order)]
+    if all(isinstance(value, int) for value in totals.values()):
+        return _by_place(rows, keys, sort, totals)
     ranged = staged(rows.select("*", *(value.alias(f"_{name}") for name, value in totals.items()))
                     .repartitionByRange(*sort).withColumn("_range", F.spark_partition_id()), "running-totals")
     sums = ranged.groupBy("_range", *(F.col(k).alias(f"_key_{k}") for k in keys)).agg(
@@ -35,7 +38,27 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], t
         F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals))
     within = Window.partitionBy("_range", *keys).orderBy(*sort[len(keys):]).rowsBetween(Window.unboundedPreceding, 0)
     counted = ranged.select("*", *(F.sum(f"_{name}").over(within).alias(f"_within_{name}") for name in totals))
-    same = functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys),
-                            F.col("_range") == F.col("_at"))
-    return counted.join(before, same).select(
+    return counted.join(before, _same_run(keys)).select(
         *rows.columns, *((F.col(f"_within_{name}") + F.col(f"_before_{name}")).alias(name) for name in totals))
+
+
+def _by_place(rows: DataFrame, keys: Sequence[str], sort: Sequence[Column], totals: dict[str, int]) -> DataFrame:
+    """`running_totals` of plain numbers: each row's place in its range, moved on by what its group has in earlier ranges."""
+    placed = staged(rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
+                    .withColumn("_place", F.monotonically_increasing_id())
+                    .withColumn("_range", F.spark_partition_id()), "running-totals")
+    runs = placed.groupBy(F.col("_range").alias("_at"), *(F.col(k).alias(f"_key_{k}") for k in keys)).agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    earlier = (Window.partitionBy(*(f"_key_{k}" for k in keys)).orderBy("_at")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # written first, so that its true size decides how it is joined
+    starts = staged(runs.select("_at", *(f"_key_{k}" for k in keys), (
+        F.col("_first") - F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - 1).alias("_start")), "range-starts")
+    number = F.col("_place") - F.col("_start")
+    return placed.join(starts, _same_run(keys)).select(*rows.columns, *((number * n).alias(name) for name, n in totals.items()))
+
+
+def _same_run(keys: Sequence[str]) -> Column:
+    """Whether a row of a range belongs to a line of the table of range totals."""
+    return functools.reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys),
+                            F.col("_range") == F.col("_at"))

@@ -30,6 +30,7 @@ from ..operators.rolling import cumulative, latest_n, over_group, position, roll
 from ..operators.spine import date_range_per_group, densify
 from ..sources.feeds import Feeds
 from ..sources.schemas import IMMUNIZATIONS
+from ..sources.tables import staged
 
 COUNTY = ["county"]
 # What the published tables read of a dose.  They share these columns, so that a publication run removes repeats once.
@@ -463,15 +464,17 @@ def dose_milestones(spark: SparkSession, base: str, every: int = 1000) -> DataFr
     Doses are numbered by date, person, dose number, then the rest of the row, with
     running totals over sorted ranges: no task holds all doses of a county.  Doses that
     are equal up to the product, the last column shown, may take their places in any
-    order, so the columns after it are not sorted.
+    order, so the columns after it are not sorted.  Nor is the date's text, which the
+    parsed date determines.
     """
     census, read = census_table(Feeds(spark, base).census_population), IMMUNIZATIONS.names
     read = read[:read.index("vaccination_code") + 1]
-    order = ["vdate", "patient_id", "dosage_num", *(c for c in read if c not in ("patient_id", "dosage_num"))]
+    order = ["vdate", "patient_id", "dosage_num", *(c for c in read if c not in ("patient_id", "dosage_num", "vaccination_date"))]
     immunizations = Feeds(spark, base).immunizations
     doses = kept_doses(immunizations, census, dated=True, columns=[*read, "patient_county"]).select(*COUNTY, *order)
-    passed = (running_totals(doses, COUNTY, order, {"milestone": F.lit(1)}).where(F.col("milestone") % every == 0)
-              .select("county", "milestone", F.col("vdate").alias("date"), "patient_id", "dosage_num", "vaccination_code"))
+    # few of the doses, written once: each milestone is read for itself and for the one after it
+    passed = staged(running_totals(doses, COUNTY, order, {"milestone": 1}).where(F.col("milestone") % every == 0).select(
+        "county", "milestone", F.col("vdate").alias("date"), "patient_id", "dosage_num", "vaccination_code"), "milestones")
     # repeats don't change the first day
     every_row = match_county(immunizations, "patient_county", county_lookup(census), strip_county_suffix=True)
     first = (every_row.groupBy("county").agg(F.min(parse_mdy_padded("vaccination_date")).alias("since"))

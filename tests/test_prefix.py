@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -30,6 +30,23 @@ def test_running_totals_of_a_group_that_fills_most_ranges(spark):
     assert running_totals(df.limit(0), ["k"], ["day"], {"place": F.lit(1)}).count() == 0
 
 
+def test_row_numbers_need_no_second_exchange(spark, capsys):
+    rng = random.Random(5)
+    rows = [(rng.choice([*"aaaaaaab", None]), rng.randrange(40) or None, rng.choice(["x", None])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "k string, day int, id string").repartition(6)
+    numbered = running_totals(df, ["k"], ["day", "id"], {"place": 1, "double": 2})
+    want, seen = [], Counter()
+    for k, day, i in sorted(rows, key=lambda r: (str(r[0]), r[1] is None, r[1] or 0, r[2] is None)):
+        seen[k] += 1
+        want.append((k, day, i, seen[k], 2 * seen[k]))
+    assert Counter(map(tuple, numbered.collect())) == Counter(want)
+    assert sorted(r.place for r in running_totals(df, [], ["day"], {"place": 1}).collect()) == [*range(1, 3001)]
+    assert running_totals(df.limit(0), ["k"], ["day"], {"place": 1}).count() == 0
+    capsys.readouterr()
+    numbered.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_runs_and_calendar_windows(spark):
     df = spark.createDataFrame([(d, v, n) for d, v, n in zip((1, 2, 3, 9, 10), (None, None, "x", "x", "y"), (1, 2, 4, 8, 16))],
                                "day int, level string, n int")

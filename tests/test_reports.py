@@ -109,6 +109,17 @@ def test_milestones_name_the_dose_and_the_days_since_the_last(spark, feeds):
         (2, D(2021, 1, 1), "p00001", 0), (4, D(2021, 1, 5), "p00003", 4), (6, D(2021, 2, 1), "p00005", 27)]
 
 
+def test_milestones_among_tied_repeated_and_nameless_doses(spark, feeds):
+    first, second, third = dose_rows(*[D(2021, 1, 1)] * 3)
+    nameless = {**third, "patient_id": None, "dosage_num": None}
+    other = {**first, "clinic_id": "b", "vaccination_code": "other"}   # the same person, day and dose at an earlier clinic
+    unread = {**first, "vaccination_date": "1/1/2021"}
+    base = feeds(census_population=people("Asper", "total", All=1000), immunizations=[nameless, second, first, other, first, unread])
+    found = vaccines.dose_milestones(spark, base, every=1).orderBy("milestone").collect()
+    assert [(r.milestone, r.patient_id, r.dosage_num, r.vaccination_code) for r in found] == [
+        (1, "p00000", 1, "other"), (2, "p00000", 1, PFIZER), (3, "p00001", 1, PFIZER), (4, None, None, PFIZER)]
+
+
 def test_doses_without_an_age_leave_the_calendar_alone(spark, feeds):
     doses = [{**dose, "age_at_1stvaccination": age} for dose, age in zip(dose_rows(*(D(2021, 1, d) for d in (1, 3, 4, 9))), (None, 25, 25, None))]
     base = feeds(census_population=people("Asper", "age_group", **{"20-29": 10}), immunizations=doses)
