@@ -122,20 +122,29 @@ def find_private(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
     Null text is empty; equal texts get equal spans; other columns stay.
     """
     terms = saved(revealing_terms(docs, generalise_at, min_contexts), "revealing-terms")
-    words = (docs.select(text_key().alias("key"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-        .where(maybe_in(F.col("term"), key_filter(terms, "term"))).join(terms, "term").distinct())
+    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    words = (docs.select(text_key().alias("key"), F.explode(in_text).alias("term"))
+             .where(maybe_in(F.col("term"), key_filter(terms, "term"))).join(terms, "term").distinct())
     by_text = saved(words.groupBy("key").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms")), "texts-with-terms")
-    known_in = find_entities(rows_of(docs, "text", text_key().alias("key")))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}._%+@-])(?:"), F.array_join(F.map_keys("terms"), "|"),
-                       F.lit(r")(?!\.?[\p{L}\p{M}\p{N}_%+@-])"))
+    # the whole text stands beside its row, so that nothing carries it on unless it is asked for
+    known_in = (find_entities(rows_of(docs, "text", text_key().alias("key"), F.col("text").alias("given")))
+                .withColumn("row", F.col("row").withField("text", F.lit(None).cast("string"))))
     # only texts that may hold such a word meet the words; all others stay where they are
     may_hold = maybe_in(F.col("key"), key_filter(by_text, "key"))
-    others = known_in.where(~may_hold).withColumn("terms", F.lit(None).cast(by_text.schema["terms"].dataType))
-    found = known_in.where(may_hold).join(by_text, "key", "left").unionByName(others).withColumn(
-        "matches", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", pattern, F.lit(0))))
-    revealing = F.filter(_located(F.col("text"), pattern, F.col("matches")), lambda term: ~F.exists(
+    others = known_in.where(~may_hold).withColumns({
+        "places": F.lit(None).cast("array<struct<start: int, end: int, value: string>>"),
+        "terms": F.lit(None).cast(by_text.schema["terms"].dataType)})
+    # words that may be revealing are located first, so that the join exchanges their places, not whole texts
+    maybe = (known_in.where(may_hold).withColumn("filter", key_filter(terms, "term"))
+             .withColumn("maybe", F.filter(in_text, lambda word: maybe_in(word, F.col("filter")))).drop("filter"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}._%+@-])(?:"), F.array_join("maybe", "|"),
+                       F.lit(r")(?!\.?[\p{L}\p{M}\p{N}_%+@-])"))
+    located = (maybe.withColumn("matches", F.when(F.size("maybe") > 0, F.regexp_extract_all("text", pattern, F.lit(0))))
+               .withColumn("places", _located(F.col("text"), pattern, F.col("matches"))).drop("maybe", "matches"))
+    found = located.join(by_text, "key", "left").unionByName(others)
+    one_of_them = F.concat(F.lit("(?iu)^(?:"), F.array_join(F.map_keys("terms"), "|"), F.lit(")$"))
+    revealing = F.filter("places", lambda term: F.regexp_like(term.value, one_of_them) & ~F.exists(
         "entities", lambda entity: (entity.start < term.end) & (term.start < entity.end)))
     known = F.transform("entities", lambda e: F.struct(
         e.start.alias("start"), e.kind.alias("kind"), e.end.alias("end"), e.value.alias("value"),
@@ -145,7 +154,8 @@ def find_private(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
         t.start.alias("start"), F.lit(len(PATTERNS)).alias("kind"), t.end.alias("end"), t.value.alias("value"),
         F.when(F.element_at("terms", F.lower(t.value)) >= remove_at, "").otherwise("[TERM]").alias("replacement")))
     spans = F.when(F.col("terms").isNull(), known).otherwise(F.array_sort(F.concat(known, hidden)))
-    return restored(found.withColumn("spans", spans), docs, spans=F.col("spans"), clean=_without("text", "spans"))
+    return restored(found.withColumn("spans", spans), docs, text=F.col("given"), spans=F.col("spans"),
+                    clean=_without("text", "spans"))
 
 
 def _without(text: str, spans: str) -> Column:

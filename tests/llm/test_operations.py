@@ -97,6 +97,31 @@ def test_names_reveal_from_anywhere_in_the_text(spark):
     assert all("Zorblat" not in r.clean and "Quuxley" not in r.clean and "wrote to [EMAIL] padding" in r.clean for r in found)
 
 
+def test_revealing_words_in_other_cases_null_and_repeated_texts(spark):
+    """All names and addresses here are made up for the test."""
+    texts = [(i, f"zorblat ıstan wrote a@b.cc {w} ZORBLAT, Istan Zorblat.x zorblats") for i, w in enumerate(["red", "blue", "green"])]
+    texts += [texts[0], (7, None), (None, None)] + [(i, "wrote red blue green x zorblats") for i in range(10, 60)]
+    found = privacy.find_private(documents(spark, texts)).where("doc_id < 10 OR doc_id IS NULL").collect()
+    hidden = sorted((str(r.doc_id), r.text, r.clean, [s.value for s in r.spans]) for r in found if r.text)
+    words = ["zorblat", "ıstan", "a@b.cc", "ZORBLAT", "Istan"]
+    assert hidden == sorted((str(i), text, f"  wrote [EMAIL] {text.split()[4]} ,  Zorblat.x zorblats", words) for i, text in texts[:4])
+    assert sorted((str(r.doc_id), r.text, r.clean, r.spans) for r in found if not r.text) == [("7", None, "", []), ("None", None, "", [])]
+
+
+def test_spans_are_found_without_exchanging_texts(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [(i, f"Zorblat wrote a@b.cc {i}") for i in range(5)]  # made up for the test
+        capsys.readouterr()
+        privacy.find_private(documents(spark, texts)).select("doc_id", "spans").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(key", capsys.readouterr().out)
+    assert any("entities#" in columns for columns in exchanged)
+    assert not any("text#" in columns or "given#" in columns for columns in exchanged)
+
+
 def test_shared_lines_go_everywhere(spark):
     texts = [(i, f" Menu \nown {i}\nmenu") for i in range(10)] + [(99, "MENU\n\nÉ\né")]
     found = {r.doc_id: r for r in lines.drop_shared_lines(documents(spark, texts)).collect()}
